@@ -86,6 +86,24 @@ def decode_price_file_name(name: Column) -> Column:
     )
 
 
+def _compact_date_fast(text: Column) -> Column:
+    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+
+
+def event_key_of_file(name: Column) -> Column:
+    """Struct (ticker, announced, effective) of a usable price file name,
+    with null dates when the name is unusable.  The same rule as
+    ``decode_price_file_name`` without the failure reason, built from one
+    split so it stays cheap when evaluated for every price line."""
+    parts = F.split(F.left(name, F.length(name) - F.lit(len(PRICE_FILE_SUFFIX))), "_")
+    usable = name.endswith(PRICE_FILE_SUFFIX) & (F.size(parts) == 3)
+    return F.struct(
+        F.when(usable, parts[0]).alias("ticker"),
+        F.when(usable, _compact_date_fast(parts[1])).alias("announced"),
+        F.when(usable, _compact_date_fast(parts[2])).alias("effective"),
+    )
+
+
 def encode_price_file_name(ticker: Column, announced: Column, effective: Column, suffix: bool = True) -> Column:
     """``TICKER_yyyyMMdd_yyyyMMdd`` (plus the price-file suffix)."""
     stem = F.concat_ws("_", ticker, F.date_format(announced, "yyyyMMdd"), F.date_format(effective, "yyyyMMdd"))

@@ -61,3 +61,16 @@ def trailing_rate_sum(dates: DataFrame, series: DataFrame, k: int = DEFAULT_TRAI
     sums = trailing_rate_sums(series, k)
     found = _asof(dates, sums, [F.col("n_obs"), F.col("rate_sum")])
     return found.select("date", "n_obs", "rate_sum")
+
+
+# DuckDB statement of the cleaned rate series over the stored rates table.
+RATE_OBSERVATIONS_SQL = """
+WITH t AS (
+  SELECT CASE WHEN regexp_full_match(obs_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(obs_date, '%Y-%m-%d') AS DATE) END AS date,
+         TRY_CAST(trim(sofr) AS DOUBLE) AS rate
+  FROM overnight_rates)
+SELECT date, min(rate) AS rate, CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS obs_n
+FROM t WHERE date IS NOT NULL AND rate IS NOT NULL AND NOT isnan(rate)
+GROUP BY date
+"""

@@ -16,11 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from inclusio.operators import announcements as ann_ops
 from inclusio.operators import cohorts, events, panels, portfolio, rates
 from inclusio.sources import pages as page_src
+from inclusio.session import shared_dir
 from inclusio.sources import prices, tables
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Materialise a table that several outputs read, in the session's
+    shared checkpoint folder.  Later stages read the saved table instead
+    of recomputing it, and the saved copy survives the loss of the
+    executors that computed it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Study:
-    """Inputs and derived tables of the index-addition study."""
+    """Inputs and derived tables of the index-addition study.
+
+    The parsed pages, the per-event features, the two panels and the
+    cohort statistics feed many outputs, so each is saved once, on first
+    use, and read back by every later step.
+    """
 
     def __init__(self, spark: SparkSession, base: str, as_of: date | str = events.DEFAULT_AS_OF):
         self.spark = spark
@@ -55,7 +70,7 @@ class Study:
     # pages to announcements
     @cached_property
     def parts(self) -> DataFrame:
-        return page_src.parsed_pages(self.release_pages)
+        return _shared(page_src.parsed_pages(tables.spread(self.release_pages)).drop("url", "fetched_at"))
 
     @cached_property
     def table_rows(self) -> DataFrame:
@@ -80,7 +95,7 @@ class Study:
     # prices
     @cached_property
     def bars(self) -> DataFrame:
-        return prices.event_price_ingest(self.price_lines)
+        return prices.event_price_ingest(tables.spread(self.price_lines))
 
     @cached_property
     def fund_bars(self) -> DataFrame:
@@ -97,11 +112,11 @@ class Study:
 
     @cached_property
     def features(self) -> DataFrame:
-        return events.event_features(self.stamped)
+        return _shared(events.event_features(self.stamped))
 
     @cached_property
     def momentum_panel(self) -> DataFrame:
-        return panels.momentum_panel(self.features)
+        return _shared(panels.momentum_panel(self.features))
 
     @cached_property
     def aligned(self) -> DataFrame:
@@ -109,16 +124,16 @@ class Study:
 
     @cached_property
     def reversion_panel(self) -> DataFrame:
-        return panels.reversion_panel(self.aligned)
+        return _shared(panels.reversion_panel(self.aligned))
 
     # cohorts
     @cached_property
     def momentum_stats(self) -> DataFrame:
-        return cohorts.momentum_cohort_stats(self.momentum_panel)
+        return _shared(cohorts.momentum_cohort_stats(self.momentum_panel))
 
     @cached_property
     def reversion_stats(self) -> DataFrame:
-        return cohorts.reversion_cohort_stats(self.reversion_panel)
+        return _shared(cohorts.reversion_cohort_stats(self.reversion_panel))
 
     def density(self, study: str) -> DataFrame:
         if study == "momentum":

@@ -77,3 +77,12 @@ def duplicate_pages(pages: DataFrame) -> DataFrame:
         )
         .where(F.col("n_pages") >= 2)
     )
+
+
+# DuckDB statement of the duplicate report over the stored pages table.
+DUPLICATE_PAGES_SQL = """
+SELECT url, count(*) AS n_pages, list_sort(list(page_id)) AS page_ids,
+       count(DISTINCT md5(html)) = 1 AS same_html,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM release_pages GROUP BY url HAVING count(*) >= 2
+"""

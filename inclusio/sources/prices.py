@@ -18,6 +18,7 @@ from inclusio.functions.dates import (
     PRICE_FILE_SUFFIX,
     bar_instant,
     decode_price_file_name,
+    event_key_of_file,
     local_bar_date,
     utc_bar_date,
 )
@@ -37,13 +38,25 @@ def price_file_names(lines: DataFrame) -> DataFrame:
     )
 
 
+def trade_dates(lines: DataFrame) -> DataFrame:
+    """UTC trade date of each distinct bar time text (unparsable ones left
+    out).  Bar times are calendar days times a handful of offsets, so this
+    map stays small however many lines there are."""
+    return lines.select("bar_time").distinct().select(
+        "bar_time", utc_bar_date(F.col("bar_time")).alias("date")
+    ).where(F.col("date").isNotNull())
+
+
 def keyed_lines(lines: DataFrame) -> DataFrame:
-    """Lines of valid price files with their event key and UTC trade date."""
-    k = decode_price_file_name(F.col("file_name"))
+    """Lines of valid price files with their event key and UTC trade date.
+    The date comes from the broadcast bar-time map, so each line costs a
+    hash lookup instead of a timestamp parse."""
+    k = event_key_of_file(F.col("file_name"))
+    dated = lines.join(F.broadcast(trade_dates(lines)), "bar_time", "inner")
     return (
-        lines.select("file_name", k.alias("k"), utc_bar_date(F.col("bar_time")).alias("date"), *BAR_VALUES)
-        .where(F.col("k.reason").isNull() & F.col("date").isNotNull())
+        dated.select("file_name", k.alias("k"), "date", *BAR_VALUES)
         .select("file_name", "k.ticker", "k.announced", "k.effective", "date", *BAR_VALUES)
+        .where(F.col("announced").isNotNull() & F.col("effective").isNotNull())
     )
 
 
@@ -133,3 +146,95 @@ def ticker_coverage(bars: DataFrame) -> DataFrame:
         F.count_distinct(*EVENT_KEY[1:]).alias("n_events"),
         F.count(F.lit(1)).alias("n_bar_rows"),
     )
+
+
+# DuckDB statements of what the jobs above return, over views named after
+# the stored tables; the tests compare each job with its statement.
+
+_DECODED_NAMES_SQL = """
+  SELECT file_name,
+         CASE WHEN NOT ends_with(file_name, '_Price_Data.csv') THEN 'suffix'
+              WHEN len(string_split(stem, '_')) <> 3 THEN 'parts'
+              WHEN NOT regexp_full_match(string_split(stem, '_')[2], '[0-9]{8}')
+                OR NOT regexp_full_match(string_split(stem, '_')[3], '[0-9]{8}')
+                OR try_strptime(string_split(stem, '_')[2], '%Y%m%d') IS NULL
+                OR try_strptime(string_split(stem, '_')[3], '%Y%m%d') IS NULL THEN 'date'
+         END AS reason,
+         string_split(stem, '_') AS parts
+  FROM (SELECT DISTINCT file_name, left(file_name, length(file_name) - 15) AS stem FROM price_files)
+"""
+
+PRICE_FILE_NAMES_SQL = f"""
+WITH d AS ({_DECODED_NAMES_SQL})
+SELECT file_name,
+       CASE WHEN reason IS NULL THEN parts[1] END AS ticker,
+       CASE WHEN reason IS NULL THEN CAST(strptime(parts[2], '%Y%m%d') AS DATE) END AS announced,
+       CASE WHEN reason IS NULL THEN CAST(strptime(parts[3], '%Y%m%d') AS DATE) END AS effective,
+       reason IS NULL AS valid,
+       reason
+FROM d
+"""
+
+_UTC_DATE_SQL = """CASE WHEN regexp_full_match(bar_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}')
+    THEN DATE '1970-01-01' + CAST(floor(epoch(try_strptime(bar_time, '%Y-%m-%d %H:%M:%S%z')) / 86400) AS INTEGER) END"""
+
+MERGED_EVENT_BARS_SQL = f"""
+WITH d AS ({_DECODED_NAMES_SQL}),
+lines AS (
+  SELECT d.parts[1] AS ticker,
+         CAST(strptime(d.parts[2], '%Y%m%d') AS DATE) AS announced,
+         CAST(strptime(d.parts[3], '%Y%m%d') AS DATE) AS effective,
+         {_UTC_DATE_SQL} AS date,
+         p.open, p.high, p.low, p.close, p.volume, p.dividends
+  FROM price_files p JOIN d ON p.file_name = d.file_name
+  WHERE d.reason IS NULL
+)
+SELECT ticker, announced, effective, date,
+       min(open) AS open, min(high) AS high, min(low) AS low, min(close) AS close,
+       min(volume) AS volume, min(dividends) AS dividends
+FROM lines WHERE date IS NOT NULL
+GROUP BY ALL
+"""
+
+FILES_MISSING_COLUMNS_SQL = """
+SELECT file_name, missing, n_lines FROM (
+  SELECT file_name,
+         list_filter([CASE WHEN count(open) = 0 THEN 'open' END, CASE WHEN count(high) = 0 THEN 'high' END,
+                      CASE WHEN count(low) = 0 THEN 'low' END, CASE WHEN count(close) = 0 THEN 'close' END,
+                      CASE WHEN count(volume) = 0 THEN 'volume' END], x -> x IS NOT NULL) AS missing,
+         count(*) AS n_lines
+  FROM price_files GROUP BY file_name)
+WHERE len(missing) > 0
+"""
+
+BAR_TIME_DATES_SQL = f"""
+WITH t AS (SELECT bar_time FROM price_files UNION SELECT bar_time FROM etf_price_files),
+x AS (SELECT bar_time, {_UTC_DATE_SQL} AS utc_date FROM t)
+SELECT bar_time,
+       CASE WHEN utc_date IS NOT NULL THEN CAST(strptime(left(bar_time, 10), '%Y-%m-%d') AS DATE) END AS local_date,
+       utc_date,
+       CASE WHEN utc_date IS NOT NULL THEN CAST(strptime(left(bar_time, 10), '%Y-%m-%d') AS DATE) <> utc_date END AS shifted
+FROM x
+"""
+
+FUND_BARS_SQL = f"""
+SELECT left(file_name, length(file_name) - 15) AS etf, {_UTC_DATE_SQL} AS date,
+       min(open) AS bench_open, min(high) AS bench_high, min(low) AS bench_low,
+       min(close) AS bench_close, min(volume) AS bench_volume
+FROM etf_price_files
+WHERE ends_with(file_name, '_Price_Data.csv') AND {_UTC_DATE_SQL} IS NOT NULL
+GROUP BY ALL
+"""
+
+MAPPED_FUND_BARS_SQL = f"""
+SELECT b.* FROM ({FUND_BARS_SQL}) b
+WHERE b.date >= DATE '2020-01-01' AND b.date < DATE '2024-12-31'
+  AND b.etf IN (SELECT etf FROM index_benchmarks WHERE etf <> 'Skip')
+"""
+
+TICKER_COVERAGE_SQL = f"""
+SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS n_dates,
+       count(DISTINCT (announced, effective)) AS n_events, count(*) AS n_bar_rows
+FROM ({MERGED_EVENT_BARS_SQL})
+GROUP BY ticker
+"""
