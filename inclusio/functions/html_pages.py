@@ -9,13 +9,19 @@ expressions.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Python workers need not have this package installed: the page reader is
+# shipped with each task by value instead of being imported there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Class attribute of the list that holds release links on a listing page.
 DEFAULT_LIST_CLASS = "wd_layout-simple wd_item_list"
 
