@@ -201,7 +201,7 @@ SELECT file_name, missing, n_lines FROM (
   SELECT file_name,
          list_filter([CASE WHEN count(open) = 0 THEN 'open' END, CASE WHEN count(high) = 0 THEN 'high' END,
                       CASE WHEN count(low) = 0 THEN 'low' END, CASE WHEN count(close) = 0 THEN 'close' END,
-                      CASE WHEN count(volume) = 0 THEN 'volume' END], x -> x IS NOT NULL) AS missing,
+                      CASE WHEN count(volume) = 0 THEN 'volume' END], lambda x: x IS NOT NULL) AS missing,
          count(*) AS n_lines
   FROM price_files GROUP BY file_name)
 WHERE len(missing) > 0
