@@ -47,6 +47,7 @@ LEDGER = [
     "cum_net_pnl",
 ]
 METRICS = ["information_ratio", "sharpe_ratio", "max_drawdown", "annualized_return", "margin", "turnover"]
+METRICS_SCHEMA = "config_id string, " + ", ".join(f"{m} double" for m in METRICS)
 
 
 def runs_from_configs(

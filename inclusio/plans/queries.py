@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from inclusio.operators import announcements as ann_ops
 from inclusio.operators import cohorts, events, panels, portfolio, rates
+from inclusio.plans import jobs
 from inclusio.plans.study import Study
+from inclusio.session import run_dir
 from inclusio.sources import pages as page_src
 from inclusio.sources import prices
 from inclusio.sources.prices import EVENT_KEY
@@ -195,8 +197,9 @@ def momentum_cohort_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def momentum_study(spark: SparkSession, base: str) -> DataFrame:
-    """The whole momentum study from stored inputs to cohort statistics."""
-    return Study(spark, base).momentum_stats
+    """The whole momentum study from stored inputs to cohort statistics,
+    writing its tables to a fresh folder under the shared folder."""
+    return jobs.run_momentum_study(spark, base, run_dir(spark, "momentum-study"))
 
 
 def cohort_stats_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -210,8 +213,9 @@ def reversion_cohort_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reversion_study(spark: SparkSession, base: str) -> DataFrame:
-    """The whole reversion study from stored inputs to cohort statistics."""
-    return Study(spark, base).reversion_stats
+    """The whole reversion study from stored inputs to cohort statistics,
+    writing its tables to a fresh folder under the shared folder."""
+    return jobs.run_reversion_study(spark, base, run_dir(spark, "reversion-study"))
 
 
 def cohort_density(spark: SparkSession, base: str) -> DataFrame:
@@ -308,10 +312,9 @@ def portfolio_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def config_sweep(spark: SparkSession, base: str) -> DataFrame:
-    """Metrics of every configured portfolio, validated up front."""
-    s = Study(spark, base)
-    portfolio.check_configs(s.configs)
-    return portfolio.metrics(s.ledgers(s.runs)).select("config_id", *portfolio.METRICS)
+    """Trade logs, ledgers and metrics of every configured portfolio,
+    validated up front and written per configuration; returns the metrics."""
+    return jobs.run_portfolios(spark, base, run_dir(spark, "config-sweep"))
 
 
 def equity_curve(spark: SparkSession, base: str) -> DataFrame:

@@ -4,6 +4,12 @@
 property builds its DataFrame once, so a query that needs, say, both the
 event table and the bars reads and parses each input once and Spark can
 reuse the shared exchanges.
+
+Tables that several outputs read (parsed pages, features, panels, cohort
+statistics) are saved once as Parquet stage tables and read back.  The
+saved copy cuts the lineage, so a lost executor costs only the tasks of
+the current stage, and with a fixed ``stage_dir`` a rerun after a stop
+reads every stage that was completed instead of computing it again.
 """
 
 from __future__ import annotations
@@ -16,17 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from inclusio.operators import announcements as ann_ops
 from inclusio.operators import cohorts, events, panels, portfolio, rates
 from inclusio.sources import pages as page_src
-from inclusio.session import shared_dir
+from inclusio.session import is_complete, run_dir
 from inclusio.sources import prices, tables
 
 
-def _shared(df: DataFrame) -> DataFrame:
-    """Materialise a table that several outputs read, in the session's
-    shared checkpoint folder.  Later stages read the saved table instead
-    of recomputing it, and the saved copy survives the loss of the
-    executors that computed it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def save_stage(spark: SparkSession, build, path: str, reuse: bool) -> DataFrame:
+    """Write the table that ``build()`` returns to ``path`` and read it
+    back.  With ``reuse``, a table already completed at ``path`` is read
+    as it is and ``build`` is not called."""
+    if not (reuse and is_complete(spark, path)):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 class Study:
@@ -34,13 +40,25 @@ class Study:
 
     The parsed pages, the per-event features, the two panels and the
     cohort statistics feed many outputs, so each is saved once, on first
-    use, and read back by every later step.
+    use, and read back by every later step.  Without ``stage_dir`` the
+    stage tables go to fresh folders under the session's shared
+    checkpoint folder; with it, to ``<stage_dir>/<stage>``, where a later
+    run over the same inputs and ``as_of`` finds and reuses them.
     """
 
-    def __init__(self, spark: SparkSession, base: str, as_of: date | str = events.DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, base: str, as_of: date | str = events.DEFAULT_AS_OF,
+                 stage_dir: str | None = None):
         self.spark = spark
         self.base = base
         self.as_of = as_of
+        self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
+
+    def stage(self, name: str, build) -> DataFrame:
+        """The stage table ``name``, built by ``build()`` unless a completed
+        copy exists in ``stage_dir``."""
+        if self.stage_dir:
+            return save_stage(self.spark, build, f"{self.stage_dir}/{name}", reuse=True)
+        return save_stage(self.spark, build, run_dir(self.spark, name), reuse=False)
 
     # raw inputs
     @cached_property
@@ -70,7 +88,9 @@ class Study:
     # pages to announcements
     @cached_property
     def parts(self) -> DataFrame:
-        return _shared(page_src.parsed_pages(tables.spread(self.release_pages)).drop("url", "fetched_at"))
+        return self.stage(
+            "parsed_pages", lambda: page_src.parsed_pages(tables.spread(self.release_pages)).drop("url", "fetched_at")
+        )
 
     @cached_property
     def table_rows(self) -> DataFrame:
@@ -112,11 +132,11 @@ class Study:
 
     @cached_property
     def features(self) -> DataFrame:
-        return _shared(events.event_features(self.stamped))
+        return self.stage("event_features", lambda: events.event_features(self.stamped))
 
     @cached_property
     def momentum_panel(self) -> DataFrame:
-        return _shared(panels.momentum_panel(self.features))
+        return self.stage("momentum_panel", lambda: panels.momentum_panel(self.features))
 
     @cached_property
     def aligned(self) -> DataFrame:
@@ -124,16 +144,16 @@ class Study:
 
     @cached_property
     def reversion_panel(self) -> DataFrame:
-        return _shared(panels.reversion_panel(self.aligned))
+        return self.stage("reversion_panel", lambda: panels.reversion_panel(self.aligned))
 
     # cohorts
     @cached_property
     def momentum_stats(self) -> DataFrame:
-        return _shared(cohorts.momentum_cohort_stats(self.momentum_panel))
+        return self.stage("momentum_stats", lambda: cohorts.momentum_cohort_stats(self.momentum_panel))
 
     @cached_property
     def reversion_stats(self) -> DataFrame:
-        return _shared(cohorts.reversion_cohort_stats(self.reversion_panel))
+        return self.stage("reversion_stats", lambda: cohorts.reversion_cohort_stats(self.reversion_panel))
 
     def density(self, study: str) -> DataFrame:
         if study == "momentum":

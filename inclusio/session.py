@@ -50,3 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new folder path under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can write."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder was written to the end (it holds the
+    ``_SUCCESS`` marker that Spark's writers leave last)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

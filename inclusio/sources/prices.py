@@ -38,25 +38,15 @@ def price_file_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def trade_dates(lines: DataFrame) -> DataFrame:
-    """UTC trade date of each distinct bar time text (unparsable ones left
-    out).  Bar times are calendar days times a handful of offsets, so this
-    map stays small however many lines there are."""
-    return lines.select("bar_time").distinct().select(
-        "bar_time", utc_bar_date(F.col("bar_time")).alias("date")
-    ).where(F.col("date").isNotNull())
-
-
 def keyed_lines(lines: DataFrame) -> DataFrame:
-    """Lines of valid price files with their event key and UTC trade date.
-    The date comes from the broadcast bar-time map, so each line costs a
-    hash lookup instead of a timestamp parse."""
+    """Lines of valid price files with their event key and UTC trade date;
+    lines whose bar time does not parse are left out.  Both come from
+    per-row expressions, so this step needs no shuffle."""
     k = event_key_of_file(F.col("file_name"))
-    dated = lines.join(F.broadcast(trade_dates(lines)), "bar_time", "inner")
     return (
-        dated.select("file_name", k.alias("k"), "date", *BAR_VALUES)
+        lines.select("file_name", k.alias("k"), utc_bar_date(F.col("bar_time")).alias("date"), *BAR_VALUES)
         .select("file_name", "k.ticker", "k.announced", "k.effective", "date", *BAR_VALUES)
-        .where(F.col("announced").isNotNull() & F.col("effective").isNotNull())
+        .where(F.col("announced").isNotNull() & F.col("effective").isNotNull() & F.col("date").isNotNull())
     )
 
 
