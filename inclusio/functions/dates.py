@@ -90,18 +90,29 @@ def _compact_date_fast(text: Column) -> Column:
     return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
 
 
+def price_file_parts(name: Column) -> Column:
+    """The three parts (ticker, announced, effective texts) of a usable
+    price file name as an array, else null.  Kept as one array column so
+    that the name is split once per line, however many fields are read."""
+    parts = F.split(F.left(name, F.length(name) - F.lit(len(PRICE_FILE_SUFFIX))), "_")
+    return F.when(name.endswith(PRICE_FILE_SUFFIX) & (F.size(parts) == 3), parts)
+
+
+def event_key_from_parts(parts: Column) -> list[Column]:
+    """ticker, announced and effective columns from ``price_file_parts``;
+    the dates are null when a part is not a valid yyyyMMdd date.  The
+    same rule as ``decode_price_file_name`` without the failure reason."""
+    return [
+        parts[0].alias("ticker"),
+        _compact_date_fast(parts[1]).alias("announced"),
+        _compact_date_fast(parts[2]).alias("effective"),
+    ]
+
+
 def event_key_of_file(name: Column) -> Column:
     """Struct (ticker, announced, effective) of a usable price file name,
-    with null dates when the name is unusable.  The same rule as
-    ``decode_price_file_name`` without the failure reason, built from one
-    split so it stays cheap when evaluated for every price line."""
-    parts = F.split(F.left(name, F.length(name) - F.lit(len(PRICE_FILE_SUFFIX))), "_")
-    usable = name.endswith(PRICE_FILE_SUFFIX) & (F.size(parts) == 3)
-    return F.struct(
-        F.when(usable, parts[0]).alias("ticker"),
-        F.when(usable, _compact_date_fast(parts[1])).alias("announced"),
-        F.when(usable, _compact_date_fast(parts[2])).alias("effective"),
-    )
+    with null dates when the name is unusable."""
+    return F.struct(*event_key_from_parts(price_file_parts(name)))
 
 
 def encode_price_file_name(ticker: Column, announced: Column, effective: Column, suffix: bool = True) -> Column:

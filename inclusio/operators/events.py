@@ -152,13 +152,16 @@ def notice_days_profile(events: DataFrame) -> DataFrame:
 
 def index_change_calendar(announcements: DataFrame, pages: DataFrame) -> DataFrame:
     """Additions, deletions and distinct tickers per effective date and index.
-    A page stored twice counts once: rows are unique by (url, row_pos)."""
+    A page stored twice counts once: of the rows with one (url, row_pos),
+    the one from the smallest page_id is kept."""
     urls = pages.select("page_id", "url")
+    row = F.struct("effective", "index_name", "action", "ticker")
     rows = (
-        announcements.where(F.col("effective").isNotNull() & F.col("index_name").isNotNull())
-        .join(urls, "page_id", "inner")
-        .select("url", "row_pos", "effective", "index_name", "action", "ticker")
-        .dropDuplicates(["url", "row_pos"])
+        announcements.join(urls, "page_id", "inner")
+        .groupBy("url", "row_pos")
+        .agg(F.min_by(row, "page_id").alias("r"))
+        .select("r.*")
+        .where(F.col("effective").isNotNull() & F.col("index_name").isNotNull())
     )
     return rows.groupBy("effective", "index_name").agg(
         F.sum(F.when(F.col("action") == "Addition", 1).otherwise(0)).cast("bigint").alias("additions"),

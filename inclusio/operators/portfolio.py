@@ -87,13 +87,16 @@ def select_trades(panel: DataFrame, runs: DataFrame, study: str) -> DataFrame:
 
     A row is kept when its index is not excluded (a null index is kept),
     its day number equals the run's and its event type equals the run's
-    (a null run event type keeps all).  The entry price is the open for
+    (a null run event type keeps all).  A run may also name the one index
+    it keeps in an ``only_index`` column, which excludes every other
+    index without listing them (a null index is still kept).  The entry price is the open for
     momentum, the previous close for a reversion long and the close six
     rows earlier for a reversion short.
     """
+    only = F.col("only_index") if "only_index" in runs.columns else F.lit(None).cast("string")
     r = runs.where(F.col("study") == study).select(
         "run_id", "config_id", "study", F.col("day_n").alias("_day"), F.col("event_type").alias("_type"),
-        "exclude_indices", _guard_side(F.col("side")).alias("side"), *RUN_PARAMS,
+        "exclude_indices", only.alias("_only"), _guard_side(F.col("side")).alias("side"), *RUN_PARAMS,
     )
     p = panel.select(
         *EVENT_KEY, "date", "open", "close", "volume", "adv", "volatility", "index_name", "event_type", "day_n",
@@ -105,6 +108,7 @@ def select_trades(panel: DataFrame, runs: DataFrame, study: str) -> DataFrame:
         (p["day_n"] == r["_day"])
         & ~F.coalesce(F.array_contains(r["exclude_indices"], p["index_name"]), F.lit(False))
         & (r["_type"].isNull() | (p["event_type"] == r["_type"]))
+        & (r["_only"].isNull() | p["index_name"].isNull() | (p["index_name"] == r["_only"]))
     )
     joined = p.join(F.broadcast(r), cond, "inner")
     if study == "momentum":

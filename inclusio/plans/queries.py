@@ -6,7 +6,7 @@ inputs and returns a lazy DataFrame with a fixed set of columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inclusio.operators import announcements as ann_ops
@@ -357,9 +357,9 @@ GRID_SIDES = [("momentum", "long"), ("reversion", "long"), ("reversion", "short"
 def holding_period_grid(spark: SparkSession, base: str) -> DataFrame:
     """Portfolio results for every single-index cohort, side and event day.
 
-    Each grid point is a run that keeps one index (excluding every other
-    index found in the study's panel); the grid is a small generated run
-    table priced in the same plan as configured portfolios.
+    Each grid point is a run that keeps one index, which excludes every
+    other index found in the study's panel; the grid is a small generated
+    run table priced in the same plan as configured portfolios.
     """
     s = Study(spark, base)
     run_tables = []
@@ -370,12 +370,10 @@ def holding_period_grid(spark: SparkSession, base: str) -> DataFrame:
             F.struct(F.lit(side).alias("side"), F.lit(t).alias("event_type"), F.lit(d).alias("day_n"))
             for side in sides for t in GRID_TYPES for d in GRID_DAYS
         ])
-        # One row per index found; the set of all of them is small.
-        runs = found.withColumn("_all", F.collect_set("index_name").over(Window.partitionBy())).select(
-            F.lit(study).alias("study"), "index_name",
-            F.array_remove("_all", F.col("index_name")).alias("exclude_indices"),
-            F.explode(points).alias("_p"),
-        ).select("study", "index_name", "exclude_indices", "_p.side", "_p.event_type", "_p.day_n")
+        runs = found.select(
+            F.lit(study).alias("study"), "index_name", F.col("index_name").alias("only_index"),
+            F.array().cast("array<string>").alias("exclude_indices"), F.explode(points).alias("_p"),
+        ).select("study", "index_name", "only_index", "exclude_indices", "_p.side", "_p.event_type", "_p.day_n")
         run_tables.append(runs)
     runs = run_tables[0].unionByName(run_tables[1])
     runs = runs.withColumn(
@@ -384,7 +382,8 @@ def holding_period_grid(spark: SparkSession, base: str) -> DataFrame:
     runs = portfolio.runs_from_configs(runs)
     res = portfolio.final_results(s.ledgers(runs))
     keys = runs.select("run_id", "study", "index_name", "event_type", "side", "day_n")
-    return res.join(keys, "run_id", "inner").select(
+    # The run table has one row per index, grid day, type and side.
+    return res.join(F.broadcast(keys), "run_id", "inner").select(
         "study", "index_name", "event_type", "side", "day_n", "n_days", "final_cum_net_pnl",
         "information_ratio", "sharpe_ratio", "margin",
     )

@@ -18,8 +18,9 @@ from inclusio.functions.dates import (
     PRICE_FILE_SUFFIX,
     bar_instant,
     decode_price_file_name,
-    event_key_of_file,
+    event_key_from_parts,
     local_bar_date,
+    price_file_parts,
     utc_bar_date,
 )
 
@@ -41,12 +42,14 @@ def price_file_names(lines: DataFrame) -> DataFrame:
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """Lines of valid price files with their event key and UTC trade date;
     lines whose bar time does not parse are left out.  Both come from
-    per-row expressions, so this step needs no shuffle."""
-    k = event_key_of_file(F.col("file_name"))
-    return (
-        lines.select("file_name", k.alias("k"), utc_bar_date(F.col("bar_time")).alias("date"), *BAR_VALUES)
-        .select("file_name", "k.ticker", "k.announced", "k.effective", "date", *BAR_VALUES)
-        .where(F.col("announced").isNotNull() & F.col("effective").isNotNull() & F.col("date").isNotNull())
+    per-row expressions, so this step needs no shuffle; the file name is
+    split once per line into an array that the key fields are read from."""
+    split = lines.select(
+        "file_name", price_file_parts(F.col("file_name")).alias("_parts"),
+        utc_bar_date(F.col("bar_time")).alias("date"), *BAR_VALUES,
+    ).where(F.col("_parts").isNotNull() & F.col("date").isNotNull())
+    return split.select("file_name", *event_key_from_parts(F.col("_parts")), "date", *BAR_VALUES).where(
+        F.col("announced").isNotNull() & F.col("effective").isNotNull()
     )
 
 

@@ -206,3 +206,22 @@ def test_unknown_side_is_rejected(spark):
     configs = spark.createDataFrame([("X", "reversion", [], 1, None, "sideways")], CONFIG_SCHEMA)
     with pytest.raises(ValueError):
         portfolio.check_configs(configs)
+
+
+def test_only_index_equals_excluding_the_others(spark):
+    rows = _panel_rows(5)
+    panel = spark.createDataFrame(rows, PANEL)
+    found = sorted({r[9] for r in rows if r[9] is not None})
+    confs = []
+    for idx in found:
+        others = [x for x in found if x != idx]
+        confs.append((f"ex|{idx}", "momentum", others, 1, None, "long", None))
+        confs.append((f"only|{idx}", "momentum", [], 1, None, "long", idx))
+    runs = portfolio.runs_from_configs(spark.createDataFrame(confs, CONFIG_SCHEMA + ", only_index string"))
+    picked = portfolio.select_trades(panel, runs, "momentum").select("config_id", "ticker", "date").collect()
+    by = {}
+    for r in picked:
+        by.setdefault(r.config_id, set()).add((r.ticker, r.date))
+    for idx in found:
+        assert by.get(f"ex|{idx}") == by.get(f"only|{idx}")
+    assert any(by.values())
