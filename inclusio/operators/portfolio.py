@@ -129,9 +129,12 @@ def size_trades(trades: DataFrame) -> DataFrame:
     commission of each trade.  Shares stay fractional."""
     raw_shares = F.least(F.col("adv") * F.lit(LIQUIDITY_SHARE), F.col("volume").cast("double"))
     raw = trades.withColumn("_shares", raw_shares).withColumn("_pos", F.col("_shares") * F.col("entry"))
+    # One row per run and trading day: bounded by the run table times the
+    # calendar, not by the number of trades, so it is broadcast and the
+    # trades are never shuffled by date (a busy rebalance date stays spread).
     totals = raw.groupBy("run_id", "date").agg(F.sum("_pos").alias("_total"))
     scale = F.when(F.col("_total") > F.col("cap"), F.col("cap") / F.col("_total")).otherwise(F.lit(1.0))
-    sized = raw.join(totals, ["run_id", "date"], "inner").withColumn("_scale", scale)
+    sized = raw.join(F.broadcast(totals), ["run_id", "date"], "inner").withColumn("_scale", scale)
     sized = sized.withColumn("shares", F.col("_shares") * F.col("_scale")).withColumn(
         "position", F.col("_pos") * F.col("_scale")
     )
@@ -155,22 +158,34 @@ def with_slippage(sized: DataFrame) -> DataFrame:
     return sized.withColumn("slippage", slip)
 
 
-def daily_slippage(costed: DataFrame, repeat_per_trade: bool = True) -> DataFrame:
-    """Per (run, date): trade count and the slippage the ledger charges."""
-    day = costed.groupBy("run_id", "config_id", "date").agg(
-        F.count(F.lit(1)).alias("n_trades"), F.coalesce(F.sum("slippage"), F.lit(0.0)).alias("_slip")
+def daily_totals(costed: DataFrame) -> DataFrame:
+    """Per (run, date): trade count, the run's side and the sums the ledger
+    needs, in one aggregation (partial sums are taken before the shuffle).
+    Sums skip null terms and are 0 when every term is null."""
+    return costed.groupBy("run_id", "config_id", "date").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.min("side").alias("side"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("position", "proceeds", "gross_pnl", "commission")],
+        F.coalesce(F.sum("slippage"), F.lit(0.0)).alias("_slip_sum"),
     )
-    charge = F.col("_slip") * F.col("n_trades") if repeat_per_trade else F.col("_slip")
-    return day.select("run_id", "config_id", "date", "n_trades", charge.alias("slippage"))
 
 
-def daily_financing(costed: DataFrame, rate_series: DataFrame, k: int = DEFAULT_TRAILING) -> DataFrame:
-    """Per (run, date): total position and its overnight financing.  Long
-    days pay one night at the rate in force plus the long spread; short
-    days pay the trailing k rates plus the borrow spread; 0 without a rate."""
-    day = costed.groupBy("run_id", "config_id", "date", "side").agg(
-        F.coalesce(F.sum("position"), F.lit(0.0)).alias("position")
-    )
+def _charged_slippage(repeat_per_trade: bool):
+    return F.col("_slip_sum") * F.col("n_trades") if repeat_per_trade else F.col("_slip_sum")
+
+
+def daily_slippage(costed: DataFrame, repeat_per_trade: bool = True) -> DataFrame:
+    """Per (run, date): trade count and the slippage the ledger charges: the
+    day's total, once per trade that day by default, else once."""
+    day = daily_totals(costed)
+    return day.select("run_id", "config_id", "date", "n_trades", _charged_slippage(repeat_per_trade).alias("slippage"))
+
+
+def _with_financing(day: DataFrame, rate_series: DataFrame, k: int) -> DataFrame:
+    """Add the day's overnight financing to per-(run, date) rows that carry
+    side and position.  Long days pay one night at the rate in force plus
+    the long spread; short days pay the trailing k rates plus the borrow
+    spread; 0 without a rate."""
     dates = day.select("date").distinct()
     # At most one row per calendar day each, so both lookups are broadcast.
     one = F.broadcast(asof_rate(dates, rate_series).select("date", "rate"))
@@ -179,20 +194,32 @@ def daily_financing(costed: DataFrame, rate_series: DataFrame, k: int = DEFAULT_
     long_cost = (F.col("rate") / 100 + F.lit(LONG_SPREAD)) / DAYS_PER_YEAR * F.col("position")
     short_cost = (F.col("rate_sum") / 100 + F.lit(k * SHORT_SPREAD)) / DAYS_PER_YEAR * F.col("position")
     financing = F.coalesce(F.when(F.col("side") == "short", short_cost).otherwise(long_cost), F.lit(0.0))
-    return withr.select("run_id", "config_id", "date", "position", financing.alias("financing"))
+    return withr.withColumn("financing", financing).drop("rate", "rate_sum")
+
+
+def daily_financing(costed: DataFrame, rate_series: DataFrame, k: int = DEFAULT_TRAILING) -> DataFrame:
+    """Per (run, date): total position and its overnight financing."""
+    day = _with_financing(daily_totals(costed), rate_series, k)
+    return day.select("run_id", "config_id", "date", "position", "financing")
 
 
 def ledger(costed: DataFrame, rate_series: DataFrame, k: int = DEFAULT_TRAILING, repeat_per_trade: bool = True) -> DataFrame:
-    """Daily profit-and-loss ledger per run: one row per date with trades."""
-    sums = costed.groupBy("run_id", "config_id", "date").agg(
-        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("position", "proceeds", "gross_pnl", "commission")]
-    )
-    slip = daily_slippage(costed, repeat_per_trade).select("run_id", "date", "slippage")
-    fin = daily_financing(costed, rate_series, k).select("run_id", "date", "financing")
-    day = sums.join(slip, ["run_id", "date"], "inner").join(fin, ["run_id", "date"], "inner")
+    """Daily profit-and-loss ledger per run: one row per date with trades.
+
+    One aggregation gives each day's sums, trade count and slippage; the
+    financing lookups join calendar-sized rate tables; the running total
+    partitions by run, whose ledger has at most one row per trading day.
+    """
+    day = daily_totals(costed).withColumn("slippage", _charged_slippage(repeat_per_trade))
+    day = _with_financing(day, rate_series, k)
     net = F.col("gross_pnl") - F.col("commission") - F.col("slippage") - F.col("financing")
     run_order = Window.partitionBy("run_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return day.withColumn("net_pnl", net).withColumn("cum_net_pnl", F.sum("net_pnl").over(run_order))
+    return (
+        day.withColumn("net_pnl", net)
+        .withColumn("cum_net_pnl", F.sum("net_pnl").over(run_order))
+        .select("run_id", "config_id", "date", "position", "proceeds", "gross_pnl", "commission", "slippage",
+                "financing", "net_pnl", "cum_net_pnl")
+    )
 
 
 def metrics(ledgers: DataFrame) -> DataFrame:

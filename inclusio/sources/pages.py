@@ -53,13 +53,15 @@ def page_manifest(
         .distinct()
         .withColumn("printable_url", F.concat(F.col("href"), F.lit("?printable=1")))
     )
-    stored = pages.select(F.col("url").alias("stored_url")).distinct()
-    by_printable = listing.join(stored, listing.printable_url == stored.stored_url, "left_semi")
-    by_href = listing.join(stored, listing.href == stored.stored_url, "left_semi")
-    hit = by_printable.unionByName(by_href).select("year", "href").distinct().withColumn("stored", F.lit(True))
+    # Each entry is looked up under both of its addresses in one join with
+    # the stored urls, so the pages are parsed once.
+    candidates = listing.select("year", "href", "printable_url", F.explode(F.array("href", "printable_url")).alias("url"))
+    stored = pages.select("url").distinct().withColumn("_hit", F.lit(True))
     return (
-        listing.join(hit, ["year", "href"], "left")
-        .select("year", "href", "printable_url", F.coalesce("stored", F.lit(False)).alias("stored"))
+        candidates.join(stored, "url", "left")
+        .groupBy("year", "href", "printable_url")
+        .agg(F.coalesce(F.max("_hit"), F.lit(False)).alias("stored"))
+        .select("year", "href", "printable_url", "stored")
     )
 
 
