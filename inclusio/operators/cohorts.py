@@ -25,7 +25,7 @@ def _complete(panel: DataFrame) -> DataFrame:
     return panel.where(F.col("day_n").isNotNull() & F.col("index_name").isNotNull() & F.col("event_type").isNotNull())
 
 
-def _moments(panel: DataFrame, value: str, prefix: str = "") -> list:
+def _moments(value: str, prefix: str = "") -> list:
     v = F.col(value)
     return [
         F.count(v).alias(f"{prefix}count"),
@@ -48,10 +48,12 @@ def cohort_stats(panel: DataFrame, value: str = "mean_ret", prefix: str = "", bu
     """Count, mean, median, sample standard deviation, min, max and the
     5/25/50/75/95th percentiles (linear interpolation) per cohort."""
     rows = _complete(panel).where(F.col(value).isNotNull())
-    moments = rows.groupBy(*COHORT).agg(*_moments(rows, value, prefix))
     kwargs = {} if buckets is None else {"buckets": buckets}
-    pct = exact_percentiles(rows, COHORT, value, PERCENTILES, [prefix + n for n in PERCENTILE_NAMES], **kwargs)
-    return moments.join(pct, COHORT, "inner").select(*COHORT, *_stat_columns(prefix))
+    stats = exact_percentiles(
+        rows, COHORT, value, PERCENTILES, [prefix + n for n in PERCENTILE_NAMES],
+        extra_aggs=_moments("_v", prefix), **kwargs,
+    )
+    return stats.select(*COHORT, *_stat_columns(prefix))
 
 
 def momentum_cohort_stats(panel: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def cohort_stats_approx(panel: DataFrame, accuracy: int = 10000) -> DataFrame:
     of the exact one."""
     rows = _complete(panel).where(F.col("mean_ret").isNotNull())
     return rows.groupBy(*COHORT).agg(
-        *_moments(rows, "mean_ret"),
+        *_moments("mean_ret"),
         F.percentile_approx("mean_ret", PERCENTILES, accuracy).alias("_p"),
     ).select(
         *COHORT, "count", "mean", F.col("_p")[2].alias("median"), "std_dev", "min", "max",

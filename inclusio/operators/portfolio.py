@@ -223,11 +223,13 @@ def ledger(costed: DataFrame, rate_series: DataFrame, k: int = DEFAULT_TRAILING,
 
 
 def metrics(ledgers: DataFrame) -> DataFrame:
-    """Six return and risk ratios per run from its daily ledger."""
+    """Six return and risk ratios per run from its daily ledger, with its
+    number of days and its last cumulative net profit."""
     p, x = F.col("net_pnl"), F.col("position")
     agg = ledgers.groupBy("run_id", "config_id").agg(
         F.avg(p).alias("_mp"), F.stddev_samp(p).alias("_sp"), F.min(p).alias("_minp"), F.sum(p).alias("_sum"),
         F.avg(x).alias("_mx"), F.sum(x).alias("_sx"), F.count(F.lit(1)).alias("_n"),
+        F.max_by("cum_net_pnl", "date").alias("_last"),
     )
     ir = F.try_divide(F.col("_mp"), F.col("_sp"))
     return agg.select(
@@ -239,6 +241,7 @@ def metrics(ledgers: DataFrame) -> DataFrame:
         F.try_divide(F.col("_sum"), F.col("_sx")).alias("margin"),
         F.try_divide(F.col("_mx"), F.col("_sx")).alias("turnover"),
         F.col("_n").alias("n_days"),
+        F.col("_last").alias("final_cum_net_pnl"),
     )
 
 
@@ -249,6 +252,5 @@ def equity_curve(ledgers: DataFrame) -> DataFrame:
 
 
 def final_results(ledgers: DataFrame) -> DataFrame:
-    """Per run: last cumulative net profit and the ledger's ratios."""
-    last = ledgers.groupBy("run_id").agg(F.max_by("cum_net_pnl", "date").alias("final_cum_net_pnl"))
-    return metrics(ledgers).join(last, "run_id", "inner")
+    """Per run: the ledger's ratios, day count and last cumulative net profit."""
+    return metrics(ledgers)

@@ -31,9 +31,16 @@ def exact_percentiles(
     probs: Sequence[float],
     names: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
+    extra_aggs: Sequence = (),
 ) -> DataFrame:
     """One row per group of ``keys`` with one column per name in ``names``:
-    the exact linear-interpolation percentile of ``value``."""
+    the exact linear-interpolation percentile of ``value``.  Aggregates in
+    ``extra_aggs`` (over the non-null values, as column ``_v``) are taken
+    in the same pass and returned as further columns.
+
+    The per-group tables (bucket bounds, bucket weights) hold one row per
+    group or per group and bucket, so their size is set by the number of
+    groups, never by the rows; they are broadcast back to the values."""
     keys = list(keys)
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     weights = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
@@ -41,8 +48,10 @@ def exact_percentiles(
     groups = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", cut_probs, 10000).alias("_cuts"),
+        *extra_aggs,
     )
-    bucketed = weights.join(groups, keys, "inner").withColumn(
+    extra_names = [c for c in groups.columns if c not in (*keys, "_n", "_cuts")]
+    bucketed = weights.join(F.broadcast(groups.select(*keys, "_n", "_cuts")), keys, "inner").withColumn(
         "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
     )
     mass = bucketed.groupBy(*keys, "_b").agg(F.sum("_w").alias("_m"))
@@ -55,7 +64,7 @@ def exact_percentiles(
     )
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
-        bucketed.join(mass.select(*keys, "_b", "_before"), [*keys, "_b"], "inner")
+        bucketed.join(F.broadcast(mass.select(*keys, "_b", "_before")), [*keys, "_b"], "inner")
         .withColumn("_hi", F.col("_before") + F.sum("_w").over(in_bucket) - 1)
         .withColumn("_lo", F.col("_hi") - F.col("_w") + 1)
     )
@@ -64,7 +73,9 @@ def exact_percentiles(
     picked = ranked.where(F.exists(wanted, lambda k: (k >= F.col("_lo")) & (k <= F.col("_hi")))).select(
         *keys, "_n", F.struct("_lo", "_hi", "_v").alias("_r")
     )
-    per_group = picked.groupBy(*keys).agg(F.first("_n").alias("_n"), F.collect_list("_r").alias("_rs"))
+    per_group = picked.groupBy(*keys).agg(F.collect_list("_r").alias("_rs")).join(
+        F.broadcast(groups.select(*keys, "_n", *extra_names)), keys, "inner"
+    )
 
     def at(rank):
         hit = F.filter("_rs", lambda r: (r["_lo"] <= rank) & (r["_hi"] >= rank))
@@ -75,4 +86,4 @@ def exact_percentiles(
         x = F.lit(float(p)) * (F.col("_n") - 1)
         lo, hi = F.floor(x), F.ceil(x)
         out.append((at(lo) + (x - lo) * (at(hi) - at(lo))).alias(name))
-    return per_group.select(*keys, *out)
+    return per_group.select(*keys, *extra_names, *out)

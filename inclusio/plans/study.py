@@ -17,12 +17,13 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from inclusio.operators import announcements as ann_ops
 from inclusio.operators import cohorts, events, panels, portfolio, rates
 from inclusio.sources import pages as page_src
-from inclusio.session import is_complete, run_dir
+from inclusio.session import is_complete, shared_dir
 from inclusio.sources import prices, tables
 
 
@@ -41,9 +42,9 @@ class Study:
     The parsed pages, the per-event features, the two panels and the
     cohort statistics feed many outputs, so each is saved once, on first
     use, and read back by every later step.  Without ``stage_dir`` the
-    stage tables go to fresh folders under the session's shared
-    checkpoint folder; with it, to ``<stage_dir>/<stage>``, where a later
-    run over the same inputs and ``as_of`` finds and reuses them.
+    stage tables are checkpoints in the session's shared checkpoint
+    folder; with it, Parquet tables in ``<stage_dir>/<stage>``, where a
+    later run over the same inputs and ``as_of`` finds and reuses them.
     """
 
     def __init__(self, spark: SparkSession, base: str, as_of: date | str = events.DEFAULT_AS_OF,
@@ -55,10 +56,17 @@ class Study:
 
     def stage(self, name: str, build) -> DataFrame:
         """The stage table ``name``, built by ``build()`` unless a completed
-        copy exists in ``stage_dir``."""
+        copy exists in ``stage_dir``.  Without ``stage_dir`` the table is
+        computed once (held in executor storage while it is written) and
+        checkpointed to the shared folder; a checkpoint keeps the table's
+        partitioning, so later per-event windows need no new shuffle."""
         if self.stage_dir:
             return save_stage(self.spark, build, f"{self.stage_dir}/{name}", reuse=True)
-        return save_stage(self.spark, build, run_dir(self.spark, name), reuse=False)
+        shared_dir(self.spark)
+        held = build().persist(StorageLevel.MEMORY_AND_DISK)
+        saved = held.checkpoint(eager=True)
+        held.unpersist()
+        return saved
 
     # raw inputs
     @cached_property
