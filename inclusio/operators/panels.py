@@ -133,3 +133,54 @@ def benchmark_coverage_gaps(features: DataFrame, index_map: DataFrame, bench: Da
         .join(F.broadcast(have), ["etf", "date"], "left_anti")
         .select("etf", "date", "n_event_rows")
     )
+
+
+def announcement_runup(features: DataFrame, index_map: DataFrame, bench: DataFrame) -> DataFrame:
+    """Per addition event, the move from the announcement to the effective
+    date: the stock's close on the last bar on or before the announcement
+    date (base) against its close on the last bar on or before the
+    effective date (end), the same for the index's benchmark fund on those
+    two dates, and the excess of the stock over the fund.
+
+    Bars with a null close are passed over; events whose base and end bar
+    coincide (announced and effective with no bar between) give no row.
+    The fund return is null for indices without a fund or when the fund
+    lacks either date.  The event
+    table is already partitioned by event key, so the per-event
+    aggregation adds no shuffle of bars; the index map and the fund bars
+    (funds times trading days) are broadcast.
+    """
+    funds = index_map.where(F.col("etf") != "Skip").select("index_name", "etf")
+    fund_close = bench.select("etf", F.col("date").alias("_bdate"), F.col("bench_close").alias("_bclose"))
+    has_close = F.col("close").isNotNull()
+    base_pick = F.when(has_close & (F.col("date") <= F.col("announced")), F.col("date"))
+    end_pick = F.when(has_close & (F.col("date") <= F.col("effective")), F.col("date"))
+    inside = (F.col("date") > F.col("announced")) & (F.col("date") <= F.col("effective"))
+    per_event = (
+        features.select(*EVENT_KEY, "date", "close", "index_name", "event_type")
+        .groupBy(*EVENT_KEY)
+        .agg(
+            F.first("index_name").alias("index_name"),
+            F.first("event_type").alias("event_type"),
+            F.max(base_pick).alias("base_date"),
+            F.max_by("close", base_pick).alias("_base"),
+            F.max(end_pick).alias("end_date"),
+            F.max_by("close", end_pick).alias("_end"),
+            F.count(F.when(inside, F.lit(1))).alias("n_days"),
+        )
+        .where(F.col("base_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("end_date") > F.col("base_date")))
+    )
+    with_fund = per_event.join(F.broadcast(funds), "index_name", "left")
+    fb = F.broadcast(fund_close)
+    with_base = with_fund.join(
+        fb.select("etf", F.col("_bdate").alias("base_date"), F.col("_bclose").alias("_fbase")), ["etf", "base_date"], "left"
+    )
+    both = with_base.join(
+        fb.select("etf", F.col("_bdate").alias("end_date"), F.col("_bclose").alias("_fend")), ["etf", "end_date"], "left"
+    )
+    stock = F.try_divide(F.col("_end"), F.col("_base")) - F.lit(1.0)
+    fund = F.try_divide(F.col("_fend"), F.col("_fbase")) - F.lit(1.0)
+    return both.select(
+        *EVENT_KEY, "index_name", "event_type", "base_date", "end_date", F.col("n_days").cast("bigint"),
+        stock.alias("stock_return"), "etf", fund.alias("bench_return"), (stock - fund).alias("excess_return"),
+    )

@@ -171,6 +171,13 @@ def reversion_panel(spark: SparkSession, base: str) -> DataFrame:
     return Study(spark, base).reversion_panel
 
 
+def announcement_runup(spark: SparkSession, base: str) -> DataFrame:
+    """Stock, benchmark and excess return of each addition event from the
+    announcement to the effective date."""
+    s = Study(spark, base)
+    return panels.announcement_runup(s.features, s.index_map, s.fund_bars)
+
+
 def benchmark_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Trading dates that event bars have but the mapped fund lacks."""
     s = Study(spark, base)

@@ -167,3 +167,33 @@ def test_reversion_panel(spark):
     want = _reversion(aligned)
     assert len(want) > 20
     assert_same_rows(got, want, digits=9)
+
+
+def test_announcement_runup(spark):
+    rows = _bars()
+    feats = _features(rows)
+    schema = SCHEMA + ", adv double, ret double, volatility double"
+    fdf = spark.createDataFrame(feats, schema)
+    index_map = spark.createDataFrame([("S&P 500", "FUND"), ("S&P MidCap 400", "Skip")], "index_name string, etf string")
+    fund_days = sorted({r[3] for r in rows})
+    rnd = random.Random(11)
+    fund = {d: round(100 * (1 + rnd.uniform(-0.05, 0.05)), 4) for d in fund_days[::2]}  # every other day missing
+    bench = spark.createDataFrame([("FUND", d, c) for d, c in fund.items()], "etf string, date date, bench_close double")
+    got = panels.announcement_runup(fdf, index_map, bench).collect()
+
+    want = []
+    for key, rs in _by_event(feats).items():
+        base = [r for r in rs if r[7] is not None and r[3] <= key[1]]
+        end = [r for r in rs if r[7] is not None and r[3] <= key[2]]
+        if not base or not end or end[-1][3] <= base[-1][3]:
+            continue
+        b, e = base[-1], end[-1]
+        stock = e[7] / b[7] - 1
+        etf = "FUND" if rs[0][9] == "S&P 500" else None
+        fb, fe = fund.get(b[3]), fund.get(e[3])
+        bench_ret = fe / fb - 1 if etf and fb and fe else None
+        n_days = sum(1 for r in rs if key[1] < r[3] <= key[2])
+        want.append((*key, rs[0][9], rs[0][11], b[3], e[3], n_days, stock, etf, bench_ret,
+                     None if bench_ret is None else stock - bench_ret))
+    assert len(want) == 2  # the same-day event gives no row
+    assert_same_rows(got, want, digits=9)
