@@ -178,6 +178,11 @@ def test_ledger_and_metrics(spark, seed):
     # the cap holds on every day and the last running total is the sum of days
     over = ledgers.where(F.col("position") > 5e6 * (1 + 1e-12)).count()
     assert over == 0
+    per_run = {}
+    for r in ledgers.orderBy("config_id", "date").collect():
+        per_run.setdefault(r.config_id, []).append(r)
+    for days in per_run.values():
+        assert days[-1].cum_net_pnl == pytest.approx(sum(d.net_pnl for d in days), rel=1e-9, abs=1e-6)
 
 
 def test_cap_and_costs_parameters(spark):
