@@ -5,7 +5,9 @@ Each run writes under an output folder it is given.  Every table is
 written whole by Spark's Parquet writer, which leaves a ``_SUCCESS``
 marker last; a run started again on the same folder reads the tables
 that are complete and computes only the rest, so a stop (or a lost
-driver) costs at most the table that was being written.
+driver) costs at most the table that was being written.  Intermediate
+tables that are not outputs (parsed pages, features) are checkpoints,
+needed again only when a later output is not yet complete.
 """
 
 from __future__ import annotations
@@ -65,7 +67,7 @@ def run_momentum_study(spark: SparkSession, base: str, out_dir: str,
     """The momentum study from stored pages and price files.  Writes the
     announcements, the reject log, the panel, the cohort statistics and
     the cohort density curves; returns the statistics."""
-    s = Study(spark, base, as_of, stage_dir=out_dir)
+    s = Study(spark, base, as_of, stage_dir=out_dir, kept={"momentum_panel", "momentum_stats"})
     _table(spark, out_dir, "announcements", lambda: s.announcements.select(*ann_ops.ANNOUNCEMENT_COLUMNS))
     _table(spark, out_dir, "price_file_rejects", lambda: events.price_file_rejects(s.price_lines, s.events))
     s.momentum_panel  # written as a stage table on first use
@@ -79,7 +81,7 @@ def run_reversion_study(spark: SparkSession, base: str, out_dir: str,
     Writes the panel, the two-measure cohort statistics, their density
     curves and the long and short candidate cohorts; returns the
     statistics."""
-    s = Study(spark, base, as_of, stage_dir=out_dir)
+    s = Study(spark, base, as_of, stage_dir=out_dir, kept={"reversion_panel", "reversion_stats"})
     s.reversion_panel  # written as a stage table on first use
     stats = s.reversion_stats
     _table(spark, out_dir, "reversion_density", lambda: s.density("reversion"))
@@ -101,7 +103,7 @@ def run_portfolios(spark: SparkSession, base: str, out_dir: str, configs: DataFr
     every finished configuration.
     """
     out_dir = out_dir.rstrip("/")
-    s = Study(spark, base, as_of, stage_dir=f"{out_dir}/stages")
+    s = Study(spark, base, as_of, stage_dir=f"{out_dir}/stages", kept={"momentum_panel", "reversion_panel"})
     configs = configs if configs is not None else s.configs
     portfolio.check_configs(configs)
     finished_path = f"{out_dir}/finished"

@@ -48,11 +48,12 @@ class Study:
     """
 
     def __init__(self, spark: SparkSession, base: str, as_of: date | str = events.DEFAULT_AS_OF,
-                 stage_dir: str | None = None):
+                 stage_dir: str | None = None, kept: set[str] | None = None):
         self.spark = spark
         self.base = base
         self.as_of = as_of
         self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
+        self.kept = kept
 
     def stage(self, name: str, build) -> DataFrame:
         """The stage table ``name``, built by ``build()`` unless a completed
@@ -60,7 +61,7 @@ class Study:
         computed once (held in executor storage while it is written) and
         checkpointed to the shared folder; a checkpoint keeps the table's
         partitioning, so later per-event windows need no new shuffle."""
-        if self.stage_dir:
+        if self.stage_dir and (self.kept is None or name in self.kept):
             return save_stage(self.spark, build, f"{self.stage_dir}/{name}", reuse=True)
         shared_dir(self.spark)
         held = build().persist(StorageLevel.MEMORY_AND_DISK)
