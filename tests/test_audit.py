@@ -57,3 +57,20 @@ def test_notice_days_profile(spark):
     review = got[("S&P 500", "Index Review")]
     assert (review.n_events, review.min_days, review.max_days, review.mean_days, review.same_day) == (2, 1, 8, 4.5, 1)
     assert got[("S&P 500", "Corporate Action")].min_days == 19
+
+
+def test_benchmark_coverage_gaps(spark):
+    from inclusio.operators import panels
+
+    feats = spark.createDataFrame([
+        ("AAA", D(2022, 3, 1), D(2022, 3, 8), d, "S&P 500") for d in
+        (D(2022, 3, 1), D(2022, 3, 2), D(2022, 3, 3), D(2022, 3, 4), D(2022, 3, 7))
+    ] + [
+        ("BBB", D(2022, 3, 1), D(2022, 3, 8), D(2022, 3, 3), "S&P 500"),
+        ("CCC", D(2022, 3, 1), D(2022, 3, 8), D(2022, 3, 3), "DJIA"),
+    ], "ticker string, announced date, effective date, date date, index_name string")
+    index_map = spark.createDataFrame([("S&P 500", "FUND"), ("DJIA", "Skip")], "index_name string, etf string")
+    bench = spark.createDataFrame([("FUND", D(2022, 3, 2)), ("FUND", D(2022, 3, 4))], "etf string, date date")
+    got = sorted((r.etf, r.date, r.n_event_rows) for r in panels.benchmark_coverage_gaps(feats, index_map, bench).collect())
+    # 3-01 is before the fund's first bar and 3-07 after its last: not gaps
+    assert got == [("FUND", D(2022, 3, 3), 2)]
