@@ -74,3 +74,18 @@ def test_benchmark_coverage_gaps(spark):
     got = sorted((r.etf, r.date, r.n_event_rows) for r in panels.benchmark_coverage_gaps(feats, index_map, bench).collect())
     # 3-01 is before the fund's first bar and 3-07 after its last: not gaps
     assert got == [("FUND", D(2022, 3, 3), 2)]
+
+
+def test_index_change_calendar_counts_a_twice_stored_page_once(spark):
+    ann = spark.createDataFrame([
+        (1, 1, D(2022, 3, 8), "S&P 500", "Addition", "AAA"),
+        (1, 2, D(2022, 3, 8), "S&P 500", "Deletion", "ZZZ"),
+        (2, 1, D(2022, 3, 8), "S&P 500", "Addition", "AAA"),   # page 2 is page 1 stored again
+        (2, 2, D(2022, 3, 8), "S&P 500", "Deletion", "ZZZ"),
+        (3, 1, D(2022, 3, 8), "S&P 500", "Addition", "AAA"),   # another release naming AAA again
+        (3, 2, None, "S&P 500", "Addition", "NUL"),
+        (3, 3, D(2022, 3, 8), None, "Addition", "NUL"),
+    ], "page_id bigint, row_pos int, effective date, index_name string, action string, ticker string")
+    pages = spark.createDataFrame([(1, "u1"), (2, "u1"), (3, "u3")], "page_id bigint, url string")
+    got = [tuple(r) for r in events.index_change_calendar(ann, pages).collect()]
+    assert got == [(D(2022, 3, 8), "S&P 500", 2, 1, 2)]
