@@ -89,3 +89,18 @@ def test_index_change_calendar_counts_a_twice_stored_page_once(spark):
     pages = spark.createDataFrame([(1, "u1"), (2, "u1"), (3, "u3")], "page_id bigint, url string")
     got = [tuple(r) for r in events.index_change_calendar(ann, pages).collect()]
     assert got == [(D(2022, 3, 8), "S&P 500", 2, 1, 2)]
+
+
+def test_event_windows_clip_month_ends_and_as_of(spark):
+    adds = spark.createDataFrame([
+        (1, 1, "AAA", D(2024, 3, 31), D(2024, 4, 5), "S&P 500", "Tech", "Index Review"),
+        (2, 1, "AAA", D(2024, 3, 31), D(2024, 4, 5), "S&P MidCap 400", "Tech", "Index Review"),  # same event again
+        (3, 1, "BBB", D(2024, 12, 20), D(2024, 12, 31), "S&P 500", "Energy", "Corporate Action"),
+        (4, 1, "CCC", None, D(2024, 1, 31), "S&P 500", "Energy", "Corporate Action"),
+    ], "page_id bigint, row_pos int, ticker string, announced date, effective date, index_name string, sector string, event_type string")
+    got = {r.ticker: r for r in events.event_windows(adds, "2025-01-15").collect()}
+    assert set(got) == {"AAA", "BBB"}
+    assert (got["AAA"].start, got["AAA"].end) == (D(2024, 2, 29), D(2024, 5, 5))
+    assert (got["BBB"].start, got["BBB"].end) == (D(2024, 11, 20), D(2025, 1, 14))
+    first = {r.ticker: r.index_name for r in events.first_addition_rows(adds).collect()}
+    assert first["AAA"] == "S&P 500"
