@@ -230,3 +230,18 @@ def test_only_index_equals_excluding_the_others(spark):
     for idx in found:
         assert by.get(f"ex|{idx}") == by.get(f"only|{idx}")
     assert any(by.values())
+
+
+def test_daily_slippage_plain_sum(spark):
+    rows = _panel_rows(6)
+    _, costed = _run(spark, rows)
+    repeated = {(r.config_id, r.date): (r.n_trades, r.slippage) for r in portfolio.daily_slippage(costed).collect()}
+    plain = {(r.config_id, r.date): r.slippage for r in portfolio.daily_slippage(costed, repeat_per_trade=False).collect()}
+    sums = {}
+    for r in costed.collect():
+        sums.setdefault((r.config_id, r.date), 0.0)
+        sums[(r.config_id, r.date)] += r.slippage or 0.0
+    assert set(plain) == set(sums) == set(repeated)
+    for k, total in sums.items():
+        assert plain[k] == pytest.approx(total, rel=1e-12, abs=1e-15)
+        assert repeated[k][1] == pytest.approx(total * repeated[k][0], rel=1e-12, abs=1e-15)
