@@ -9,6 +9,7 @@ stretch of the curve are then laid end to end and cut every ``length`` tokens.
 from __future__ import annotations
 
 import os
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,11 @@ DIMENSIONS = 4
 CURVE_BITS = 15
 BUCKETS = 4096
 
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Words whose ids a Python worker remembers before it starts afresh.
+REMEMBERED_WORDS = 1_000_000
+
+#: Marks that end words.  They have tokens of their own.
+ENDING_MARKS = ".,;:!?%&*$#|"
 
 PIECES = "doc_id {id}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -67,27 +71,57 @@ def curve_keys(ids: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return hilbert_keys((place * (2**CURVE_BITS - 1)).astype(np.int64), CURVE_BITS)
 
 
+class WordIds:
+    """Token ids of texts from remembered ids of their words, as bytes.
+
+    This holds for tokenizers that drop white space, lower-case, and keep the
+    marks after a word apart from it; :meth:`fits` tries that out.
+    """
+
+    def __init__(self, tokenizer, width: str):
+        self.tokenizer, self.width = tokenizer, width
+        # Python workers serve many tasks; what they know is kept between them.
+        kept = sys.__dict__.setdefault("_word_ids", {})
+        self.known: dict[str, bytes] = kept.setdefault((tokenizer.to_str(), width), {"": b""})
+
+    def encoded(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, self.width).tobytes() for f in found]
+
+    def fits(self) -> bool:
+        sample = "One tWo,\nthree!! (four) five.%% Six"
+        return self.of([sample]) == self.encoded([sample])
+
+    def of(self, texts: list[str]) -> list[bytes]:
+        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+            self.known[""] = b""
+        new = list(set().union(*parts).difference(self.known))
+        split = []
+        for word in new:
+            stem = word.rstrip(ENDING_MARKS)
+            plain = stem.isascii() and stem.isalpha()
+            split.append((stem.lower(), word[len(stem) :]) if plain else (word, ""))
+        needed = list({x for pair in split for x in pair}.difference(self.known))
+        for i in range(0, len(needed), 20_000):
+            self.known.update(zip(needed[i : i + 20_000], self.encoded(needed[i : i + 20_000])))
+        self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in zip(new, split))
+        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
+
+
 def _tokenise(tokenizer_json: str, end_id: int, width: str):
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        known: dict[str, bytes] = {}
+        words = WordIds(Tokenizer.from_str(tokenizer_json), width)
+        encode = words.of if words.fits() else words.encoded
         end = np.array([end_id], width).tobytes()
         for batch in batches:
             column = batch.column("text")
             for i, j, _, _ in text_slices(column):
-                # The space never joins tokens, so each stretch between spaces has its own ids.
-                parts = [text.split(" ") for text in column.slice(i, j - i).to_pylist()]
-                if len(known) > REMEMBERED_WORDS:
-                    known = {}
-                new = list(set().union(*parts) - known.keys())
-                for k in range(0, len(new), 20_000):
-                    some = new[k : k + 20_000]
-                    for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                        known[word] = np.array(found.ids, width).tobytes()
-                ids = [b"".join(map(known.__getitem__, words)) + end for words in parts]
+                ids = [x + end for x in encode(column.slice(i, j - i).to_pylist())]
                 begin = np.cumsum([0, *map(len, ids)]) // np.dtype(width).itemsize
                 keys = curve_keys(np.frombuffer(b"".join(ids), width), begin)
                 yield pa.RecordBatch.from_arrays(
@@ -97,7 +131,7 @@ def _tokenise(tokenizer_json: str, end_id: int, width: str):
     return run
 
 
-def _cut(length: int, width: str, id_type: pa.DataType | None = None):
+def _cut(length: int, width: str):
     def run(batches):
         base = TaskContext.get().partitionId() << 32
         at = 0  # tokens laid down so far in this stretch of the curve
