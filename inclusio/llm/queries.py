@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inclusio.llm import decontamination, language_model, packing, personal_data, quality, simhash, toxicity
+from inclusio.llm import decontamination, language_model, packing, personal_data, quality, repeats, simhash, toxicity
 from inclusio.llm.texts import crc_remainder
 from inclusio.sources.tables import table
 
@@ -43,6 +43,19 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without repeated passages of 200 bytes."""
+    found = repeats.without_repeats(table(spark, base, "documents"), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r.end - r.start)
+    return found.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Each document's SimHash over three-word shingles and its group."""
     found = simhash.near_duplicates(table(spark, base, "documents"), shingle_words=3)
