@@ -139,7 +139,8 @@ def repeated(texts: DataFrame, length: int) -> DataFrame:
     wanted = by_name.join(partly, "sampled").select("one.*", "sampled", parts.alias("parts"))
     # Offsets count bytes, so the text is cut as binary.
     cut = F.expr(f"substring(cast(text as binary), start + 1, more + {length})")
-    strings = texts.dropDuplicates(["row"]).join(wanted, "row").select("row", "start", "sampled", "parts", cut.alias("stretch"))
+    # With all columns of the texts, this join and the last one share one shuffle of them.
+    strings = texts.join(wanted, "row").select("doc_id", "row", "start", "sampled", "parts", cut.alias("stretch"))
     strings = strings.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     ordered = strings.repartition("sampled", "part").sortWithinPartitions("sampled", "part")
     return whole.unionAll(ordered.mapInArrow(_merged(length), "row long, start int, more int"))
