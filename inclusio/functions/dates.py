@@ -17,7 +17,7 @@ MONTH_WORDS = {
 # Suffix of every per-event and per-fund price file.
 PRICE_FILE_SUFFIX = "_Price_Data.csv"
 
-_WORD_DATE = r"^([A-Za-z]+)(\.?)\s+(\d{1,2}),\s*(\d{4})$"
+_WORD_DATE = r"^([A-Za-z]+)(\.?) (\d{1,2}), (\d{4})$"
 _SLASH_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 

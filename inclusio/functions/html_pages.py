@@ -48,6 +48,9 @@ class _PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.list_class = list_class
         self.text_parts: list[str] = []
+        # the text node being read; the parser may hand it over in chunks
+        self.node: list[str] = []
+        self.hidden = False
         # first table
         self.table_depth = 0
         self.table_done = False
@@ -55,6 +58,8 @@ class _PageReader(HTMLParser):
         self.rows: list[list[str]] = []
         self.row: list[str] | None = None
         self.cell: list[str] | None = None
+        # rows and cells that hold the table being read
+        self.outer: list[tuple[list[str] | None, list[str] | None]] = []
         # first span.xn-chron
         self.span_depth = 0
         self.span_done = False
@@ -72,18 +77,23 @@ class _PageReader(HTMLParser):
 
     def _close_row(self):
         self._close_cell()
-        if self.row is not None:
-            self.rows.append(self.row)
         self.row = None
 
     def handle_starttag(self, tag, attrs):
-        if tag == "table":
+        self._close_node()
+        if tag in ("script", "style"):
+            self.hidden = True
+        elif tag == "table":
             if not self.table_done:
+                if self.table_depth:
+                    self.outer.append((self.row, self.cell))
+                    self.row = self.cell = None
                 self.table_depth += 1
                 self.has_table = True
         elif tag == "tr" and self.table_depth:
             self._close_row()
             self.row = []
+            self.rows.append(self.row)
         elif tag == "td" and self.table_depth and self.row is not None:
             self._close_cell()
             self.cell = []
@@ -107,10 +117,15 @@ class _PageReader(HTMLParser):
                 self.links.append(href)
 
     def handle_endtag(self, tag):
-        if tag == "table" and self.table_depth:
+        self._close_node()
+        if tag in ("script", "style"):
+            self.hidden = False
+        elif tag == "table" and self.table_depth:
+            self._close_row()
             self.table_depth -= 1
-            if not self.table_depth:
-                self._close_row()
+            if self.table_depth:
+                self.row, self.cell = self.outer.pop()
+            else:
                 self.table_done = True
         elif tag == "tr" and self.table_depth:
             self._close_row()
@@ -125,12 +140,21 @@ class _PageReader(HTMLParser):
             if not self.ul_depth:
                 self.list_done = True
 
+    def handle_comment(self, data):
+        self._close_node()
+
     def handle_data(self, data):
+        if not self.hidden:
+            self.node.append(data)
+
+    def _close_node(self):
+        """Pass one whole text node on."""
+        data, self.node = "".join(self.node), []
         self.text_parts.append(data)
-        if self.cell is not None and self.table_depth:
-            piece = data.strip()
-            if piece:
-                self.cell.append(piece)
+        piece = data.strip()
+        for _, cell in (*self.outer, (self.row, self.cell)):
+            if piece and cell is not None:
+                cell.append(piece)
         if self.span_text is not None and not self.span_done:
             self.span_text.append(data)
 
@@ -141,7 +165,12 @@ def read_page(html: str | None, list_class: str = DEFAULT_LIST_CLASS) -> dict:
     if html:
         reader.feed(html)
         reader.close()
+    reader._close_node()
+    # Tables left open end with the page, the innermost first.
     reader._close_row()
+    while reader.outer:
+        reader.row, reader.cell = reader.outer.pop()
+        reader._close_row()
     text = "".join(reader.text_parts).lower()
     span = reader.span_text
     return {
@@ -161,4 +190,5 @@ def page_parts(html: Column, list_class: str = DEFAULT_LIST_CLASS) -> Column:
     def _parts(pages: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([read_page(h, list_class) for h in pages], columns=PAGE_PARTS.fieldNames())
 
-    return _parts(html)
+    # Spark repeats a deterministic function for each filter over its parts.
+    return _parts.asNondeterministic()(html)

@@ -52,15 +52,17 @@ def _renamed(headers: Column) -> Column:
     return F.transform(headers, rename)
 
 
-def table_rows(parts: DataFrame) -> DataFrame:
+def table_rows(parts: DataFrame, *carried: str) -> DataFrame:
     """page_id, row_pos (1-based after the header), headers, cells for each
-    later ``tr`` of each page's first table."""
+    later ``tr`` of each page's first table, and the page's ``carried``
+    columns."""
     with_table = parts.where(F.col("has_table") & (F.size("table_rows") > 1))
     return with_table.select(
         "page_id",
+        *carried,
         F.col("table_rows")[0].alias("headers"),
         F.posexplode(F.slice("table_rows", 2, F.size("table_rows") - 1)).alias("pos", "cells"),
-    ).select("page_id", (F.col("pos") + 1).cast("int").alias("row_pos"), "headers", "cells")
+    ).select("page_id", (F.col("pos") + 1).cast("int").alias("row_pos"), "headers", "cells", *carried)
 
 
 def announcement_table_rows(pages: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def announcement_table_rows(pages: DataFrame) -> DataFrame:
 
 def table_headers(parts: DataFrame) -> DataFrame:
     """Normalised header of each page that has a table (header-only too)."""
-    headers = _renamed(F.coalesce(F.col("table_rows")[0], F.array().cast("array<string>")))
+    headers = _renamed(F.coalesce(F.get("table_rows", F.lit(0)), F.array().cast("array<string>")))
     known = F.lit(True)
     for h in REQUIRED_HEADERS:
         known = known & F.array_contains(headers, h)
@@ -82,16 +84,20 @@ def page_table_headers(pages: DataFrame) -> DataFrame:
     return table_headers(parsed_pages(pages))
 
 
+def with_event_info(parts: DataFrame) -> DataFrame:
+    """Parsed pages with their announcement date text (never null), its date
+    and the event type."""
+    dated = parts.withColumn("date_text", F.coalesce(F.col("date_text"), F.lit(UNKNOWN_DATE)))
+    return dated.withColumns({
+        "announced": parse_event_date(F.col("date_text")),
+        "event_type": F.when(F.col("is_review"), F.lit(INDEX_REVIEW)).otherwise(F.lit(CORPORATE_ACTION)),
+    })
+
+
 def event_info(parts: DataFrame) -> DataFrame:
     """Announcement date text, parsed date and event type of each page
     that has a table."""
-    date_text = F.coalesce(F.col("date_text"), F.lit(UNKNOWN_DATE))
-    return parts.where(F.col("has_table")).select(
-        "page_id",
-        date_text.alias("date_text"),
-        parse_event_date(date_text).alias("announced"),
-        F.when(F.col("is_review"), F.lit(INDEX_REVIEW)).otherwise(F.lit(CORPORATE_ACTION)).alias("event_type"),
-    )
+    return with_event_info(parts).where(F.col("has_table")).select("page_id", "date_text", "announced", "event_type")
 
 
 def page_event_info(pages: DataFrame) -> DataFrame:
@@ -129,21 +135,24 @@ def _extra(headers: Column, cells: Column) -> Column:
     return F.map_from_entries(entries)
 
 
-def announcements_from_parts(parts: DataFrame) -> DataFrame:
-    """Typed announcements from parsed pages (see ``announcements_from_pages``)."""
-    rows = table_rows(parts)
+def _typed_rows(parts: DataFrame) -> DataFrame:
+    """Announcements from parsed pages, with the date texts they were read from."""
+    rows = table_rows(with_event_info(parts), "date_text", "announced", "event_type")
     kept = rows.where(F.size("cells") == F.size("headers")).withColumn("headers", _renamed(F.col("headers")))
     cols = [_cell_of(F.col("headers"), F.col("cells"), h).alias(c) for h, c in KNOWN_HEADERS.items()]
-    typed = kept.select("page_id", "row_pos", *cols, _extra(F.col("headers"), F.col("cells")).alias("extra"))
+    typed = kept.select("page_id", "row_pos", "date_text", "announced", "event_type", *cols, _extra(F.col("headers"), F.col("cells")).alias("extra"))
     page_order = Window.partitionBy("page_id").orderBy("row_pos").rowsBetween(Window.unboundedPreceding, 0)
     filled = typed.withColumn(
         "effective_text", F.last(F.nullif(F.col("effective_text"), F.lit("")), ignorenulls=True).over(page_order)
     ).withColumn(
         "index_name", F.last(F.nullif(F.col("index_text"), F.lit("")), ignorenulls=True).over(page_order)
     )
-    info = event_info(parts).select("page_id", "announced", "event_type")
-    out = filled.join(info, "page_id", "left").withColumn("effective", parse_event_date(F.col("effective_text")))
-    return out.select(
+    return filled.withColumn("effective", parse_event_date(F.col("effective_text")))
+
+
+def announcements_from_parts(parts: DataFrame) -> DataFrame:
+    """Typed announcements from parsed pages (see ``announcements_from_pages``)."""
+    return _typed_rows(parts).select(
         "page_id", "row_pos", "announced", "effective", "index_name", "action", "company", "ticker", "sector",
         "event_type",
         (F.datediff("effective", "announced") + 1).cast("int").alias("notice_days"),
@@ -168,9 +177,31 @@ def additions(announcements: DataFrame) -> DataFrame:
     return announcements.where(F.col("action") == "Addition")
 
 
-def pages_without_table(pages: DataFrame) -> DataFrame:
-    """Release pages with no table (listing pages included)."""
-    return parsed_pages(pages).where(~F.col("has_table")).select("page_id", "url")
+def date_faults(parts: DataFrame) -> DataFrame:
+    """One row per addition and date column that could not be read, with the
+    text that failed (after blank cells took the text above)."""
+    rows = additions(_typed_rows(parts))
+    dates = F.array(*(
+        F.struct(F.lit(field).alias("field"), F.col(text).alias("date_text"), F.col(field).isNull().alias("failed"))
+        for field, text in (("announced", "date_text"), ("effective", "effective_text"))
+    ))
+    return rows.select("page_id", "row_pos", "ticker", F.explode(dates).alias("d")).where("d.failed").select(
+        "page_id", "row_pos", "ticker", "d.field", F.trim("d.date_text").alias("date_text")
+    )
+
+
+def strict_additions(pages: DataFrame) -> DataFrame:
+    """The additions, for loads that refuse unreadable dates: raises
+    ValueError, naming one of them, if :func:`date_faults` has any row."""
+    fault = date_faults(parsed_pages(pages)).first()
+    if fault:
+        raise ValueError(f"unreadable date in an addition: {fault.asDict()}")
+    return additions(announcements_from_pages(pages))
+
+
+def pages_without_table(parts: DataFrame) -> DataFrame:
+    """Release pages (pages without a list of links) that hold no table."""
+    return parts.where(~F.col("has_table") & ~F.col("has_list")).select("page_id", "url", "fetched_at")
 
 
 def date_text_report(parts: DataFrame) -> DataFrame:

@@ -161,7 +161,7 @@ def index_change_calendar(announcements: DataFrame, pages: DataFrame) -> DataFra
         .groupBy("url", "row_pos")
         .agg(F.min_by(row, "page_id").alias("r"))
         .select("r.*")
-        .where(F.col("effective").isNotNull() & F.col("index_name").isNotNull())
+        .where(F.col("effective").isNotNull() & F.col("index_name").isNotNull() & F.col("action").isin("Addition", "Deletion"))
     )
     return rows.groupBy("effective", "index_name").agg(
         F.sum(F.when(F.col("action") == "Addition", 1).otherwise(0)).cast("bigint").alias("additions"),

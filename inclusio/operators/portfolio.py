@@ -70,7 +70,7 @@ def check_configs(configs: DataFrame) -> None:
     bad = (
         configs.where(~F.coalesce(F.col("study").isin(*STUDIES), F.lit(False))
                       | ~F.coalesce(F.col("side").isin(*SIDES), F.lit(False)))
-        .select("config_id", "study", "side").limit(20).collect()
+        .select("config_id", "study", "side").collect()
     )
     if bad:
         raise ValueError(f"configurations with unknown study or side: {[tuple(r) for r in bad]}")
@@ -159,12 +159,13 @@ def with_slippage(sized: DataFrame) -> DataFrame:
 
 
 def daily_totals(costed: DataFrame) -> DataFrame:
-    """Per (run, date): trade count, the run's side and the sums the ledger
+    """Per (run, date): trade count, the side it is financed as and the sums the ledger
     needs, in one aggregation (partial sums are taken before the shuffle).
     Sums skip null terms and are 0 when every term is null."""
     return costed.groupBy("run_id", "config_id", "date").agg(
         F.count(F.lit(1)).alias("n_trades"),
-        F.min("side").alias("side"),
+        # Only reversion shorts borrow stock; momentum is financed as long.
+        F.min(F.when(F.col("study") == "momentum", "long").otherwise(F.col("side"))).alias("side"),
         *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("position", "proceeds", "gross_pnl", "commission")],
         F.coalesce(F.sum("slippage"), F.lit(0.0)).alias("_slip_sum"),
     )
@@ -254,3 +255,26 @@ def equity_curve(ledgers: DataFrame) -> DataFrame:
 def final_results(ledgers: DataFrame) -> DataFrame:
     """Per run: the ledger's ratios, day count and last cumulative net profit."""
     return metrics(ledgers)
+
+
+def drawdown_episodes(ledgers: DataFrame) -> DataFrame:
+    """Unbroken runs of ledger days on which a portfolio's cumulative profit
+    lies below its highest so far (at least 0).  ``end_date`` is the first
+    ledger day after the run, null if there is none."""
+    order = Window.partitionBy("config_id").orderBy("date")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    days = ledgers.select(
+        "config_id", "date", "cum_net_pnl",
+        F.greatest(F.max("cum_net_pnl").over(so_far), F.lit(0.0)).alias("peak"),
+        F.lead("date").over(order).alias("next_date"),
+    )
+    below = F.col("cum_net_pnl") < F.col("peak")
+    runs = days.withColumn("run", F.sum(F.when(below, 0).otherwise(1)).over(so_far)).where(below)
+    return runs.groupBy("config_id", "run").agg(
+        F.min("date").alias("start_date"),
+        F.min_by("date", F.struct("cum_net_pnl", "date")).alias("trough_date"),
+        F.max_by("next_date", "date").alias("end_date"),
+        F.max("peak").alias("peak"),
+        (F.max("peak") - F.min("cum_net_pnl")).alias("depth"),
+        F.count("*").alias("n_days"),
+    ).drop("run")

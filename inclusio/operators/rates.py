@@ -60,7 +60,7 @@ def trailing_rate_sum(dates: DataFrame, series: DataFrame, k: int = DEFAULT_TRAI
     """Per date, the trailing sum of the last k rate observations on or before it."""
     sums = trailing_rate_sums(series, k)
     found = _asof(dates, sums, [F.col("n_obs"), F.col("rate_sum")])
-    return found.select("date", "n_obs", "rate_sum")
+    return found.select("date", F.coalesce("n_obs", F.lit(0)).alias("n_obs"), "rate_sum")
 
 
 # DuckDB statement of the cleaned rate series over the stored rates table.

@@ -27,19 +27,18 @@ from inclusio.sources.prices import EVENT_KEY
 TRADE_LOG_COLUMNS = [*portfolio.TRADE_LOG, "prev_close", "prev_close_6"]
 
 
-def _table(spark: SparkSession, out_dir: str, name: str, build) -> DataFrame:
-    return save_stage(spark, build, f"{out_dir.rstrip('/')}/{name}", reuse=True)
+def _table(s: Study, out_dir: str, name: str, build, parameters: str = "") -> DataFrame:
+    return save_stage(s.spark, build, f"{out_dir.rstrip('/')}/{name}", s.made_from + parameters)
 
 
 def run_announcements(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Write the announcements table, the quarantined short table rows and
     the report of pages without a table; return the announcements."""
     s = Study(spark, base, stage_dir=out_dir)
-    _table(spark, out_dir, "short_table_rows", lambda: ann_ops.short_rows(s.table_rows))
-    _table(spark, out_dir, "pages_without_table",
-           lambda: s.parts.where(~F.col("has_table")).join(s.release_pages.select("page_id", "url"), "page_id")
-           .select("page_id", "url"))
-    return _table(spark, out_dir, "announcements", lambda: s.announcements.select(*ann_ops.ANNOUNCEMENT_COLUMNS))
+    _table(s, out_dir, "short_table_rows", lambda: ann_ops.short_rows(s.table_rows))
+    _table(s, out_dir, "pages_without_table",
+           lambda: ann_ops.pages_without_table(s.parts))
+    return _table(s, out_dir, "announcements", lambda: s.announcements.select(*ann_ops.ANNOUNCEMENT_COLUMNS))
 
 
 def run_price_ingest(spark: SparkSession, base: str, out_dir: str, files: int | None = None) -> DataFrame:
@@ -50,15 +49,16 @@ def run_price_ingest(spark: SparkSession, base: str, out_dir: str, files: int |
     the session's shuffle partitions) and sorted by key and date inside
     each, so one event's bars sit in one file in date order and a reader
     that windows by event needs no sort of its own."""
-    lines = tables.price_files(spark, base)
+    s, lines = Study(spark, base), tables.price_files(spark, base)
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _table(spark, out_dir, "bad_file_names",
+    _table(s, out_dir, "bad_file_names",
            lambda: prices.price_file_names(lines).where(~F.col("valid")).select("file_name", "reason"))
-    _table(spark, out_dir, "files_missing_columns", lambda: prices.required_columns_check(lines))
+    _table(s, out_dir, "files_missing_columns", lambda: prices.required_columns_check(lines))
     return _table(
-        spark, out_dir, "event_bars",
-        lambda: prices.event_price_ingest(tables.spread(lines)).repartition(n, *EVENT_KEY)
+        s, out_dir, "event_bars",
+        lambda: prices.event_price_ingest(lines).repartition(n, *EVENT_KEY)
         .sortWithinPartitions(*EVENT_KEY, "date"),
+        f" in {n} files",
     )
 
 
@@ -68,10 +68,10 @@ def run_momentum_study(spark: SparkSession, base: str, out_dir: str,
     announcements, the reject log, the panel, the cohort statistics and
     the cohort density curves; returns the statistics."""
     s = Study(spark, base, as_of, stage_dir=out_dir, kept={"momentum_panel", "momentum_stats"})
-    _table(spark, out_dir, "announcements", lambda: s.announcements.select(*ann_ops.ANNOUNCEMENT_COLUMNS))
-    _table(spark, out_dir, "price_file_rejects", lambda: events.price_file_rejects(s.price_lines, s.events))
+    _table(s, out_dir, "announcements", lambda: s.announcements.select(*ann_ops.ANNOUNCEMENT_COLUMNS))
+    _table(s, out_dir, "price_file_rejects", lambda: events.price_file_rejects(s.price_lines, s.events))
     s.momentum_panel  # written as a stage table on first use
-    _table(spark, out_dir, "momentum_density", lambda: s.density("momentum"))
+    _table(s, out_dir, "momentum_density", lambda: s.density("momentum"))
     return s.momentum_stats
 
 
@@ -84,10 +84,10 @@ def run_reversion_study(spark: SparkSession, base: str, out_dir: str,
     s = Study(spark, base, as_of, stage_dir=out_dir, kept={"reversion_panel", "reversion_stats"})
     s.reversion_panel  # written as a stage table on first use
     stats = s.reversion_stats
-    _table(spark, out_dir, "reversion_density", lambda: s.density("reversion"))
+    _table(s, out_dir, "reversion_density", lambda: s.density("reversion"))
     candidates = cohorts.reversion_candidates(stats, min_count)
-    _table(spark, out_dir, "long_candidates", lambda: candidates.where(F.col("side") == "long"))
-    _table(spark, out_dir, "short_candidates", lambda: candidates.where(F.col("side") == "short"))
+    _table(s, out_dir, "long_candidates", lambda: candidates.where(F.col("side") == "long"), f" from {min_count}")
+    _table(s, out_dir, "short_candidates", lambda: candidates.where(F.col("side") == "short"), f" from {min_count}")
     return stats
 
 
@@ -107,12 +107,14 @@ def run_portfolios(spark: SparkSession, base: str, out_dir: str, configs: DataFr
     configs = configs if configs is not None else s.configs
     portfolio.check_configs(configs)
     finished_path = f"{out_dir}/finished"
-    pending = configs
+    # An edited configuration, or one priced from other inputs, is pending again.
+    state = F.sha2(F.concat(F.to_json(F.struct(*sorted(configs.columns))), F.lit(s.made_from)), 256)
+    pending = configs.withColumn("state", state)
     if is_complete(spark, finished_path):
-        pending = configs.join(spark.read.parquet(finished_path), "config_id", "left_anti")
+        pending = pending.join(spark.read.parquet(finished_path), ["config_id", "state"], "left_anti")
     # The configuration table is small; only its emptiness is fetched.
     if pending.limit(1).count():
-        runs = portfolio.runs_from_configs(pending)
+        runs = portfolio.runs_from_configs(pending.drop("state"))
         costed = s.costed(runs)
         ledgers = s.ledgers(runs)
         outputs = {
@@ -123,7 +125,8 @@ def run_portfolios(spark: SparkSession, base: str, out_dir: str, configs: DataFr
         for name, df in outputs.items():
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("config_id").parquet(f"{out_dir}/{name}"))
-        pending.select("config_id").write.mode("append").parquet(finished_path)
+        pending.select("config_id", "state").write.mode("append").parquet(finished_path)
     if not path_exists(spark, f"{out_dir}/metrics"):
         return spark.createDataFrame([], portfolio.METRICS_SCHEMA)
-    return spark.read.parquet(f"{out_dir}/metrics").select("config_id", *portfolio.METRICS)
+    # The schema keeps ids such as 001 as texts.
+    return spark.read.schema(portfolio.METRICS_SCHEMA).parquet(f"{out_dir}/metrics").select("config_id", *portfolio.METRICS)

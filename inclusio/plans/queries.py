@@ -1,7 +1,9 @@
 """Named jobs over one folder of stored tables.
 
 Each function takes a SparkSession and the folder holding the Parquet
-inputs and returns a lazy DataFrame with a fixed set of columns.
+inputs and returns a DataFrame with a fixed set of columns.  Those that
+need tables read by several steps run jobs and save these tables when
+called; the rest is lazy.
 """
 
 from __future__ import annotations
@@ -394,3 +396,35 @@ def holding_period_grid(spark: SparkSession, base: str) -> DataFrame:
         "study", "index_name", "event_type", "side", "day_n", "n_days", "final_cum_net_pnl",
         "information_ratio", "sharpe_ratio", "margin",
     )
+
+
+# --- audits and reports ---------------------------------------------------
+
+def pages_without_table(spark: SparkSession, base: str) -> DataFrame:
+    """Release pages that hold no table at all; the announcement run writes
+    this report beside its table."""
+    out = run_dir(spark, "announcements")
+    jobs.run_announcements(spark, base, out)
+    return spark.read.parquet(f"{out}/pages_without_table")
+
+
+def addition_date_faults(spark: SparkSession, base: str) -> DataFrame:
+    """Additions with a date that cannot be read, which a strict load refuses."""
+    return ann_ops.date_faults(Study(spark, base).parts)
+
+
+def event_bar_table(spark: SparkSession, base: str) -> DataFrame:
+    """The event bar table as the ingest run stores it, with each row's file."""
+    bars = jobs.run_price_ingest(spark, base, run_dir(spark, "bars"))
+    return bars.withColumn("stored_in", F.element_at(F.split(F.input_file_name(), "/"), -1))
+
+
+def price_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a ticker's overlapping event files disagree."""
+    return prices.price_conflicts(Study(spark, base).bars)
+
+
+def drawdown_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Each portfolio's losing stretches from peak to recovery."""
+    s = Study(spark, base)
+    return portfolio.drawdown_episodes(s.ledgers(s.runs))

@@ -19,20 +19,23 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inclusio.operators import announcements as ann_ops
 from inclusio.operators import cohorts, events, panels, portfolio, rates
 from inclusio.sources import pages as page_src
-from inclusio.session import is_complete, shared_dir
+from inclusio.session import input_stamp, is_complete, shared_dir
 from inclusio.sources import prices, tables
 
 
-def save_stage(spark: SparkSession, build, path: str, reuse: bool) -> DataFrame:
+def save_stage(spark: SparkSession, build, path: str, made_from: str) -> DataFrame:
     """Write the table that ``build()`` returns to ``path`` and read it
-    back.  With ``reuse``, a table already completed at ``path`` is read
-    as it is and ``build`` is not called."""
-    if not (reuse and is_complete(spark, path)):
+    back.  A table completed there before is read as it is if it was
+    ``made_from`` the same inputs and parameters."""
+    note = f"{path}.made_from"
+    if not (is_complete(spark, path) and is_complete(spark, note) and spark.read.text(note).first()[0] == made_from):
         build().write.mode("overwrite").parquet(path)
+        spark.range(1).select(F.lit(made_from)).write.mode("overwrite").text(note)
     return spark.read.parquet(path)
 
 
@@ -62,13 +65,18 @@ class Study:
         checkpointed to the shared folder; a checkpoint keeps the table's
         partitioning, so later per-event windows need no new shuffle."""
         if self.stage_dir and (self.kept is None or name in self.kept):
-            return save_stage(self.spark, build, f"{self.stage_dir}/{name}", reuse=True)
+            return save_stage(self.spark, build, f"{self.stage_dir}/{name}", self.made_from)
         shared_dir(self.spark)
         held = build().persist(StorageLevel.MEMORY_AND_DISK)
         saved = held.checkpoint(eager=True)
         held.unpersist()
         return saved
 
+    @cached_property
+    def made_from(self) -> str:
+        """Names the state of the inputs and the as-of date."""
+        return f"{input_stamp(self.spark, self.base)} as of {self.as_of}"
+
     # raw inputs
     @cached_property
     def release_pages(self) -> DataFrame:
@@ -98,7 +106,7 @@ class Study:
     @cached_property
     def parts(self) -> DataFrame:
         return self.stage(
-            "parsed_pages", lambda: page_src.parsed_pages(tables.spread(self.release_pages)).drop("url", "fetched_at")
+            "parsed_pages", lambda: page_src.parsed_pages(self.release_pages)
         )
 
     @cached_property
@@ -124,7 +132,7 @@ class Study:
     # prices
     @cached_property
     def bars(self) -> DataFrame:
-        return prices.event_price_ingest(tables.spread(self.price_lines))
+        return prices.event_price_ingest(self.price_lines)
 
     @cached_property
     def fund_bars(self) -> DataFrame:

@@ -3,6 +3,7 @@ folder that jobs use for checkpoints and written stage tables."""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -64,3 +65,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table folder was written to the end (it holds the
     ``_SUCCESS`` marker that Spark's writers leave last)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def input_stamp(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files under ``path``:
+    another one after any change."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()

@@ -231,3 +231,17 @@ SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(DISTINCT d
 FROM ({MERGED_EVENT_BARS_SQL})
 GROUP BY ticker
 """
+
+
+def price_conflicts(bars: DataFrame) -> DataFrame:
+    """Ticker dates for which two or more events have a bar and these bars
+    differ in a price or in volume.  Nulls never differ from anything."""
+    fields = ("open", "high", "low", "close", "volume")
+    differs = F.array(*(F.when(F.min(f) != F.max(f), F.lit(f)) for f in fields))
+    days = bars.groupBy("ticker", "date").agg(
+        F.count("*").alias("n_events"),
+        F.array_compact(differs).alias("fields"),
+        F.min("close").alias("min_close"),
+        F.max("close").alias("max_close"),
+    )
+    return days.where((F.col("n_events") > 1) & (F.size("fields") > 0))

@@ -43,14 +43,3 @@ def index_benchmarks(spark: SparkSession, base: str) -> DataFrame:
 
 def portfolio_configs(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, PORTFOLIO_CONFIGS)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than the cluster has
-    task slots (a few large files, each one row group) so that per-row
-    work after the scan runs on every core.  Tables read from many files
-    already have enough partitions and are left as they are."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

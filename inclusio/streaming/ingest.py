@@ -67,7 +67,7 @@ def _run(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool) -
 
 def start_announcement_stream(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = 1, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Append the announcement rows of newly arrived pages to the table.
     A page's rows depend on that page alone, so each batch is final."""
@@ -112,7 +112,7 @@ def merge_event_records(contributions: DataFrame) -> DataFrame:
 
 def start_event_upsert(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = 1, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Merge the addition events of newly arrived pages into the event table."""
 
@@ -131,7 +131,7 @@ def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_price_stream(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = 1, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Upsert arriving price lines into the event bar table.  Each batch
     stores its lines reduced per (event key, date); readers take the

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from inclusio.functions.html_pages import read_page
 from inclusio.operators import announcements as ann
 from inclusio.sources import pages as page_src
@@ -154,3 +156,32 @@ def test_date_text_report(spark):
     assert rep["Sept. 26, 2022"].parsed == dt.date(2022, 9, 26)
     assert rep["TBD"].parsed is None
     assert rep["Sept. 19, 2022"].n == 2  # both stored copies
+
+
+def test_text_nodes_nested_tables_and_scripts():
+    page = """<script>quarterly rebalance <table></script><table><tr><td>Name</td><td>Note</td></tr>
+    <tr><td>A < B Corp</td><td>x<table><tr><td>in</td></tr></table>y</td><td>last</td></tr></table>"""
+    got = read_page(page)
+    assert got["table_rows"] == [["Name", "Note"], ["A < B Corp", "xiny", "last"], ["in"]]
+    assert not got["is_review"]
+
+
+def test_odd_pages(spark):
+    table = lambda date, cells: f"<span class='xn-chron'>{date}</span><table><tr>{cells[0]}</tr><tr>{cells[1]}</tr></table>"
+    head = "".join(f"<td>{h}</td>" for h in ("Effective Date", "Index Name", "Action", "Company Name", "Ticker", "GICS Sector"))
+    row = "<td>TBD</td><td>S&P 500</td><td>Addition</td><td>C</td><td>T</td><td>S</td>"
+    rows = [(1, "u1", "<table></table>"), (2, "u2", "no table"), (3, "u3", table("March 4,2022", (head, row)))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "timestamp'2022-01-01' AS fetched_at")
+    assert {r.page_id: r.headers for r in ann.page_table_headers(pages).collect()}[1] == []
+    parts = page_src.parsed_pages(pages)
+    assert [r.page_id for r in ann.pages_without_table(parts).collect()] == [2]
+    assert sorted((r.field, r.date_text) for r in ann.date_faults(parts).collect()) == [("announced", "March 4,2022"), ("effective", "TBD")]
+    with pytest.raises(ValueError, match="unreadable date"):
+        ann.strict_additions(pages)
+
+
+def test_each_page_is_parsed_once(spark):
+    pages = _pages(spark)
+    for df in (ann.announcements_from_pages(pages), page_src.listing_links(pages), page_src.page_manifest(pages)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1

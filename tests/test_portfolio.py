@@ -43,7 +43,7 @@ def test_asof_and_trailing(spark):
                     D(2022, 1, 9): (D(2022, 1, 7), 0.30), D(2022, 1, 12): (D(2022, 1, 12), 0.60),
                     D(2022, 3, 1): (D(2022, 1, 12), 0.60)}
     trail = {r.date: (r.n_obs, r.rate_sum) for r in rates.trailing_rate_sum(dates, series, 6).collect()}
-    assert trail[D(2022, 1, 1)] == (None, None)
+    assert trail[D(2022, 1, 1)] == (0, None)
     assert trail[D(2022, 1, 4)][0] == 1 and trail[D(2022, 1, 4)][1] == pytest.approx(0.6)
     # 0.10, 0.05, 0.20, 0.30 and the earliest twice more
     assert trail[D(2022, 1, 9)][0] == 4 and trail[D(2022, 1, 9)][1] == pytest.approx(0.85)
@@ -245,3 +245,17 @@ def test_daily_slippage_plain_sum(spark):
     for k, total in sums.items():
         assert plain[k] == pytest.approx(total, rel=1e-12, abs=1e-15)
         assert repeated[k][1] == pytest.approx(total * repeated[k][0], rel=1e-12, abs=1e-15)
+
+
+def test_drawdown_episodes(spark):
+    day = lambda n: dt.date(2022, 1, n)
+    pnl = {"a": [-1.0, -3.0, 2.0, 5.0, 4.0, 1.0, 1.0], "b": [1.0, 2.0]}
+    rows = [(c, day(i + 1), x) for c, values in pnl.items() for i, x in enumerate(values)]
+    got = portfolio.drawdown_episodes(spark.createDataFrame(rows, "config_id string, date date, cum_net_pnl double")).collect()
+    assert sorted(map(tuple, got)) == [("a", day(1), day(2), day(3), 0.0, 3.0, 2), ("a", day(5), day(6), None, 5.0, 4.0, 3)]
+
+
+def test_trailing_sum_before_the_first_rate_counts_none(spark):
+    early = spark.createDataFrame([(dt.date(1999, 1, 1),)], "date date")
+    got = rates.trailing_rate_sum(early, _series(spark)).first()
+    assert (got.n_obs, got.rate_sum) == (0, None)
