@@ -80,10 +80,14 @@ class ItemIndex:
             out.append(found)
         return np.concatenate(out), np.concatenate(first)
 
-    def matches(self, found: np.ndarray) -> list[dict]:
+    def hits(self, found: np.ndarray) -> np.ndarray:
+        """Where shingles of any item stand."""
+        at = np.flatnonzero(self.seen[(found & np.uint64((1 << 20) - 1)).astype(np.int64)])
+        place = np.searchsorted(self.known, found[at])
+        return at[self.known[np.minimum(place, len(self.known) - 1)] == found[at]] if len(at) else at
+
+    def matches(self, found: np.ndarray, hits: np.ndarray) -> list[dict]:
         """Best window per item in one document's shingles."""
-        hits = np.flatnonzero(self.seen[(found & np.uint64((1 << 20) - 1)).astype(np.int64)])
-        hits = hits[np.isin(found[hits], self.known)]
         windows = {(size, max(0, min(at - place, len(found) - size))) for at in hits.tolist() for size, place in self.places[int(found[at])]}
         best: dict[int, dict] = {}
         for size, start in windows:
@@ -112,7 +116,9 @@ def _finder(texts: list[str]):
         index, out = made[0], []
         for i, j, _, _ in text_slices(column):
             found, first = index.shingled(column.slice(i, j - i))
-            out += [index.matches(found[a:b]) for a, b in zip(first, first[1:])]
+            hits = index.hits(found)
+            of_doc = np.searchsorted(hits, first)
+            out += [index.matches(found[a:b], hits[c:d] - a) if d > c else [] for a, b, c, d in zip(first, first[1:], of_doc, of_doc[1:])]
         kind = pa.struct([("item", pa.int32()), ("start_word", pa.int32()), ("distance", pa.int32()), ("similarity", pa.float64())])
         return pa.array(out, pa.list_(kind))
 
