@@ -20,11 +20,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"), shingle_words=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    # A row that is stored twice has one id; its copies go here.
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Documents are told apart by id and text, so those that share an id, or have
+    none, are judged one by one.  Of a row that is stored twice one stays.
+    """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    # Documents without an id come last in a group.
+    key = F.struct(F.col("doc_id").isNull().cast("int"), "doc_id", F.xxhash64("text")).cast(f"struct<no_id:int,id:{id_type},text_hash:bigint>")
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=3)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
