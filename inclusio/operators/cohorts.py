@@ -25,47 +25,43 @@ def _complete(panel: DataFrame) -> DataFrame:
     return panel.where(F.col("day_n").isNotNull() & F.col("index_name").isNotNull() & F.col("event_type").isNotNull())
 
 
-def _moments(value: str, prefix: str = "") -> list:
+def _moments(value: str) -> list:
     v = F.col(value)
     return [
-        F.count(v).alias(f"{prefix}count"),
-        F.avg(v).alias(f"{prefix}mean"),
-        F.stddev_samp(v).alias(f"{prefix}std_dev"),
-        F.min(v).alias(f"{prefix}min"),
-        F.max(v).alias(f"{prefix}max"),
+        F.count(v).alias("count"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std_dev"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
     ]
 
 
-def _stat_columns(prefix: str = "") -> list:
-    cols = []
-    for name in STAT_NAMES:
-        src = "p50" if name == "median" else name
-        cols.append(F.col(f"{prefix}{src}").alias(f"{prefix}{name}"))
-    return cols
+def _stat_columns() -> list:
+    return [F.col("p50" if name == "median" else name).alias(name) for name in STAT_NAMES]
 
 
-def cohort_stats(panel: DataFrame, value: str = "mean_ret", prefix: str = "", buckets: int | None = None) -> DataFrame:
+def _stats(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Count, mean, median, sample standard deviation, min, max and the
-    5/25/50/75/95th percentiles (linear interpolation) per cohort."""
-    rows = _complete(panel).where(F.col(value).isNotNull())
-    kwargs = {} if buckets is None else {"buckets": buckets}
-    stats = exact_percentiles(
-        rows, COHORT, value, PERCENTILES, [prefix + n for n in PERCENTILE_NAMES],
-        extra_aggs=_moments("_v", prefix), **kwargs,
-    )
-    return stats.select(*COHORT, *_stat_columns(prefix))
+    5/25/50/75/95th percentiles (linear interpolation) per group."""
+    stats = exact_percentiles(rows, keys, value, PERCENTILES, PERCENTILE_NAMES, extra_aggs=_moments("_v"))
+    return stats.select(*keys, *_stat_columns())
 
 
 def momentum_cohort_stats(panel: DataFrame) -> DataFrame:
     """Statistics of momentum mean returns per event day, index and type."""
-    return cohort_stats(panel, "mean_ret")
+    return _stats(_complete(panel), COHORT, "mean_ret")
 
 
 def reversion_cohort_stats(panel: DataFrame) -> DataFrame:
-    """Statistics of raw mean returns and, prefixed net_, of excess returns."""
-    raw = cohort_stats(panel, "mean_ret")
-    net = cohort_stats(panel, "excess_ret", prefix="net_")
-    return raw.join(net, COHORT, "inner").select(*COHORT, *_stat_columns(), *_stat_columns("net_"))
+    """Statistics of raw mean returns and, prefixed net_, of excess returns,
+    for cohorts that have both.  One pass over the panel serves both."""
+    measures = ("mean_ret", "excess_ret")
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures]))
+    long = _complete(panel).select(*COHORT, values.alias("_m")).select(*COHORT, "_m.measure", "_m.value")
+    stats = _stats(long, [*COHORT, "measure"], "value")
+    raw, net = (F.first(F.when(F.col("measure") == m, F.struct(*STAT_NAMES)), ignorenulls=True) for m in measures)
+    both = stats.groupBy(*COHORT).agg(raw.alias("raw"), net.alias("net")).where("raw is not null and net is not null")
+    return both.select(*COHORT, "raw.*", *[F.col(f"net.{n}").alias(f"net_{n}") for n in STAT_NAMES])
 
 
 def cohort_stats_approx(panel: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from inclusio.operators import cohorts
 from inclusio.operators.quantiles import exact_percentiles
@@ -70,7 +71,7 @@ def test_reversion_cohort_stats(spark):
 def test_exact_percentiles_property(spark, pairs):
     df = spark.createDataFrame([(g, float(v)) for g, v in pairs], "g int, v double")
     probs = [0.0, 0.05, 0.5, 0.95, 1.0]
-    got = {r.g: [r.a, r.b, r.c, r.d, r.e] for r in exact_percentiles(df, ["g"], "v", probs, list("abcde"), buckets=4).collect()}
+    got = {r.g: [r.a, r.b, r.c, r.d, r.e] for r in exact_percentiles(df, ["g"], "v", probs, list("abcde")).collect()}
     groups = {}
     for g, v in pairs:
         groups.setdefault(g, []).append(v)
@@ -81,6 +82,18 @@ def test_exact_percentiles_property(spark, pairs):
         assert got[g] == sorted(got[g])
 
 
+@pytest.mark.parametrize("value", ["rand(3)", "cast(rand(3) * 40 as int)", "if(id % 4 = 0, id, 7)", "log(rand(3))"])
+def test_exact_percentiles_of_a_large_group(spark, value):
+    df = spark.range(1_300_000).selectExpr("if(id % 50 = 0, 'small', 'large') as g", f"cast({value} as double) as v")
+    probs = [0.95, 0.0, 0.05, 0.5, 0.5001, 1.0]
+    want = df.groupBy("g").agg(F.percentile("v", probs).alias("p"), F.count("v").alias("n"))
+    got = exact_percentiles(df, ["g"], "v", probs, list("abcdef"), extra_aggs=[F.count("_v").alias("n")])
+    got = {r.g: ([r.a, r.b, r.c, r.d, r.e, r.f], r.n) for r in got.collect()}
+    assert got.keys() == {"small", "large"}
+    for r in want.collect():
+        assert got[r.g] == (pytest.approx(r.p, rel=1e-12), r.n)
+
+
 def test_cohort_stats_approx_ranks(spark):
     rows = _panel_rows(3)
     df = spark.createDataFrame(rows, PANEL)
