@@ -211,8 +211,23 @@ def ledger(costed: DataFrame, rate_series: DataFrame, k: int = DEFAULT_TRAILING,
     financing lookups join calendar-sized rate tables; the running total
     partitions by run, whose ledger has at most one row per trading day.
     """
-    day = daily_totals(costed).withColumn("slippage", _charged_slippage(repeat_per_trade))
-    day = _with_financing(day, rate_series, k)
+    return ledger_of_days(daily_totals(costed), rate_series, k, repeat_per_trade)
+
+
+def for_alphas(day: DataFrame, alphas: list[float]) -> DataFrame:
+    """Daily totals of trades costed with alpha 1, once for each of
+    ``alphas`` (added as a column, and to the run_id).  Slippage is
+    proportional to alpha, so no trade has to be costed again."""
+    return (
+        day.withColumn("alpha", F.explode(F.array(*map(F.lit, alphas))))
+        .withColumn("run_id", F.concat_ws("|", "run_id", "alpha"))
+        .withColumn("_slip_sum", F.col("_slip_sum") * F.col("alpha"))
+    )
+
+
+def ledger_of_days(day: DataFrame, rate_series: DataFrame, k: int = DEFAULT_TRAILING, repeat_per_trade: bool = True) -> DataFrame:
+    """The ledger (see ``ledger``) from the rows of ``daily_totals``."""
+    day = _with_financing(day.withColumn("slippage", _charged_slippage(repeat_per_trade)), rate_series, k)
     net = F.col("gross_pnl") - F.col("commission") - F.col("slippage") - F.col("financing")
     run_order = Window.partitionBy("run_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -343,16 +343,17 @@ def cost_sensitivity(spark: SparkSession, base: str) -> DataFrame:
     combination of capital cap and slippage parameters."""
     s = Study(spark, base)
     grid = F.array(*[
-        F.struct(F.lit(c).alias("cap"), F.lit(a).alias("alpha"), F.lit(b).alias("beta"))
-        for c in SENSITIVITY_CAPS for a in SENSITIVITY_ALPHAS for b in SENSITIVITY_BETAS
+        F.struct(F.lit(c).alias("cap"), F.lit(b).alias("beta")) for c in SENSITIVITY_CAPS for b in SENSITIVITY_BETAS
     ])
     runs = (
         s.configs.select("*", F.explode(grid).alias("_p"))
-        .select(*s.configs.columns, "_p.cap", "_p.alpha", "_p.beta")
-        .withColumn("run_id", F.format_string("%s|%s|%s|%s", "config_id", "cap", "alpha", "beta"))
+        .select(*s.configs.columns, "_p.cap", F.lit(1.0).alias("alpha"), "_p.beta")
+        .withColumn("run_id", F.format_string("%s|%s|%s", "config_id", "cap", "beta"))
     )
-    res = portfolio.final_results(s.ledgers(runs))
-    keys = runs.select("run_id", "cap", "alpha", "beta")
+    days = portfolio.for_alphas(portfolio.daily_totals(s.costed(runs)), SENSITIVITY_ALPHAS)
+    res = portfolio.final_results(portfolio.ledger_of_days(days, s.rate_series))
+    alphas = F.explode(F.array(*map(F.lit, SENSITIVITY_ALPHAS)))
+    keys = runs.select("run_id", "cap", alphas.alias("alpha"), "beta").withColumn("run_id", F.concat_ws("|", "run_id", "alpha"))
     return res.join(F.broadcast(keys), "run_id", "inner").select(
         "config_id", "cap", "alpha", "beta", "final_cum_net_pnl", "sharpe_ratio", "margin"
     )

@@ -259,3 +259,11 @@ def test_trailing_sum_before_the_first_rate_counts_none(spark):
     early = spark.createDataFrame([(dt.date(1999, 1, 1),)], "date date")
     got = rates.trailing_rate_sum(early, _series(spark)).first()
     assert (got.n_obs, got.rate_sum) == (0, None)
+
+
+def test_slippage_for_several_alphas(spark):
+    trades = [("r", "c", "momentum", "long", 10.0, 11.0, 1.0, 0.1, slippage) for slippage in (2.0, None, 3.0)]
+    columns = "run_id string, config_id string, study string, side string, position double, proceeds double, gross_pnl double, commission double, slippage double"
+    costed = spark.createDataFrame(trades, columns).withColumn("date", F.lit("2024-01-02").cast("date"))
+    days = portfolio.for_alphas(portfolio.daily_totals(costed), [0.1, 0.4])
+    assert_same_rows(days.select("run_id", "alpha", "n_trades", "position", "_slip_sum").collect(), [("r|0.1", 0.1, 3, 30.0, 0.5), ("r|0.4", 0.4, 3, 30.0, 2.0)])
