@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inclusio.operators import announcements as ann_ops
-from inclusio.operators import cohorts, events, portfolio
+from inclusio.operators import cohorts, events, portfolio, rates
 from inclusio.plans.study import Study, save_stage
 from inclusio.session import is_complete, path_exists
 from inclusio.sources import prices, tables
 from inclusio.sources.prices import EVENT_KEY
+from inclusio.sources.stage_files import read_partitioned
 
 TRADE_LOG_COLUMNS = [*portfolio.TRADE_LOG, "prev_close", "prev_close_6"]
 
@@ -31,6 +32,13 @@ def _table(s: Study, out_dir: str, name: str, build, parameters: str = "") -> Da
     return save_stage(s.spark, build, f"{out_dir.rstrip('/')}/{name}", s.made_from + parameters)
 
 
+def _per_value(s: Study, out_dir: str, name: str, table: DataFrame, column: str, parameters: str = "") -> DataFrame:
+    """``table`` written with one dataset per value of ``column``, read back."""
+    path = f"{out_dir.rstrip('/')}/{name}"
+    save_stage(s.spark, lambda: table, path, s.made_from + parameters, column)
+    return read_partitioned(s.spark, path, table.schema).select(*table.columns)
+
+
 def run_announcements(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Write the announcements table, the quarantined short table rows and
     the report of pages without a table; return the announcements."""
@@ -62,6 +70,19 @@ def run_price_ingest(spark: SparkSession, base: str, out_dir: str, files: int |
     )
 
 
+def run_price_rejects(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Write and return the log of unusable price files and of additions
+    without prices."""
+    s = Study(spark, base)
+    return _table(s, out_dir, "price_file_rejects", lambda: events.price_file_rejects(s.price_lines, s.events))
+
+
+def run_fund_bars(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Write the benchmark bars, one dataset per fund, and return them."""
+    s = Study(spark, base)
+    return _per_value(s, out_dir, "fund_bars", s.fund_bars, "etf")
+
+
 def run_momentum_study(spark: SparkSession, base: str, out_dir: str,
                        as_of: date | str = events.DEFAULT_AS_OF) -> DataFrame:
     """The momentum study from stored pages and price files.  Writes the
@@ -85,12 +106,55 @@ def run_reversion_study(spark: SparkSession, base: str, out_dir: str,
     s.reversion_panel  # written as a stage table on first use
     stats = s.reversion_stats
     _table(s, out_dir, "reversion_density", lambda: s.density("reversion"))
-    candidates = cohorts.reversion_candidates(stats, min_count)
-    _table(s, out_dir, "long_candidates", lambda: candidates.where(F.col("side") == "long"), f" from {min_count}")
-    _table(s, out_dir, "short_candidates", lambda: candidates.where(F.col("side") == "short"), f" from {min_count}")
+    _candidates(s, out_dir, min_count)
     return stats
 
 
+def _candidates(s: Study, out_dir: str, min_count: int) -> DataFrame:
+    found = cohorts.reversion_candidates(s.reversion_stats, min_count)
+    long, short = (
+        _table(s, out_dir, f"{side}_candidates", lambda: found.where(F.col("side") == side), f" from {min_count}")
+        for side in ("long", "short")
+    )
+    return long.unionByName(short)
+
+
+def run_candidates(spark: SparkSession, base: str, out_dir: str, min_count: int = 50) -> DataFrame:
+    """Write the long and the short reversion candidates; return both."""
+    return _candidates(Study(spark, base, stage_dir=out_dir, kept={"reversion_stats"}), out_dir, min_count)
+
+
+def run_trade_logs(spark: SparkSession, base: str, out_dir: str, study: str,
+                   as_of: date | str = events.DEFAULT_AS_OF) -> DataFrame:
+    """Write one trade log per configuration of ``study``; return them all."""
+    s = Study(spark, base, as_of, stage_dir=out_dir, kept={f"{study}_panel"})
+    columns = portfolio.TRADE_LOG if study == "momentum" else TRADE_LOG_COLUMNS
+    return _per_value(s, out_dir, "trade_logs", s.trades(s.runs, [study]).select(*columns), "config_id")
+
+
+def run_ledgers(spark: SparkSession, base: str, out_dir: str, studies=portfolio.STUDIES,
+                as_of: date | str = events.DEFAULT_AS_OF, cap: float = portfolio.DEFAULT_CAP,
+                alpha: float = portfolio.DEFAULT_ALPHA, beta: float = portfolio.DEFAULT_BETA,
+                k: int = rates.DEFAULT_TRAILING, repeat_per_trade: bool = True) -> DataFrame:
+    """Write one daily ledger per configuration of ``studies``; return them all."""
+    s = Study(spark, base, as_of, stage_dir=out_dir, kept={f"{study}_panel" for study in studies})
+    ledgers = s.ledgers(portfolio.runs_from_configs(s.configs, cap, alpha, beta), studies, k, repeat_per_trade)
+    parameters = f" with {cap} {alpha} {beta} {k} {repeat_per_trade} for {sorted(studies)}"
+    return _per_value(s, out_dir, "ledgers", ledgers.select(*portfolio.LEDGER), "config_id", parameters)
+
+
+def run_metrics(spark: SparkSession, base: str, out_dir: str, **options) -> DataFrame:
+    """Write the ledgers and one metrics row per configuration; return the metrics."""
+    s, ledgers = Study(spark, base), run_ledgers(spark, base, out_dir, **options)
+    metrics = portfolio.metrics(ledgers.withColumn("run_id", F.col("config_id"))).select("config_id", *portfolio.METRICS)
+    return _per_value(s, out_dir, "metrics", metrics, "config_id", f" with {sorted(options.items())}")
+
+
+def sweep_study(spark: SparkSession, base: str, out_dir: str, as_of: date | str = events.DEFAULT_AS_OF) -> Study:
+    """The study whose panels a portfolio run keeps in its output folder."""
+    return Study(spark, base, as_of, stage_dir=f"{out_dir.rstrip('/')}/stages", kept={"momentum_panel", "reversion_panel"})
+
+
 def run_portfolios(spark: SparkSession, base: str, out_dir: str, configs: DataFrame | None = None,
                    as_of: date | str = events.DEFAULT_AS_OF) -> DataFrame:
     """Trade logs, daily ledgers and metrics of every configuration.
@@ -103,7 +167,7 @@ def run_portfolios(spark: SparkSession, base: str, out_dir: str, configs: DataFr
     every finished configuration.
     """
     out_dir = out_dir.rstrip("/")
-    s = Study(spark, base, as_of, stage_dir=f"{out_dir}/stages", kept={"momentum_panel", "reversion_panel"})
+    s = sweep_study(spark, base, out_dir, as_of)
     configs = configs if configs is not None else s.configs
     portfolio.check_configs(configs)
     finished_path = f"{out_dir}/finished"

@@ -1,13 +1,17 @@
 """Named jobs over one folder of stored tables.
 
 Each function takes a SparkSession and the folder holding the Parquet
-inputs and returns a DataFrame with a fixed set of columns.  Those that
-need tables read by several steps run jobs and save these tables when
-called; the rest is lazy.
+inputs and returns a DataFrame with a fixed set of columns.  Those whose
+tables others use too write them to a folder named by the inputs and
+parameters: called again after a stop, they go on where they stopped.
+Those that need tables read by several steps run jobs and save these
+tables when called; the rest is lazy.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +19,11 @@ from inclusio.operators import announcements as ann_ops
 from inclusio.operators import cohorts, events, panels, portfolio, rates
 from inclusio.plans import jobs
 from inclusio.plans.study import Study
-from inclusio.session import run_dir
+from inclusio.session import job_dir, run_dir
 from inclusio.sources import pages as page_src
 from inclusio.sources import prices
 from inclusio.sources.prices import EVENT_KEY
 
-TRADE_LOG_REVERSION = [*portfolio.TRADE_LOG, "prev_close", "prev_close_6"]
-
 
 # --- pages --------------------------------------------------------------
 
@@ -61,8 +63,10 @@ def short_table_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def announcements_from_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Typed index-change announcements from the stored release pages."""
-    return Study(spark, base).announcements.select(*ann_ops.ANNOUNCEMENT_COLUMNS)
+    """Typed index-change announcements from the stored release pages.
+    Writes them, the rows that do not fit their header and the pages
+    without a table."""
+    return jobs.run_announcements(spark, base, job_dir(spark, "announcements", base))
 
 
 def additions(spark: SparkSession, base: str) -> DataFrame:
@@ -89,8 +93,9 @@ def notice_days_profile(spark: SparkSession, base: str) -> DataFrame:
 # --- prices -------------------------------------------------------------
 
 def event_price_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Typed, deduplicated event bars."""
-    return Study(spark, base).bars
+    """Typed, deduplicated event bars.  Writes them, the bad file names and
+    the files without a required column."""
+    return jobs.run_price_ingest(spark, base, job_dir(spark, "event-bars", base))
 
 
 def price_file_names(spark: SparkSession, base: str) -> DataFrame:
@@ -98,9 +103,9 @@ def price_file_names(spark: SparkSession, base: str) -> DataFrame:
     return prices.price_file_names(Study(spark, base).price_lines)
 
 
-def required_columns_check(spark: SparkSession, base: str) -> DataFrame:
+def required_columns_check(spark: SparkSession, base: str, required: list[str] | None = None) -> DataFrame:
     """Price files lacking a required column."""
-    return prices.required_columns_check(Study(spark, base).price_lines)
+    return prices.required_columns_check(Study(spark, base).price_lines, required)
 
 
 def utc_bar_dates(spark: SparkSession, base: str) -> DataFrame:
@@ -110,8 +115,8 @@ def utc_bar_dates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def benchmark_bars(spark: SparkSession, base: str) -> DataFrame:
-    """Benchmark fund bars keyed by fund and date."""
-    return Study(spark, base).fund_bars
+    """Benchmark fund bars keyed by fund and date, written per fund."""
+    return jobs.run_fund_bars(spark, base, job_dir(spark, "fund-bars", base))
 
 
 def benchmark_slice(spark: SparkSession, base: str, start: str = "2020-01-01", end: str = "2024-12-31") -> DataFrame:
@@ -132,14 +137,14 @@ def ticker_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 # --- events and panels --------------------------------------------------
 
-def event_windows(spark: SparkSession, base: str) -> DataFrame:
+def event_windows(spark: SparkSession, base: str, as_of: date | str = events.DEFAULT_AS_OF) -> DataFrame:
     """Price history range of each addition event."""
-    return Study(spark, base).windows.select(*EVENT_KEY, "start", "end")
+    return Study(spark, base, as_of).windows.select(*EVENT_KEY, "start", "end")
 
 
-def event_bars(spark: SparkSession, base: str) -> DataFrame:
+def event_bars(spark: SparkSession, base: str, as_of: date | str = events.DEFAULT_AS_OF) -> DataFrame:
     """Bars of each addition event inside its range."""
-    s = Study(spark, base)
+    s = Study(spark, base, as_of)
     return events.event_bars(s.windows, s.bars)
 
 
@@ -193,9 +198,8 @@ def unmatched_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_file_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Unusable price files and additions without prices."""
-    s = Study(spark, base)
-    return events.price_file_rejects(s.price_lines, s.events)
+    """Log of unusable price files and additions without prices, also written."""
+    return jobs.run_price_rejects(spark, base, job_dir(spark, "price-rejects", base))
 
 
 # --- cohorts ------------------------------------------------------------
@@ -205,10 +209,10 @@ def momentum_cohort_stats(spark: SparkSession, base: str) -> DataFrame:
     return Study(spark, base).momentum_stats
 
 
-def momentum_study(spark: SparkSession, base: str) -> DataFrame:
+def momentum_study(spark: SparkSession, base: str, as_of: date | str = events.DEFAULT_AS_OF) -> DataFrame:
     """The whole momentum study from stored inputs to cohort statistics,
-    writing its tables to a fresh folder under the shared folder."""
-    return jobs.run_momentum_study(spark, base, run_dir(spark, "momentum-study"))
+    writing its tables on the way."""
+    return jobs.run_momentum_study(spark, base, job_dir(spark, "momentum-study", base, as_of), as_of)
 
 
 def cohort_stats_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -221,10 +225,12 @@ def reversion_cohort_stats(spark: SparkSession, base: str) -> DataFrame:
     return Study(spark, base).reversion_stats
 
 
-def reversion_study(spark: SparkSession, base: str) -> DataFrame:
+def reversion_study(spark: SparkSession, base: str, as_of: date | str = events.DEFAULT_AS_OF,
+                    min_count: int = 50) -> DataFrame:
     """The whole reversion study from stored inputs to cohort statistics,
-    writing its tables to a fresh folder under the shared folder."""
-    return jobs.run_reversion_study(spark, base, run_dir(spark, "reversion-study"))
+    writing its tables on the way."""
+    out = job_dir(spark, "reversion-study", base, as_of, min_count)
+    return jobs.run_reversion_study(spark, base, out, as_of, min_count)
 
 
 def cohort_density(spark: SparkSession, base: str) -> DataFrame:
@@ -233,29 +239,27 @@ def cohort_density(spark: SparkSession, base: str) -> DataFrame:
     return s.density("momentum").unionByName(s.density("reversion"))
 
 
-def day1_candidates(spark: SparkSession, base: str) -> DataFrame:
-    """Reversion cohorts screened on their day-one excess mean (both signs)."""
+def day1_candidates(spark: SparkSession, base: str, day: int = 1) -> DataFrame:
+    """Reversion cohorts screened on their excess mean at ``day`` (both signs)."""
     stats = Study(spark, base).reversion_stats
-    return cohorts.day1_candidates(stats, 1, "negative").unionByName(cohorts.day1_candidates(stats, 1, "positive"))
+    return cohorts.day1_candidates(stats, day, "negative").unionByName(cohorts.day1_candidates(stats, day, "positive"))
 
 
-def reversion_candidates(spark: SparkSession, base: str) -> DataFrame:
-    """Confirmed long and short reversion cohorts."""
-    return cohorts.reversion_candidates(Study(spark, base).reversion_stats)
+def reversion_candidates(spark: SparkSession, base: str, min_count: int = 50) -> DataFrame:
+    """Confirmed long and short reversion cohorts, each side written as a table."""
+    return jobs.run_candidates(spark, base, job_dir(spark, "candidates", base, min_count), min_count)
 
 
 # --- portfolios ---------------------------------------------------------
 
 def momentum_trade_log(spark: SparkSession, base: str) -> DataFrame:
-    """Momentum trades of each momentum configuration."""
-    s = Study(spark, base)
-    return s.trades(s.runs, ["momentum"]).select(*portfolio.TRADE_LOG)
+    """Momentum trades of each momentum configuration, written as one log each."""
+    return jobs.run_trade_logs(spark, base, job_dir(spark, "momentum-trades", base), "momentum")
 
 
 def reversion_trade_log(spark: SparkSession, base: str) -> DataFrame:
-    """Reversion trades of each reversion configuration."""
-    s = Study(spark, base)
-    return s.trades(s.runs, ["reversion"]).select(*TRADE_LOG_REVERSION)
+    """Reversion trades of each reversion configuration, written as one log each."""
+    return jobs.run_trade_logs(spark, base, job_dir(spark, "reversion-trades", base), "reversion")
 
 
 def sized_trades(spark: SparkSession, base: str) -> DataFrame:
@@ -272,10 +276,10 @@ def trade_slippage(spark: SparkSession, base: str) -> DataFrame:
     return s.costed(s.runs).select("config_id", *EVENT_KEY, "date", "slippage")
 
 
-def daily_slippage(spark: SparkSession, base: str) -> DataFrame:
+def daily_slippage(spark: SparkSession, base: str, repeat_per_trade: bool = True) -> DataFrame:
     """Slippage each portfolio day is charged."""
     s = Study(spark, base)
-    return portfolio.daily_slippage(s.costed(s.runs)).select("config_id", "date", "n_trades", "slippage")
+    return portfolio.daily_slippage(s.costed(s.runs), repeat_per_trade).select("config_id", "date", "n_trades", "slippage")
 
 
 def _trade_dates(s: Study) -> DataFrame:
@@ -288,42 +292,57 @@ def asof_rate(spark: SparkSession, base: str) -> DataFrame:
     return rates.asof_rate(_trade_dates(s), s.rate_series)
 
 
-def trailing_rate_sum(spark: SparkSession, base: str) -> DataFrame:
-    """Sum of the last six rate observations up to each trade date."""
+def trailing_rate_sum(spark: SparkSession, base: str, k: int = rates.DEFAULT_TRAILING) -> DataFrame:
+    """Sum of the last ``k`` rate observations up to each trade date."""
     s = Study(spark, base)
-    return rates.trailing_rate_sum(_trade_dates(s), s.rate_series)
+    return rates.trailing_rate_sum(_trade_dates(s), s.rate_series, k)
 
 
-def daily_financing(spark: SparkSession, base: str) -> DataFrame:
+def daily_financing(spark: SparkSession, base: str, k: int = rates.DEFAULT_TRAILING) -> DataFrame:
     """Overnight financing of each portfolio day."""
     s = Study(spark, base)
-    return portfolio.daily_financing(s.costed(s.runs), s.rate_series).select(
+    return portfolio.daily_financing(s.costed(s.runs), s.rate_series, k).select(
         "config_id", "date", "position", "financing"
     )
 
 
-def momentum_backtest(spark: SparkSession, base: str) -> DataFrame:
-    """Daily ledgers of the momentum portfolios."""
-    s = Study(spark, base)
-    return s.ledgers(s.runs, ["momentum"]).select(*portfolio.LEDGER)
+def momentum_backtest(spark: SparkSession, base: str, **options) -> DataFrame:
+    """Daily ledgers of the momentum portfolios, written as one each.
+    ``options`` (as_of, cap, alpha, beta, k, repeat_per_trade) are those of
+    :func:`jobs.run_ledgers`."""
+    out = job_dir(spark, "momentum-ledgers", base, sorted(options.items()))
+    return jobs.run_ledgers(spark, base, out, ["momentum"], **options)
 
 
-def reversion_backtest(spark: SparkSession, base: str) -> DataFrame:
-    """Daily ledgers of the reversion portfolios."""
-    s = Study(spark, base)
-    return s.ledgers(s.runs, ["reversion"]).select(*portfolio.LEDGER)
+def reversion_backtest(spark: SparkSession, base: str, **options) -> DataFrame:
+    """Daily ledgers of the reversion portfolios, written as one each, with
+    the options of :func:`momentum_backtest`."""
+    out = job_dir(spark, "reversion-ledgers", base, sorted(options.items()))
+    return jobs.run_ledgers(spark, base, out, ["reversion"], **options)
 
 
-def portfolio_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Six ratios per portfolio."""
-    s = Study(spark, base)
-    return portfolio.metrics(s.ledgers(s.runs)).select("config_id", *portfolio.METRICS)
+def portfolio_metrics(spark: SparkSession, base: str, **options) -> DataFrame:
+    """Six ratios per portfolio, written as one row each, with the options of
+    :func:`momentum_backtest`."""
+    return jobs.run_metrics(spark, base, job_dir(spark, "metrics", base, sorted(options.items())), **options)
 
 
 def config_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Trade logs, ledgers and metrics of every configured portfolio,
     validated up front and written per configuration; returns the metrics."""
-    return jobs.run_portfolios(spark, base, run_dir(spark, "config-sweep"))
+    return jobs.run_portfolios(spark, base, job_dir(spark, "config-sweep", base))
+
+
+def portfolio_run_resume(spark: SparkSession, base: str) -> DataFrame:
+    """Metrics of a sweep that stopped once the first portfolios with trades
+    were finished and was then started again on the same folder; ``reused``
+    marks the portfolios that the second start took over."""
+    out = run_dir(spark, "resumed-sweep")
+    s = jobs.sweep_study(spark, base, out)
+    first = s.trades(s.runs).agg(F.min("config_id")).first()[0]
+    before_stop = F.col("config_id") <= F.lit(first)
+    jobs.run_portfolios(spark, base, out, s.configs.where(before_stop))
+    return jobs.run_portfolios(spark, base, out).withColumn("reused", before_stop)
 
 
 def equity_curve(spark: SparkSession, base: str) -> DataFrame:
@@ -404,7 +423,7 @@ def holding_period_grid(spark: SparkSession, base: str) -> DataFrame:
 def pages_without_table(spark: SparkSession, base: str) -> DataFrame:
     """Release pages that hold no table at all; the announcement run writes
     this report beside its table."""
-    out = run_dir(spark, "announcements")
+    out = job_dir(spark, "announcements", base)
     jobs.run_announcements(spark, base, out)
     return spark.read.parquet(f"{out}/pages_without_table")
 
@@ -416,7 +435,7 @@ def addition_date_faults(spark: SparkSession, base: str) -> DataFrame:
 
 def event_bar_table(spark: SparkSession, base: str) -> DataFrame:
     """The event bar table as the ingest run stores it, with each row's file."""
-    bars = jobs.run_price_ingest(spark, base, run_dir(spark, "bars"))
+    bars = jobs.run_price_ingest(spark, base, job_dir(spark, "event-bars", base))
     return bars.withColumn("stored_in", F.element_at(F.split(F.input_file_name(), "/"), -1))
 
 

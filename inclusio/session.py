@@ -53,6 +53,14 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, label: str, base: str, *parameters: object) -> str:
+    """The folder under the shared folder of one job over the inputs in
+    ``base`` with these parameters.  The same call finds it again, so a job
+    that stopped goes on there; changed inputs or parameters give another."""
+    made_from = "|".join([input_stamp(spark, base), *map(str, parameters)])
+    return f"{shared_dir(spark)}/{label}-{hashlib.sha256(made_from.encode()).hexdigest()[:16]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can write."""
     jvm = spark.sparkContext._jvm
