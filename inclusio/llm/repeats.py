@@ -1,14 +1,14 @@
 """Remove long passages that occur more than once in a corpus.
 
-Every string of ``length`` bytes holds a sampled position: the place of its
-smallest hash of a short run of bytes.  Equal strings have it at the same
-offset, so this sample covers all differences between positions that can match,
-as a difference cover does, while text without repeats costs one row per 70
-bytes.  For each sampled position one row names the stretch of strings that
-share it.  Names that occur twice are repeats as a whole.  Where a position's
-surroundings recur only in part, the strings of these stretches are merged:
-they meet in one place by their sampled run, and equal ones are told from all
-others there.
+Suffixes are sorted by the difference-cover method and neighbours in that
+order compared.  A sort of all suffixes of a corpus would move many times its
+size, so those that need no sort are settled first.  Every string of ``length``
+bytes holds a marked position: the place of its smallest hash of a short run of
+bytes.  Equal strings have it at the same offset, so they share the run.  One
+row per marked position, about one per 70 bytes, names the stretch of strings
+around it.  Runs that occur once have no repeats, and stretches that occur
+twice are repeats as a whole.  The stretches of all other runs are spread over
+the cluster by their run, and the suffixes that meet are sorted there.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inclusio.llm.suffixes import recurring, suffix_order
 from inclusio.llm.texts import WordHash, keyed_texts, text_slices
 from inclusio.session import run_dir
 
@@ -81,23 +82,24 @@ def _merged(length: int):
         data = np.frombuffer(text.buffers()[2], np.uint8)
         offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
         data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
-        counts = np.diff(offsets) - length + 1
-        owner = np.repeat(np.arange(len(counts)), counts)
-        at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        sums = hasher.sums(data)
-        begin = offsets[owner] + at
-        hashes = hasher.of(sums, begin, begin + length)
-        part, parts = (table[c].to_numpy()[owner] for c in ("part", "parts"))
-        mine = np.flatnonzero((hashes >> np.uint64(33)).astype(np.int64) % parts == part)
-        _, which, times = np.unique(hashes[mine], return_inverse=True, return_counts=True)
-        twice = mine[times[which] > 1]
-        row, start = owner[twice], at[twice]
-        new = np.ones(len(twice), bool)
-        new[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)
+        # Strings start where ``length`` bytes of their stretch are left.
+        begins = np.ones(len(data), bool)
+        begins[(offsets[1:, None] - np.arange(1, length)).ravel()] = False
+        part, parts = (table[c].to_numpy() for c in ("part", "parts"))
+        if parts.max() > 1:
+            at = np.flatnonzero(begins)
+            owner = np.searchsorted(offsets, at, "right") - 1
+            hashes = hasher.of(hasher.sums(data), at, at + length)
+            begins[at] = (hashes >> np.uint64(33)).astype(np.int64) % parts[owner] == part[owner]
+        ordered = suffix_order(data, length)
+        at = recurring(data, ordered[begins[ordered]], length)
+        row = np.searchsorted(offsets, at, "right") - 1
+        new = np.ones(len(at), bool)
+        new[1:] = (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)
         new = np.flatnonzero(new)
-        size = np.diff(np.append(new, len(twice)))
-        place = table["start"].to_numpy()[row[new]] + start[new]
-        columns = (table["row"].to_numpy()[row[new]], place.astype(np.int32), (size - 1).astype(np.int32))
+        size = np.diff(np.append(new, len(at)))
+        row, at = row[new], at[new]
+        columns = (table["row"].to_numpy()[row], (table["start"].to_numpy()[row] + at - offsets[row]).astype(np.int32), (size - 1).astype(np.int32))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "start", "more"])
 
     def run(batches):
