@@ -25,8 +25,8 @@ from inclusio.session import run_dir
 #: Stretches that meet in one task.  More are split by the strings' hashes.
 GROUP_STRETCHES = 20_000
 
-#: Bytes of stretches that are compared together.
-MERGED_BYTES = 1 << 22
+#: Bytes of stretches that are sorted together; the sort takes some 100 times as much memory.
+MERGED_BYTES = 1 << 20
 
 _PLACE = np.uint64((1 << 28) - 1)
 

@@ -16,7 +16,7 @@ def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     size = int(b.max(initial=0)) + 1
     if (int(a.max(initial=0)) + 1) * size >= 2**63:
         a = np.unique(a, return_inverse=True)[1]
-    return a * size + b
+    return a.astype(np.int64) * size + b
 
 
 def suffix_order(symbols: np.ndarray, reach: int) -> np.ndarray:
@@ -25,21 +25,22 @@ def suffix_order(symbols: np.ndarray, reach: int) -> np.ndarray:
     n = len(symbols)
     if n < 2:
         return np.arange(n)
-    s = np.append(symbols.astype(np.int64) + 1, [0, 0, 0])
-    # The first row may hold position n, whose name ends the first half of the names.
-    rest, one, two = np.arange(0, n, 3), np.arange(1, n + 1, 3), np.arange(2, n, 3)
-    sampled = np.append(one, two)
-    distinct, names = np.unique(joined(joined(s[sampled], s[sampled + 1]), s[sampled + 2]), return_inverse=True)
-    if reach > 3 and len(distinct) < len(names):
+    # Small types, as every level of names keeps these arrays while it waits for the next.
+    s = np.append(symbols.astype(np.int32) + np.int32(1), np.zeros(3, np.int32))
+    # The positions 3k + 1 may hold n, whose name ends the first half of the names.
+    sampled = np.append(np.arange(1, n + 1, 3), np.arange(2, n, 3))
+    names = np.unique(joined(joined(s[sampled], s[sampled + 1]), s[sampled + 2]), return_inverse=True)[1].astype(np.int32)
+    if reach > 3 and names.max() + 1 < len(names):
         ordered = sampled[suffix_order(names, -(-reach // 3))]
     else:
         ordered = sampled[np.argsort(names, kind="stable")]
-    rank = np.zeros(n + 3, np.int64)
+    rank = np.zeros(n + 3, np.int32)
     rank[ordered] = np.arange(1, len(ordered) + 1)
 
-    at = np.append(rest, one)
+    rest = np.arange(0, n, 3)
+    at = np.append(rest, np.arange(1, n + 1, 3))
     near = joined(s[at], rank[at + 1])
-    at = np.append(rest, two)
+    at = np.append(rest, np.arange(2, n, 3))
     far = joined(joined(s[at], s[at + 1]), rank[at + 2])
     by_near = np.argsort(near[: len(rest)], kind="stable")
     smaller = np.searchsorted(np.sort(near[len(rest) :]), near[by_near])
