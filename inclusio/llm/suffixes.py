@@ -53,7 +53,7 @@ def recurring(data: np.ndarray, ordered: np.ndarray, length: int) -> np.ndarray:
     """Those of the ``ordered`` positions, ascending, whose ``length`` bytes
     equal the ones of a neighbour in the order."""
     width = next(w for w in (8, 4, 2, 1) if w <= length)
-    words = np.ndarray(max(len(data) - width + 1, 0), f"u{width}", np.ascontiguousarray(data), strides=(1,))
+    words = np.ndarray(max(len(data) - width + 1, 0), f"u{width}", np.ascontiguousarray(data), strides=(1,)).copy()
     left, right = ordered[:-1], ordered[1:]
     for k in [*range(0, length - width, width), length - width]:
         same = words[left + k] == words[right + k]
