@@ -24,7 +24,7 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){13,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-SECRET = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{16,256}+(?![A-Za-z0-9_-])"
+SECRET = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+"
 NUMBER = r"(?<![0-9A-Za-z.+-])\(?[0-9]{2,5}\)?[\x20-][0-9]{2,5}[\x20-][0-9]{2,5}(?![0-9A-Za-z-])"
 
 #: Words before a span that speak for or against personal data.
@@ -42,16 +42,16 @@ FEATURES = ("secret", "long", "hex", "mixed", "quoted", "assigned", "personal_wo
 def _located(text: Column, matches: Column, pattern: str) -> Column:
     """Start, end and value of each match, from the lengths of the texts
     between them; offsets count code points."""
-    between = F.split(text, pattern, -1)
+    # Split once, outside the steps: what stands inside them is worked out for every match.
+    gaps = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out"))
 
-    def step(acc: Column, i: Column) -> Column:
-        value = F.get(matches, i)
-        begin = acc.at + F.length(F.get(between, i))
-        found = F.struct(begin.alias("start"), (begin + F.length(value)).alias("end"), value.alias("value"))
+    def step(acc: Column, m: Column) -> Column:
+        begin = acc.at + m.gap
+        found = F.struct(begin.alias("start"), (begin + F.length(m.value)).alias("end"), m.value.alias("value"))
         return F.struct(found.end.alias("at"), F.concat(acc.out, F.array(found)).alias("out"))
 
-    steps = F.sequence(F.lit(0), F.size(matches) - 1)
+    steps = F.slice(gaps, 1, F.size(matches))
     return F.when(F.size(matches) > 0, F.aggregate(steps, start, step, lambda acc: acc.out)).otherwise(start.out)
 
 
@@ -109,7 +109,8 @@ def _flags(c: Column) -> dict[str, Column]:
         "secret": c.kind == "secret",
         "long": F.length(value) >= 24,
         "hex": value.rlike("^[0-9a-fA-F-]+$"),
-        "mixed": value.rlike("[0-9].*[A-Za-z].*[0-9].*[A-Za-z]"),
+        # Each part runs up to the next one and never backtracks, so long values take one pass.
+        "mixed": value.rlike("^[^0-9]*+[0-9][^A-Za-z]*+[A-Za-z][^0-9]*+[0-9][^A-Za-z]*+[A-Za-z]"),
         "quoted": c.before.rlike("[\"'`]$"),
         "assigned": c.before.rlike("[=:]\\s*[\"'`]?$"),
         "personal_word": c.before.rlike(rf"\b({PERSONAL_WORDS})\b[^a-z0-9]*$"),

@@ -77,6 +77,16 @@ def test_a_secret_is_learned_from_votes(spark):
     assert not any(got[i] for i in range(40, 80))
 
 
+def test_long_tokens_are_masked_whole(spark):
+    # Made-up tokens of up to thousands of characters; one has its first digit late.
+    part = "aB3dE5gH7jK9mN1p-_"
+    tokens = ["eyJ" + (part * 300)[:n] for n in (253, 254, 339, 5000)] + ["eyJ" + "aBcD" * 20 + part * 15]
+    rows = [(i, f'send token = "{tokens[i % 5]}" now') for i in range(40)] + [(i, f"see item abcdefghijklmnop-{i} there") for i in range(40, 80)]
+    got = {r.doc_id: r.text for r in pd.masked(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {got[i] for i in range(40)} == {'send token = "<secret>" now'}
+    assert all(got[i] == text for i, text in rows[40:])
+
+
 def test_reliabilities_find_the_better_labeler():
     vote = lambda a, b, c, d, e, n: Row(**dict(zip(pd.VOTES, (a, b, c, d, e))), n=n)
     # The first three labelers agree; the last one is at odds with them.
