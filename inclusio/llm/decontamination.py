@@ -1,12 +1,12 @@
 """Find benchmark passages inside documents.
 
-Every item gets a SimHash over its five-word shingles.  Each document is read
-in windows of an item's own size.  Windows without a shingle of the item
-cannot match and are passed over.  The others are looked up by fingerprint:
-their eight blocks of eight bits are compared with an index that holds each
-item under all block values within two bits, which finds every fingerprint
-within 23 bits, as 23 errors leave some block with two at most.  A weighted
-count of shared shingles then decides.
+Every document is read in windows of an item's own size.  A weighted count of
+the five-word shingles that a window shares with the item decides.  The count is
+kept up to date from one window to the next, and it only changes where a shingle
+of the item enters or leaves, so every window is judged at one step for each
+such shingle.  Items of which a document holds too little are passed over at
+once.  SimHash fingerprints with the same weights tell how far the best window
+is from the item.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from inclusio.llm.texts import IS_LETTER, WordHash, keyed_texts, shingles, text_
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 23
-BLOCKS = 8
 
 #: Items that one pass over the documents looks for, on average.
 ITEMS_A_PASS = 2_000
@@ -32,13 +30,10 @@ ITEMS_A_PASS = 2_000
 MATCHES = "array<struct<item: int, start_word: int, distance: int, similarity: double>>"
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    """One row of 64 values per hash: 1 where a bit is set, else -1."""
-    return np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.int32) * 2 - 1
-
-
-def _packed(sums: np.ndarray) -> np.ndarray:
-    return np.packbits(sums > 0, axis=-1, bitorder="little")
+def _fingerprint(hashes: np.ndarray, weights: np.ndarray) -> int:
+    """A SimHash of 64 bits in which every hash has its own weight."""
+    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    return int.from_bytes(np.packbits(weights @ (bits * 2.0 - 1) > 0, bitorder="little").tobytes(), "little")
 
 
 class ItemIndex:
@@ -52,22 +47,19 @@ class ItemIndex:
         held = Counter(s for item in self.items for s in item)
         self.weight = {s: 1 / n for s, n in held.items()}
         self.total = [sum(n * self.weight[s] for s, n in item.items()) for item in self.items]
-        self.places = defaultdict(set)
-        for item, (a, b) in enumerate(zip(first, first[1:])):
-            for at, s in enumerate(found[a:b].tolist()):
-                self.places[s].add((int(self.sizes[item]), at))
-        self.known = np.array(sorted(self.places), np.uint64)
+        self.holders = defaultdict(list)
+        for item, shingles_of in enumerate(self.items):
+            for s in shingles_of:
+                self.holders[s].append(item)
+        self.known = np.array(sorted(self.holders), np.uint64)
         self.seen = np.zeros(1 << 20, bool)
         self.seen[(self.known & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
-        near = [[v for v in range(256) if (v ^ x).bit_count() <= RADIUS // BLOCKS] for x in range(256)]
-        self.prints = np.zeros((len(texts), BLOCKS), np.uint8)
-        self.blocks = defaultdict(list)
-        for item, (a, b) in enumerate(zip(first, first[1:])):
-            if b > a:
-                self.prints[item] = _packed(_bits(found[a:b]).sum(axis=0))
-                for block, value in enumerate(self.prints[item].tolist()):
-                    for v in near[value]:
-                        self.blocks[int(b - a), block, v].append(item)
+        self.own = [found[a:b] for a, b in zip(first, first[1:])]
+        self.prints = [self.fingerprint(own) for own in self.own]
+
+    def fingerprint(self, found: np.ndarray) -> int:
+        """Shingles of no item have no weight."""
+        return _fingerprint(found, np.array([self.weight.get(s, 0.0) for s in found.tolist()]))
 
     def shingled(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Shingle hashes of all texts of a column, and where each text's begin."""
@@ -86,25 +78,47 @@ class ItemIndex:
         place = np.searchsorted(self.known, found[at])
         return at[self.known[np.minimum(place, len(self.known) - 1)] == found[at]] if len(at) else at
 
+    def best_window(self, item: int, places: list[tuple[int, int]], n: int) -> int:
+        """Start of the window that shares most with an item, of all windows in
+        ``n`` shingles.  ``places`` are the item's shingles there, in order."""
+        size, wanted = int(self.sizes[item]), self.items[item]
+        last = max(0, n - size)
+        changes = sorted([(max(0, at - size + 1), 1, s) for at, s in places] + [(at + 1, -1, s) for at, s in places])
+        held, shared, best, span = Counter(), 0.0, 0.0, (0, 0)
+        for i, (start, step, s) in enumerate(changes):
+            if start > last:
+                break
+            held[s] += step
+            # Copies beyond the item's own number do not count.
+            if held[s] + (step < 0) <= wanted[s]:
+                shared += step * self.weight[s]
+            following = changes[i + 1][0] if i + 1 < len(changes) else last + 1
+            if following > start and shared > best + 1e-9:
+                best, span = shared, (start, min(following - 1, last))
+        # Several windows may share as much: take the one where the first shingle stands as in the item.
+        at, s = next((at, s) for at, s in places if at >= span[1])
+        place = int(np.flatnonzero(self.own[item] == np.uint64(s))[0])
+        return max(span[0], min(at - place, span[1]))
+
     def matches(self, found: np.ndarray, hits: np.ndarray) -> list[dict]:
         """Best window per item in one document's shingles."""
-        windows = {(size, max(0, min(at - place, len(found) - size))) for at in hits.tolist() for size, place in self.places[int(found[at])]}
-        best: dict[int, dict] = {}
-        for size, start in windows:
-            own = found[start : start + size]
-            code = _packed(_bits(own).sum(axis=0))
-            near = {item for block, value in enumerate(code.tolist()) for item in self.blocks.get((size, block, value), ())}
-            held = None
-            for item in sorted(near):
-                distance = int(np.bitwise_count(self.prints[item] ^ code).sum())
-                if distance > RADIUS:
-                    continue
-                held = held or Counter(own.tolist())
-                shared = sum(min(n, held[s]) * self.weight[s] for s, n in self.items[item].items() if s in held)
-                row = {"item": item, "start_word": start, "distance": distance, "similarity": shared / self.total[item]}
-                if row["similarity"] >= MIN_SIMILARITY - 1e-9 and (item not in best or (-row["similarity"], start) < (-best[item]["similarity"], best[item]["start_word"])):
-                    best[item] = row
-        return [best[item] for item in sorted(best)]
+        places = list(zip(hits.tolist(), found[hits].tolist()))
+        reach: dict[int, float] = defaultdict(float)
+        for s, n in Counter(s for _, s in places).items():
+            for item in self.holders[s]:
+                reach[item] += min(n, self.items[item][s]) * self.weight[s]
+        out = []
+        limit = MIN_SIMILARITY - 1e-9
+        for item in sorted(reach):
+            if reach[item] < limit * self.total[item]:
+                continue
+            start = self.best_window(item, [p for p in places if p[1] in self.items[item]], len(found))
+            own = found[start : start + self.sizes[item]]
+            held = Counter(own.tolist())
+            similarity = sum(min(n, held[s]) * self.weight[s] for s, n in self.items[item].items() if s in held) / self.total[item]
+            if similarity >= limit:
+                out.append({"item": item, "start_word": start, "distance": (self.prints[item] ^ self.fingerprint(own)).bit_count(), "similarity": similarity})
+        return out
 
 
 def _finder(texts: list[str]):

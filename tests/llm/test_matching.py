@@ -38,6 +38,14 @@ def test_benchmark_passages_are_found(spark, odd_docs, monkeypatch):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_in_another_order_are_found(spark):
+    rng = random.Random(8)
+    item, around = words(rng, 40), words(rng, 80)
+    docs = spark.createDataFrame([(0, " ".join(around[:30] + item[20:] + item[:20] + around[30:])), (1, " ".join(around[:30] + item[20:] + around[30:]))], "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(0, " ".join(item))], "item_id int, text string")).collect()
+    assert [(r.doc_id, r.start_word, round(r.similarity, 6)) for r in found] == [(0, 30, round(32 / 36, 6))]
+
+
 def test_fingerprints_shift_with_the_text(spark, odd_docs):
     rng = random.Random(6)
     text = " ".join(words(rng, 400))
