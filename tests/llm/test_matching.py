@@ -46,6 +46,15 @@ def test_passages_in_another_order_are_found(spark):
     assert [(r.doc_id, r.start_word, round(r.similarity, 6)) for r in found] == [(0, 30, round(32 / 36, 6))]
 
 
+def test_items_are_found_without_their_common_opening(spark):
+    rng = random.Random(9)
+    opening = words(rng, 24)
+    own = [words(rng, 24) for _ in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 60) + w + words(rng, 60))) for i, w in enumerate(own)] + [(60, " ".join(opening + words(rng, 60)))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(opening + w)) for i, w in enumerate(own)], "item_id int, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()) == [(i, i) for i in range(60)]
+
+
 def test_fingerprints_shift_with_the_text(spark, odd_docs):
     rng = random.Random(6)
     text = " ".join(words(rng, 400))
