@@ -8,7 +8,9 @@ bytes.  Equal strings have it at the same offset, so they share the run.  One
 row per marked position, about one per 70 bytes, names the stretch of strings
 around it.  Runs that occur once have no repeats, and stretches that occur
 twice are repeats as a whole.  The stretches of all other runs are spread over
-the cluster by their run, and the suffixes that meet are sorted there.
+the cluster by their run, and the suffixes that meet are sorted there.  Runs with
+very many stretches, such as a line of boilerplate, would not fit one task: their
+strings are spread by their own hashes and counted.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from inclusio.llm.suffixes import recurring, suffix_order
 from inclusio.llm.texts import WordHash, keyed_texts, text_slices
 from inclusio.session import run_dir
 
-#: Stretches that meet in one task.  More are split by the strings' hashes.
+#: Most stretches of a run that are sorted in one task.
 GROUP_STRETCHES = 20_000
 
 #: Bytes of stretches that are sorted together; the sort takes some 100 times as much memory.
@@ -72,25 +74,42 @@ def _named(length: int):
     return run
 
 
+def _laid_out(table: pa.Table, length: int) -> tuple[np.ndarray, ...]:
+    """Bytes of all stretches, where each begins, and whether a string begins at
+    a byte: where ``length`` bytes of its stretch are left."""
+    text = table["stretch"].combine_chunks().cast(pa.large_binary())
+    data = np.frombuffer(text.buffers()[2], np.uint8)
+    offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
+    data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+    begins = np.ones(len(data), bool)
+    begins[(offsets[1:, None] - np.arange(1, length)).ravel()] = False
+    return data, offsets, begins
+
+
+def _strings(length: int):
+    """Place and hash of every string of the stretches."""
+
+    def run(batches):
+        hasher = WordHash()
+        for batch in batches:
+            for i in range(0, len(batch), 5_000):
+                part = batch.slice(i, 5_000)
+                data, offsets, begins = _laid_out(pa.Table.from_batches([part]), length)
+                at = np.flatnonzero(begins)
+                owner = np.searchsorted(offsets, at, "right") - 1
+                start = (part["start"].to_numpy()[owner] + at - offsets[owner]).astype(np.int32)
+                columns = (part["row"].to_numpy()[owner], start, hasher.of(hasher.sums(data), at, at + length).view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "start", "string"])
+
+    return run
+
+
 def _merged(length: int):
     """Strings that occur twice among the stretches of one sampled run.  The
-    rows come ordered by run, and one with part ``p`` of ``parts`` looks at the
-    strings whose hash falls to p."""
-
-    def compare(table: pa.Table, hasher: WordHash):
-        text = table["stretch"].combine_chunks().cast(pa.large_binary())
-        data = np.frombuffer(text.buffers()[2], np.uint8)
-        offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
-        data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
-        # Strings start where ``length`` bytes of their stretch are left.
-        begins = np.ones(len(data), bool)
-        begins[(offsets[1:, None] - np.arange(1, length)).ravel()] = False
-        part, parts = (table[c].to_numpy() for c in ("part", "parts"))
-        if parts.max() > 1:
-            at = np.flatnonzero(begins)
-            owner = np.searchsorted(offsets, at, "right") - 1
-            hashes = hasher.of(hasher.sums(data), at, at + length)
-            begins[at] = (hashes >> np.uint64(33)).astype(np.int64) % parts[owner] == part[owner]
+    rows come ordered by run."""
+
+    def compare(table: pa.Table):
+        data, offsets, begins = _laid_out(table, length)
         ordered = suffix_order(data, length)
         at = recurring(data, ordered[begins[ordered]], length)
         row = np.searchsorted(offsets, at, "right") - 1
@@ -103,23 +122,31 @@ def _merged(length: int):
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "start", "more"])
 
     def run(batches):
-        hasher, held = WordHash(), []
+        held = []
         for batch in batches:
             held.append(batch)
             if sum(b.nbytes for b in held) < MERGED_BYTES:
                 continue
             table = pa.Table.from_batches(held)
-            keys = np.stack([table["sampled"].to_numpy(), table["part"].to_numpy()])
-            whole = int(np.argmax((keys == keys[:, -1:]).all(axis=0)))  # where the last, perhaps unfinished, run begins
+            keys = table["sampled"].to_numpy()
+            whole = int(np.argmax(keys == keys[-1]))  # where the last, perhaps unfinished, run begins
             if whole:
-                yield compare(table.slice(0, whole), hasher)
+                yield compare(table.slice(0, whole))
             held = table.slice(whole).to_batches()
         if held:
-            yield compare(pa.Table.from_batches(held), hasher)
+            yield compare(pa.Table.from_batches(held))
 
     return run
 
 
+def unsettled(by_name: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One stretch of each name, for runs whose stretches may share strings: those
+    of runs that fit a task, and those of all larger runs."""
+    runs = by_name.groupBy("sampled").agg(F.count("*").alias("names"), F.min("n").alias("least")).where("names > 1 and least = 1")
+    found = by_name.join(runs, "sampled").select("one.*", "sampled", "names")
+    return tuple(found.where(fits).drop("names") for fits in (F.col("names") <= GROUP_STRETCHES, F.col("names") > GROUP_STRETCHES))
+
+
 def repeated(texts: DataFrame, length: int) -> DataFrame:
     """``row``, ``start`` and ``more``: the strings of ``length`` bytes that begin
     at ``start`` and the ``more`` bytes after it also begin elsewhere.
@@ -136,16 +163,15 @@ def repeated(texts: DataFrame, length: int) -> DataFrame:
     by_name = spark.read.parquet(known)
     twice = by_name.where("n > 1").select("sampled", "name")
     whole = named.join(twice, ["sampled", "name"], "left_semi").select("row", "start", "more")
-    partly = by_name.groupBy("sampled").agg(F.count("*").alias("names"), F.min("n").alias("least")).where("names > 1 and least = 1")
-    parts = (F.col("names") / GROUP_STRETCHES).cast("long") + 1
-    wanted = by_name.join(partly, "sampled").select("one.*", "sampled", parts.alias("parts"))
     # Offsets count bytes, so the text is cut as binary.
     cut = F.expr(f"substring(cast(text as binary), start + 1, more + {length})")
-    # With all columns of the texts, this join and the last one share one shuffle of them.
-    strings = texts.join(wanted, "row").select("doc_id", "row", "start", "sampled", "parts", cut.alias("stretch"))
-    strings = strings.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    ordered = strings.repartition("sampled", "part").sortWithinPartitions("sampled", "part")
-    return whole.unionAll(ordered.mapInArrow(_merged(length), "row long, start int, more int"))
+    # With all columns of the texts, these joins and the last one share one shuffle of them.
+    few, many = (texts.join(wanted, "row").select("doc_id", "row", "start", "sampled", cut.alias("stretch")) for wanted in unsettled(by_name))
+    ordered = few.repartition("sampled").sortWithinPartitions("sampled")
+    strings = many.mapInArrow(_strings(length), "row long, start int, string long")
+    again = strings.groupBy("string").count().where("count > 1")
+    counted = strings.join(again, "string", "left_semi").select("row", "start", F.lit(0).alias("more"))
+    return whole.unionAll(ordered.mapInArrow(_merged(length), "row long, start int, more int")).unionAll(counted)
 
 
 def _kept(length: int):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from inclusio.llm import repeats
 
 
@@ -49,5 +51,19 @@ def test_shared_passages_in_changing_surroundings(spark, monkeypatch):
     check(docs, 24)
 
 
+def test_a_common_line_is_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_STRETCHES", 50)
+    # One run with 400 surroundings, and one with 20.
+    named = spark.range(420).select(F.when(F.col("id") < 400, 1).otherwise(2).alias("sampled"), F.col("id").alias("name"), F.lit(1).alias("n"), F.struct(F.col("id").alias("row"), F.lit(0).alias("start"), F.lit(9).alias("more")).alias("one"))
+    few, many = repeats.unsettled(named)
+    assert {r.sampled: r["count"] for r in few.groupBy("sampled").count().collect()} == {2: 20}
+    assert many.count() == 400
+    rng = random.Random(7)
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    line, tail = letters(40), letters(30)
+    rows = [(i, letters(60) + line + (tail if i % 9 == 0 else letters(30)) + letters(30)) for i in range(300)]
+    check(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), 60)
+
+
 def test_empty_table(odd_docs):
     assert repeats.without_repeats(odd_docs.limit(0)).count() == 0
