@@ -28,7 +28,7 @@ def paths(messages: DataFrame) -> DataFrame:
     """``tree_id``, ``leaf_id``, ``message_id`` and ``back`` (steps up from the
     leaf) for every message on every root-to-leaf path.
 
-    ``messages`` has ``tree_id``, ``message_id`` and ``parent_id``.  A message
+    ``messages`` has ``tree_id``, never null, ``message_id`` and ``parent_id``.  A message
     whose parent is null or missing is a root.  Messages in a circle lead to no
     root or leaf and are left out.  The rows equal the length of all paths.
     """
@@ -63,8 +63,12 @@ def conversations(messages: DataFrame, best: int | None = None, learn_from: str
     ``<|role|>``, a new line, its text, ``<|end|>`` and a new line.
     ``loss_spans`` are the start and length, in code points, of the texts of
     role ``learn_from``: what a model is trained on.  Of messages that share a
-    ``tree_id`` and ``message_id`` one is used.  Other columns are ignored.
+    ``tree_id`` and ``message_id`` one is used; those without a ``message_id``
+    are left out.  Messages without a ``tree_id`` form one tree.  Other columns
+    are ignored.
     """
+    # A struct is never null, so trees without an id are joined like any other.
+    messages = messages.withColumn("tree_id", F.struct(F.col("tree_id").isNull().alias("no_id"), F.col("tree_id").alias("id")))
     key = ["tree_id", "message_id"]
     content = messages.select(*key, *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")), F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     content = content.groupBy(*key).agg(F.min(F.struct("role", "text", "score")).alias("m"))
@@ -86,7 +90,7 @@ def conversations(messages: DataFrame, best: int | None = None, learn_from: str
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("out"))
     return joined.select(
-        "tree_id",
+        F.col("tree_id.id").alias("tree_id"),
         "leaf_id",
         "branch",
         F.size("turns").cast("long").alias("n_turns"),

@@ -86,3 +86,11 @@ def test_long_chain(spark):
     rows = spark.range(700).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("user").alias("role"), F.col("id").cast("string").alias("text"))
     got = chat.conversations(chat.reply_chains(rows)).select(chat.turns_of(F.col("formatted")).alias("t")).first()
     assert [t.text for t in got.t] == [str(i) for i in range(700)]
+
+
+def test_conversation_without_an_id(spark):
+    # Made-up turns.
+    rows = [(None, 1, "user", "a"), (None, 2, "assistant", "b"), (7, 1, "user", "c"), (7, 2, "assistant", "d")]
+    messages = chat.reply_chains(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    got = chat.conversations(messages).select("tree_id", "n_turns", chat.learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned")).collect()
+    assert {tuple(r) for r in got} == {(None, 2, "b"), (7, 2, "d")}
