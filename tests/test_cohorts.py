@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from inclusio.operators import cohorts
 from inclusio.operators.quantiles import exact_percentiles
 
-from conftest import assert_same_rows
+from same_rows import assert_same_rows
 
 PANEL = "day_n int, index_name string, event_type string, mean_ret double, excess_ret double"
 

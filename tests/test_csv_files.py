@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from inclusio.operators import rates
 from inclusio.sources import csv_files, prices, tables
 
-from conftest import assert_same_rows
+from same_rows import assert_same_rows
 
 HEADER = ["Date", "Open", "High", "Low", "Close", "Volume", "Dividends", "Stock Splits"]
 SOURCE = ["bar_time", "open", "high", "low", "close", "volume", "dividends", "stock_splits"]

@@ -12,7 +12,7 @@ from inclusio.operators import rates
 from inclusio.plans import queries as q
 from inclusio.sources import pages, prices
 
-from conftest import assert_same_rows
+from same_rows import assert_same_rows
 
 TABLES = ["release_pages", "price_files", "etf_price_files", "overnight_rates", "index_benchmarks", "portfolio_configs"]
 

@@ -10,7 +10,7 @@ import statistics
 
 from inclusio.operators import events, panels
 
-from conftest import assert_same_rows
+from same_rows import assert_same_rows
 
 D = dt.date
 KEY_A = ("AAA", D(2022, 3, 1), D(2022, 3, 8))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from inclusio.operators import portfolio, rates
 
-from conftest import assert_same_rows
+from same_rows import assert_same_rows
 
 D = dt.date
 

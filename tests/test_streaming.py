@@ -12,7 +12,7 @@ from inclusio.operators import events
 from inclusio.sources import prices, tables
 from inclusio.streaming import ingest
 
-from conftest import assert_same_rows
+from same_rows import assert_same_rows
 
 
 def _land(df, path, parts):

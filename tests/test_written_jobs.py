@@ -10,7 +10,7 @@ from inclusio.plans import queries
 from inclusio.plans.study import Study
 from inclusio.session import shared_dir
 
-from conftest import assert_same_rows
+from same_rows import assert_same_rows
 
 
 def _written(spark, pattern):
