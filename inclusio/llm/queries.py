@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inclusio.llm import decontamination, language_model, packing, personal_data, quality, repeats, simhash, toxicity
+from inclusio.llm import bpe, collocations, decontamination, language_model, packing, personal_data, quality, repeats, simhash, toxicity, whitening
 from inclusio.llm.texts import crc_remainder
 from inclusio.sources.tables import table
 
@@ -71,3 +71,27 @@ def text_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """Log probability of each document under the word suffix tree, which does
     not learn from every tenth document."""
     return language_model.score(table(spark, base, "documents"), crc_remainder("doc_id", 10) == 0)
+
+
+def frequent_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations.collocations(table(spark, base, "documents"))
+
+
+def encoded_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Number and digest of each text's token ids, and the digest of the text
+    that is decoded from them."""
+    decoded = bpe.decode(bpe.encode(table(spark, base, "documents")))
+    ids = F.col("ids")
+    return decoded.select(
+        "doc_id", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Each embedding's position along the first 16 principal components."""
+    found = whitening.whiten(table(spark, base, "embeddings"), components=16)
+    parts = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part"))
+    return parts.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.expr("try_cast(deviation AS BIGINT)").alias("deviation"), "part.whitened", "part.explained", "identity_error"
+    )
