@@ -29,9 +29,9 @@ WORD_END = "</w>"
 LAST = 0xE000
 
 #: Chunks of text whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 400_000
 
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PAIRS = 300_000
 
 #: Marks that a tokenizer keeps apart from the word before them.
 ENDING_MARKS = ".,;:!?%&*$#|"

@@ -25,10 +25,10 @@ IS_BREAK = np.zeros(256, bool)
 IS_BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 
 #: Occurrences that a task adds up before it sends them on.
-HELD = 1 << 23
+HELD = 1 << 22
 
 #: Text behind one group of fingerprints, which one task adds up.
-GROUP_BYTES = 1 << 25
+GROUP_BYTES = 1 << 24
 
 #: Parts among which a language's phrases are ranked first.
 RANKED_PARTS = 64
