@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from inclusio.operators import announcements as ann_ops
 from inclusio.operators import cohorts, events, portfolio, rates
-from inclusio.plans.study import Study, save_stage
+from inclusio.plans.study import Study
 from inclusio.session import is_complete, path_exists
 from inclusio.sources import prices, tables
 from inclusio.sources.prices import EVENT_KEY
-from inclusio.sources.stage_files import read_partitioned
+from inclusio.sources.saved_tables import save_stage
 
 TRADE_LOG_COLUMNS = [*portfolio.TRADE_LOG, "prev_close", "prev_close_6"]
+SWEEP_METRICS = f"{portfolio.METRICS_SCHEMA}, state string"
 
 
 def _table(s: Study, out_dir: str, name: str, build, parameters: str = "") -> DataFrame:
@@ -34,9 +35,7 @@ def _table(s: Study, out_dir: str, name: str, build, parameters: str = "") -> Da
 
 def _per_value(s: Study, out_dir: str, name: str, table: DataFrame, column: str, parameters: str = "") -> DataFrame:
     """``table`` written with one dataset per value of ``column``, read back."""
-    path = f"{out_dir.rstrip('/')}/{name}"
-    save_stage(s.spark, lambda: table, path, s.made_from + parameters, column)
-    return read_partitioned(s.spark, path, table.schema).select(*table.columns)
+    return save_stage(s.spark, lambda: table, f"{out_dir.rstrip('/')}/{name}", s.made_from + parameters, column)
 
 
 def run_announcements(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
@@ -156,41 +155,55 @@ def sweep_study(spark: SparkSession, base: str, out_dir: str, as_of: date | str
 
 
 def run_portfolios(spark: SparkSession, base: str, out_dir: str, configs: DataFrame | None = None,
-                   as_of: date | str = events.DEFAULT_AS_OF) -> DataFrame:
+                   as_of: date | str = events.DEFAULT_AS_OF, group_size: int = 4, after_group=None) -> DataFrame:
     """Trade logs, daily ledgers and metrics of every configuration.
 
-    Configurations are validated first.  The three tables are written
-    partitioned by config_id; once they are written, the finished
-    config_ids are appended to ``finished``.  A later run on the same
-    folder prices only configurations not yet finished, replacing any
-    partition a stopped run left half written.  Returns the metrics of
-    every finished configuration.
+    Configurations are validated first and priced ``group_size`` at a time.
+    The three tables are written partitioned by config_id; then the group's
+    config_ids are appended to ``finished``, and ``after_group``, if given, is
+    called with them.  A later run on the same folder prices only the groups
+    that a stopped run did not finish.
+
+    Each row's ``state`` names the configuration and inputs that it comes from.
+    An edited configuration is priced again; if it has no trades any more, its
+    old rows stay in the folder under their old state, but are never returned.
+    Returns the metrics of all ``configs``.
     """
     out_dir = out_dir.rstrip("/")
     s = sweep_study(spark, base, out_dir, as_of)
     configs = configs if configs is not None else s.configs
     portfolio.check_configs(configs)
-    finished_path = f"{out_dir}/finished"
-    # An edited configuration, or one priced from other inputs, is pending again.
     state = F.sha2(F.concat(F.to_json(F.struct(*sorted(configs.columns))), F.lit(s.made_from)), 256)
-    pending = configs.withColumn("state", state)
-    if is_complete(spark, finished_path):
-        pending = pending.join(spark.read.parquet(finished_path), ["config_id", "state"], "left_anti")
-    # The configuration table is small; only its emptiness is fetched.
-    if pending.limit(1).count():
-        runs = portfolio.runs_from_configs(pending.drop("state"))
-        costed = s.costed(runs)
-        ledgers = s.ledgers(runs)
-        outputs = {
-            "trade_logs": costed.select(*TRADE_LOG_COLUMNS),
-            "ledgers": ledgers.select(*portfolio.LEDGER),
-            "metrics": portfolio.metrics(ledgers).select("config_id", *portfolio.METRICS),
-        }
-        for name, df in outputs.items():
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("config_id").parquet(f"{out_dir}/{name}"))
-        pending.select("config_id", "state").write.mode("append").parquet(finished_path)
-    if not path_exists(spark, f"{out_dir}/metrics"):
+    configs = configs.withColumn("state", state)
+    finished = f"{out_dir}/finished"
+    pending = configs
+    if is_complete(spark, finished):
+        pending = configs.join(spark.read.schema("config_id string, state string").parquet(finished), ["config_id", "state"], "left_anti")
+    # The configuration table is small: its ids are listed here.
+    ids = sorted(r.config_id for r in pending.select("config_id").distinct().collect())
+    for i in range(0, len(ids), group_size):
+        group = configs.where(F.col("config_id").isin(ids[i : i + group_size]))
+        _price_group(s, out_dir, group)
+        group.select("config_id", "state").write.mode("append").parquet(finished)
+        if after_group:
+            after_group(ids[i : i + group_size])
+    if not path_exists(spark, f"{out_dir}/metrics"):  # no configurations
         return spark.createDataFrame([], portfolio.METRICS_SCHEMA)
     # The schema keeps ids such as 001 as texts.
-    return spark.read.schema(portfolio.METRICS_SCHEMA).parquet(f"{out_dir}/metrics").select("config_id", *portfolio.METRICS)
+    metrics = spark.read.schema(SWEEP_METRICS).parquet(f"{out_dir}/metrics")
+    return metrics.join(F.broadcast(configs.select("config_id", "state")), ["config_id", "state"], "left_semi").select("config_id", *portfolio.METRICS)
+
+
+def _price_group(s: Study, out_dir: str, configs: DataFrame) -> None:
+    states = F.broadcast(configs.select("config_id", "state"))
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        table = table.join(states, "config_id")
+        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("config_id").parquet(f"{out_dir}/{name}"))
+        return s.spark.read.schema(table.schema).parquet(f"{out_dir}/{name}").join(states, ["config_id", "state"], "left_semi")
+
+    runs = portfolio.runs_from_configs(configs.drop("state"))
+    write("trade_logs", s.costed(runs).select(*TRADE_LOG_COLUMNS))
+    ledgers = write("ledgers", s.ledgers(runs).select(*portfolio.LEDGER))
+    write("metrics", portfolio.metrics(ledgers.withColumn("run_id", F.col("config_id"))).select("config_id", *portfolio.METRICS))

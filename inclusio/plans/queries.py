@@ -333,16 +333,27 @@ def config_sweep(spark: SparkSession, base: str) -> DataFrame:
     return jobs.run_portfolios(spark, base, job_dir(spark, "config-sweep", base))
 
 
+class SweepStopped(Exception):
+    """Ends a sweep between two groups of configurations."""
+
+
 def portfolio_run_resume(spark: SparkSession, base: str) -> DataFrame:
-    """Metrics of a sweep that stopped once the first portfolios with trades
-    were finished and was then started again on the same folder; ``reused``
-    marks the portfolios that the second start took over."""
+    """Metrics of a sweep that was stopped by an error once a first portfolio
+    with trades was finished, and was then started again on the same folder;
+    ``reused`` marks the portfolios that the second start took over."""
     out = run_dir(spark, "resumed-sweep")
-    s = jobs.sweep_study(spark, base, out)
-    first = s.trades(s.runs).agg(F.min("config_id")).first()[0]
-    before_stop = F.col("config_id") <= F.lit(first)
-    jobs.run_portfolios(spark, base, out, s.configs.where(before_stop))
-    return jobs.run_portfolios(spark, base, out).withColumn("reused", before_stop)
+    finished: list[str] = []
+
+    def stop(group: list[str]) -> None:
+        finished.extend(group)
+        if spark.read.schema(jobs.SWEEP_METRICS).parquet(f"{out}/metrics").limit(1).count():
+            raise SweepStopped
+
+    try:
+        jobs.run_portfolios(spark, base, out, group_size=1, after_group=stop)
+    except SweepStopped:
+        pass
+    return jobs.run_portfolios(spark, base, out).withColumn("reused", F.col("config_id").isin(finished))
 
 
 def equity_curve(spark: SparkSession, base: str) -> DataFrame:

@@ -19,24 +19,13 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from inclusio.operators import announcements as ann_ops
 from inclusio.operators import cohorts, events, panels, portfolio, rates
 from inclusio.sources import pages as page_src
-from inclusio.session import input_stamp, is_complete, shared_dir
+from inclusio.session import input_stamp, shared_dir
 from inclusio.sources import prices, tables
-
-
-def save_stage(spark: SparkSession, build, path: str, made_from: str, *by: str) -> DataFrame:
-    """Write the table that ``build()`` returns to ``path``, with a folder
-    for each value of the columns ``by``, and read it back.  A table completed there before is read as it is if it was
-    ``made_from`` the same inputs and parameters."""
-    note = f"{path}.made_from"
-    if not (is_complete(spark, path) and is_complete(spark, note) and spark.read.text(note).first()[0] == made_from):
-        build().write.mode("overwrite").partitionBy(*by).parquet(path)
-        spark.range(1).select(F.lit(made_from)).write.mode("overwrite").text(note)
-    return spark.read.parquet(path)
+from inclusio.sources.saved_tables import save_stage
 
 
 class Study:
