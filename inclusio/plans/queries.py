@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from inclusio.operators import announcements as ann_ops
 from inclusio.operators import cohorts, events, panels, portfolio, rates
-from inclusio.plans import jobs
+from inclusio.plans import jobs, refresh
 from inclusio.plans.study import Study
 from inclusio.session import job_dir, run_dir
 from inclusio.sources import pages as page_src
 from inclusio.sources import prices
 from inclusio.sources.prices import EVENT_KEY
+from inclusio.sources.saved_tables import save_stage
 
 
 # --- pages --------------------------------------------------------------
@@ -215,6 +216,20 @@ def momentum_study(spark: SparkSession, base: str, as_of: date | str = events.DE
     return jobs.run_momentum_study(spark, base, job_dir(spark, "momentum-study", base, as_of), as_of)
 
 
+def study_refresh(spark: SparkSession, base: str, cutoff: date | str = "2024-01-01", buckets: int = 16) -> DataFrame:
+    """Cohorts before and after a momentum study of the pages fetched before
+    ``cutoff`` is brought up to date with all pages and prices."""
+    s, out = Study(spark, base), job_dir(spark, "refreshed-study", base, cutoff, buckets)
+    early = s.release_pages.where(F.col("fetched_at") < F.lit(f"{cutoff} 00:00:00+00:00").cast("timestamp"))
+
+    def first_study() -> DataFrame:
+        return refresh.refresh_momentum_study(spark, early, s.price_lines, f"{out}/study", cutoff, buckets)
+
+    before = save_stage(spark, first_study, f"{out}/before", s.made_from)
+    after = refresh.refresh_momentum_study(spark, s.release_pages, s.price_lines, f"{out}/study", s.as_of, buckets)
+    return refresh.changed_cohorts(before, after)
+
+
 def cohort_stats_approx(spark: SparkSession, base: str) -> DataFrame:
     """Momentum cohort statistics with sketch percentiles."""
     return cohorts.cohort_stats_approx(Study(spark, base).momentum_panel)

@@ -5,12 +5,13 @@ A file-source stream picks each file up once (its offsets live in the
 checkpoint folder), and ``foreachBatch`` applies the batch jobs of this
 package to every micro-batch.
 
-Every micro-batch writes only its own output folder ``epoch=<id>``, in
-overwrite mode.  A batch that is replayed after a failure rewrites the
-same folder, so a restart neither loses nor repeats input.  Readers merge
-the epoch folders; the merges are associative and idempotent (first row
-by a total order, minimum of values), so the result never depends on how
-the input was split into batches or in which order files arrived.
+Announcements depend on their page alone: each micro-batch writes its own
+folder ``epoch=<id>``, and a batch that is replayed after a failure writes the
+same folder again.  Events and bars gather rows of many batches: each batch is
+merged into tables that are split into buckets by event key, and only the
+buckets that it touches are rewritten.  The merges keep the first row by a
+total order or the smallest value, so the result never depends on how the
+input was split, in which order files arrived, or whether a batch was replayed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from inclusio.operators import announcements as ann_ops
 from inclusio.operators.events import META_COLUMNS
 from inclusio.sources.pages import parsed_pages
 from inclusio.sources.prices import BAR_VALUES, EVENT_KEY, keyed_lines
+from inclusio.sources.saved_tables import KeyedTable
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -110,49 +112,66 @@ def merge_event_records(contributions: DataFrame) -> DataFrame:
     ).select(*EVENT_KEY, "m.*", "n_rows")
 
 
+CONTRIBUTIONS = (
+    "ticker string, announced date, effective date, page_id long, row_pos int, index_name string, sector string, event_type string, n_rows long"
+)
+EVENT_RECORDS = (
+    "ticker string, announced date, effective date, index_name string, sector string, event_type string, page_id long, n_rows long"
+)
+
+
+def event_table(spark: SparkSession, table_dir: str, buckets: int = 64) -> KeyedTable:
+    """The current record of each addition event."""
+    return KeyedTable(spark, f"{table_dir}/events", EVENT_RECORDS, EVENT_KEY, buckets)
+
+
 def start_event_upsert(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = None, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True, buckets: int = 64,
 ) -> StreamingQuery:
-    """Merge the addition events of newly arrived pages into the event table."""
+    """Merge the addition events of newly arrived pages into the event table.
+    What each page adds to an event is kept beside it, so that a page counts
+    once however often it arrives."""
+    by_page = KeyedTable(spark, f"{table_dir}/pages", CONTRIBUTIONS, EVENT_KEY, buckets)
+    table = event_table(spark, table_dir, buckets)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        _write_epoch(event_contributions(batch), table_dir, epoch_id)
+        new = event_contributions(batch).persist()
+        by_page.update(new, lambda old: old.unionByName(new).dropDuplicates([*EVENT_KEY, "page_id"]))
+        table.update(new, lambda _: merge_event_records(by_page.near(new)))
+        new.unpersist()
 
     return _run(_stream(spark, source_dir, PAGE_SCHEMA, files_per_batch), handle, checkpoint_dir, available_now)
 
 
-def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current event records: the merge of every batch's contributions."""
-    return merge_event_records(spark.read.parquet(table_dir).drop("epoch"))
+# --- price lines ----------------------------------------------------------
 
+BARS = (
+    "ticker string, announced date, effective date, date date, open double, high double, low double, close double, volume long, dividends double"
+)
+
+
+def bar_table(spark: SparkSession, table_dir: str, buckets: int = 64) -> KeyedTable:
+    """The event bars that have arrived so far."""
+    return KeyedTable(spark, f"{table_dir}/bars", BARS, EVENT_KEY, buckets)
+
+
+def _merged_bars(bars: DataFrame) -> DataFrame:
+    return bars.groupBy(*EVENT_KEY, "date").agg(*[F.min(c).alias(c) for c in BAR_VALUES])
 
-# --- price lines ----------------------------------------------------------
 
 def start_price_stream(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = None, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True, buckets: int = 64,
 ) -> StreamingQuery:
-    """Upsert arriving price lines into the event bar table.  Each batch
-    stores its lines reduced per (event key, date); readers take the
-    column-wise minimum over batches, which is the same merge rule as the
-    batch ingest, so repeated lines and arrival order change nothing."""
+    """Upsert arriving price lines into the event bar table.  Bars with one
+    event key and date merge column by column into the smallest value, as in
+    the batch ingest, so repeated lines and arrival order change nothing."""
+    table = bar_table(spark, table_dir, buckets)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        reduced = keyed_lines(batch).groupBy(*EVENT_KEY, "date").agg(*[F.min(c).alias(c) for c in BAR_VALUES])
-        _write_epoch(reduced, table_dir, epoch_id)
+        new = _merged_bars(keyed_lines(batch)).persist()
+        table.update(new, lambda old: _merged_bars(old.unionByName(new)))
+        new.unpersist()
 
     return _run(_stream(spark, source_dir, PRICE_LINE_SCHEMA, files_per_batch), handle, checkpoint_dir, available_now)
-
-
-def read_bar_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The event bar table: column-wise minimum over all batches."""
-    parts = spark.read.parquet(table_dir).drop("epoch")
-    return parts.groupBy(*EVENT_KEY, "date").agg(*[F.min(c).alias(c) for c in BAR_VALUES]).select(
-        *EVENT_KEY, "date", *BAR_VALUES
-    )
-
-
-def compact(spark: SparkSession, table: DataFrame, out_dir: str) -> None:
-    """Write the merged table once, as a new base for later reads."""
-    table.write.mode("overwrite").parquet(out_dir)
