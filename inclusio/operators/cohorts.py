@@ -4,8 +4,11 @@ reversion screen."""
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inclusio.operators.quantiles import exact_percentiles
@@ -83,15 +86,13 @@ def cohort_density(panel: DataFrame, study: str, measures: list[str]) -> DataFra
 
     Bandwidth h = s * n^(-1/5) with s the sample standard deviation; the
     grid runs over 200 evenly spaced points from min - 3h to max + 3h.
-    Cohorts with fewer than two values or no spread give no rows.  Each
-    value is expanded over the grid and the sums are aggregated map-side,
-    so a large cohort never sits in one task.
+    Cohorts with fewer than two values or no spread give no rows.
+
+    Each task adds its values up over the grid and returns one row of sums per
+    cohort, so values are neither copied for each grid point nor gathered.
     """
-    rows = _complete(panel)
-    long = None
-    for m in measures:
-        part = rows.select(*COHORT, F.lit(m).alias("measure"), F.col(m).alias("v")).where(F.col("v").isNotNull())
-        long = part if long is None else long.unionByName(part)
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("v")) for m in measures]))
+    long = _complete(panel).select(*COHORT, values.alias("_m")).select(*COHORT, "_m.*").where("v is not null")
     keys = [*COHORT, "measure"]
     shape = (
         long.groupBy(*keys)
@@ -101,22 +102,25 @@ def cohort_density(panel: DataFrame, study: str, measures: list[str]) -> DataFra
         .withColumn("x0", F.col("lo") - 3 * F.col("h"))
         .withColumn("dx", (F.col("hi") - F.col("lo") + 6 * F.col("h")) / F.lit(GRID_POINTS - 1))
     )
-    norm = math.sqrt(2 * math.pi)
-    grid = F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))
-    expanded = long.join(shape.select(*keys, "n", "h", "x0", "dx"), keys, "inner").select(
-        *keys, "n", "h", "x0", "dx", "v", F.explode(grid).alias("grid_pos")
-    )
+    cohort = [*keys, "n", "h", "x0", "dx"]
+    columns = long.join(shape.select(*cohort), keys).select(*cohort, "v")
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns.schema if f.name != "v")
+
+    def kernel_sums(batches):
+        grid, found = np.arange(GRID_POINTS), {}
+        for batch in batches:
+            for key, v in batch.groupby(cohort, sort=False)["v"]:
+                h, x0, dx = key[-3:]
+                z = ((x0 + grid * dx)[:, None] - v.to_numpy()) / h
+                found[key] = found.get(key, 0) + np.exp(-z * z / 2).sum(axis=1)
+        yield pd.DataFrame([(*key, sums) for key, sums in found.items()], columns=[*cohort, "sums"])
+
+    sums = columns.mapInPandas(kernel_sums, f"{types}, sums array<double>")
     x = F.col("x0") + F.col("grid_pos") * F.col("dx")
-    z = (x - F.col("v")) / F.col("h")
-    kernel = F.exp(-z * z / 2) / (F.col("h") * F.lit(norm))
     return (
-        expanded.groupBy(*keys, "grid_pos", "n", "x0", "dx")
-        .agg(F.sum(kernel).alias("_k"))
-        .select(
-            F.lit(study).alias("study"), *COHORT, "measure", F.col("grid_pos").cast("int"),
-            (F.col("x0") + F.col("grid_pos") * F.col("dx")).alias("x"),
-            (F.col("_k") / F.col("n")).alias("density"),
-        )
+        sums.select(*cohort, F.posexplode("sums").alias("grid_pos", "k"))
+        .groupBy(*cohort, "grid_pos").agg(F.sum("k").alias("k"))
+        .select(F.lit(study).alias("study"), *keys, "grid_pos", x.alias("x"), (F.col("k") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"))
     )
 
 
@@ -132,15 +136,32 @@ def day1_candidates(stats: DataFrame, day: int = 1, sign: str = "negative") -> D
     return stats.where((F.col("day_n") == day) & test).withColumn("side", F.lit(SIDE_OF_SIGN[sign]))
 
 
-def reversion_candidates(stats: DataFrame, min_count: int = 50, day: int = 1) -> DataFrame:
+def reversion_candidates(stats: DataFrame, min_count: int = 50, day: int = 1, within: Sequence[str] = ()) -> DataFrame:
     """Cohorts after day one whose raw mean reverses the day-one excess
-    move of their (index, type) pair, with at least ``min_count`` events."""
+    move of their (index, type) pair, with at least ``min_count`` events.
+    Each value of the columns ``within`` is screened by itself."""
     out = None
+    pair = [*within, "index_name", "event_type"]
     for sign, raw_test in (("negative", F.col("mean") > 0), ("positive", F.col("mean") < 0)):
-        screen = day1_candidates(stats, day, sign).select("index_name", "event_type")
+        screen = day1_candidates(stats, day, sign).select(*pair)
         later = stats.where((F.col("day_n") > day) & raw_test & (F.col("count") >= min_count))
-        part = later.join(screen, ["index_name", "event_type"], "left_semi").withColumn(
-            "side", F.lit(SIDE_OF_SIGN[sign])
-        )
+        part = later.join(screen, pair, "left_semi").withColumn("side", F.lit(SIDE_OF_SIGN[sign]))
         out = part if out is None else out.unionByName(part)
     return out.select(*stats.columns, "side")
+
+
+def means_before_each_year(panel: DataFrame) -> DataFrame:
+    """For each year with panel rows: count, mean and mean excess of the
+    cohorts over all rows dated before it.
+
+    Rows are added up per year and cohort first; only these sums, a few per
+    cohort, are added up again for every later year."""
+    rows = _complete(panel).withColumn("of_year", F.year("date"))
+    sums = rows.groupBy("of_year", *COHORT).agg(F.count("mean_ret").alias("n"), F.sum("mean_ret").alias("raw"), F.sum("excess_ret").alias("net"))
+    years = panel.select(F.year("date").alias("year")).distinct()
+    # A handful of rows on both sides; sums of a year count for all later ones.
+    last = F.max("of_year").over(Window.partitionBy())
+    later = sums.withColumn("last", last).where("of_year < last").withColumn("year", F.explode(F.sequence(F.col("of_year") + 1, "last")))
+    return later.join(years, "year", "left_semi").groupBy("year", *COHORT).agg(
+        F.sum("n").alias("count"), (F.sum("raw") / F.sum("n")).alias("mean"), (F.sum("net") / F.sum("n")).alias("net_mean")
+    )

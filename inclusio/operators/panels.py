@@ -184,3 +184,50 @@ def announcement_runup(features: DataFrame, index_map: DataFrame, bench: DataFra
         *EVENT_KEY, "index_name", "event_type", "base_date", "end_date", F.col("n_days").cast("bigint"),
         stock.alias("stock_return"), "etf", fund.alias("bench_return"), (stock - fund).alias("excess_return"),
     )
+
+
+#: Bars up to the announcement that an event's link to its fund is fitted to.
+MIN_FITTED = 10
+
+
+def abnormal_returns(aligned: DataFrame) -> DataFrame:
+    """Per event and bar after the announcement: the stock's return beyond
+    what its link to the benchmark fund explains, and the sum so far.
+
+    The link is a straight line (least squares) through the daily returns of
+    stock and fund up to the announcement.  Events with fewer than
+    ``MIN_FITTED`` such returns, or with a constant fund return, are left out.
+    ``rel_day`` numbers the event's bars; 1 is the first after ``announced``.
+    Bars without both returns are numbered, but give no row.
+    """
+    w, whole = event_window(), Window.partitionBy(*EVENT_KEY)
+    stock, fund = (F.try_divide(F.col(c), F.lag(c).over(w)) - 1 for c in ("close", "bench_close"))
+    before = F.col("date") <= F.col("announced")
+    rel_day = F.row_number().over(w) - F.count(F.when(before, 1)).over(whole)
+    bars = aligned.select(*EVENT_KEY, "date", "index_name", "event_type", rel_day.cast("int").alias("rel_day"), stock.alias("r"), fund.alias("b"))
+    both = bars.where("r is not null and b is not null")
+    r, b = (F.when(F.col("rel_day") <= 0, F.col(c)) for c in ("r", "b"))
+    fitted = both.select(
+        "*", F.count(b).over(whole).alias("n"), F.min(b).over(whole).alias("least"), F.max(b).over(whole).alias("most"),
+        F.regr_slope(r, b).over(whole).alias("slope"), F.regr_intercept(r, b).over(whole).alias("intercept"),
+    )
+    after = fitted.where((F.col("n") >= MIN_FITTED) & (F.col("least") < F.col("most")) & (F.col("rel_day") > 0))
+    abnormal = F.col("r") - (F.col("intercept") + F.col("slope") * F.col("b"))
+    return after.select(*EVENT_KEY, "date", "index_name", "event_type", "rel_day", abnormal.alias("abnormal")).withColumn(
+        "car", F.sum("abnormal").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+
+def abnormal_return_study(aligned: DataFrame) -> DataFrame:
+    """Mean abnormal return, its mean sum since the announcement and that
+    sum's t statistic, per day after the announcement, index and event type."""
+    spread = F.nullif(F.stddev_samp("car"), F.lit(0.0))
+    return abnormal_returns(aligned).dropna(subset=["index_name", "event_type"]).groupBy("rel_day", "index_name", "event_type").agg(
+        F.count("*").alias("n_events"), F.avg("abnormal").alias("mean_abnormal"), F.avg("car").alias("mean_car"),
+        (F.avg("car") * F.sqrt(F.count("*")) / spread).alias("t_stat"),
+    )
+
+
+def day1_closes(features: DataFrame) -> DataFrame:
+    """Each event's close on its first bar on or after the effective date."""
+    return features.where("date >= effective").groupBy(*EVENT_KEY).agg(F.min_by("close", "date").alias("day1_close"))

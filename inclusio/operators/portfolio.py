@@ -18,10 +18,10 @@ The cost formulas follow the study's conventions on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inclusio.operators.rates import DEFAULT_TRAILING, asof_rate, trailing_rate_sum
+from inclusio.operators.rates import DEFAULT_TRAILING, rate_days
 from inclusio.sources.prices import EVENT_KEY
 
 DEFAULT_CAP = 5_000_000.0
@@ -99,7 +99,7 @@ def select_trades(panel: DataFrame, runs: DataFrame, study: str) -> DataFrame:
         "exclude_indices", only.alias("_only"), _guard_side(F.col("side")).alias("side"), *RUN_PARAMS,
     )
     p = panel.select(
-        *EVENT_KEY, "date", "open", "close", "volume", "adv", "volatility", "index_name", "event_type", "day_n",
+        *EVENT_KEY, "date", "open", "close", "volume", "adv", "volatility", "index_name", "sector", "event_type", "day_n",
         *(["prev_close", "prev_close_6"] if study == "reversion" else []),
     )
     if study != "reversion":
@@ -110,15 +110,20 @@ def select_trades(panel: DataFrame, runs: DataFrame, study: str) -> DataFrame:
         & (r["_type"].isNull() | (p["event_type"] == r["_type"]))
         & (r["_only"].isNull() | p["index_name"].isNull() | (p["index_name"] == r["_only"]))
     )
-    joined = p.join(F.broadcast(r), cond, "inner")
+    return with_entry(p.join(F.broadcast(r), cond, "inner"), study)
+
+
+def with_entry(rows: DataFrame, study: str) -> DataFrame:
+    """Trades from panel rows that carry their run's columns: adds the entry
+    price and the price that slippage starts from."""
     if study == "momentum":
         entry, impact = F.col("open"), F.col("open")
     else:
         entry = F.when(F.col("side") == "short", F.col("prev_close_6")).otherwise(F.col("prev_close"))
         impact = F.col("prev_close")
-    return joined.select(
+    return rows.select(
         "run_id", "config_id", "study", *EVENT_KEY, "date", "open", "close", "volume", "adv", "volatility",
-        "index_name", "event_type", "side", "prev_close", "prev_close_6",
+        "index_name", "sector", "event_type", "side", "prev_close", "prev_close_6",
         entry.alias("entry"), impact.alias("impact_price"), *RUN_PARAMS,
     )
 
@@ -129,12 +134,11 @@ def size_trades(trades: DataFrame) -> DataFrame:
     commission of each trade.  Shares stay fractional."""
     raw_shares = F.least(F.col("adv") * F.lit(LIQUIDITY_SHARE), F.col("volume").cast("double"))
     raw = trades.withColumn("_shares", raw_shares).withColumn("_pos", F.col("_shares") * F.col("entry"))
-    # One row per run and trading day: bounded by the run table times the
-    # calendar, not by the number of trades, so it is broadcast and the
-    # trades are never shuffled by date (a busy rebalance date stays spread).
+    # One row per run and trading day.  Spark broadcasts this table unless it
+    # is large, and then the trades are not shuffled by date.
     totals = raw.groupBy("run_id", "date").agg(F.sum("_pos").alias("_total"))
     scale = F.when(F.col("_total") > F.col("cap"), F.col("cap") / F.col("_total")).otherwise(F.lit(1.0))
-    sized = raw.join(F.broadcast(totals), ["run_id", "date"], "inner").withColumn("_scale", scale)
+    sized = raw.join(totals, ["run_id", "date"], "inner").withColumn("_scale", scale)
     sized = sized.withColumn("shares", F.col("_shares") * F.col("_scale")).withColumn(
         "position", F.col("_pos") * F.col("_scale")
     )
@@ -171,8 +175,9 @@ def daily_totals(costed: DataFrame) -> DataFrame:
     )
 
 
-def _charged_slippage(repeat_per_trade: bool):
-    return F.col("_slip_sum") * F.col("n_trades") if repeat_per_trade else F.col("_slip_sum")
+def _charged_slippage(repeat_per_trade: bool | Column) -> Column:
+    repeat = F.lit(repeat_per_trade) if isinstance(repeat_per_trade, bool) else repeat_per_trade
+    return F.col("_slip_sum") * F.when(repeat, F.col("n_trades")).otherwise(1)
 
 
 def daily_slippage(costed: DataFrame, repeat_per_trade: bool = True) -> DataFrame:
@@ -187,15 +192,12 @@ def _with_financing(day: DataFrame, rate_series: DataFrame, k: int) -> DataFrame
     side and position.  Long days pay one night at the rate in force plus
     the long spread; short days pay the trailing k rates plus the borrow
     spread; 0 without a rate."""
-    dates = day.select("date").distinct()
-    # At most one row per calendar day each, so both lookups are broadcast.
-    one = F.broadcast(asof_rate(dates, rate_series).select("date", "rate"))
-    trail = F.broadcast(trailing_rate_sum(dates, rate_series, k).select("date", "rate_sum"))
-    withr = day.join(one, "date", "left").join(trail, "date", "left")
+    # One row per calendar day.
+    withr = day.join(F.broadcast(rate_days(rate_series, k)), "date", "left")
     long_cost = (F.col("rate") / 100 + F.lit(LONG_SPREAD)) / DAYS_PER_YEAR * F.col("position")
     short_cost = (F.col("rate_sum") / 100 + F.lit(k * SHORT_SPREAD)) / DAYS_PER_YEAR * F.col("position")
     financing = F.coalesce(F.when(F.col("side") == "short", short_cost).otherwise(long_cost), F.lit(0.0))
-    return withr.withColumn("financing", financing).drop("rate", "rate_sum")
+    return withr.withColumn("financing", financing).drop("rate_date", "rate", "n_obs", "rate_sum")
 
 
 def daily_financing(costed: DataFrame, rate_series: DataFrame, k: int = DEFAULT_TRAILING) -> DataFrame:
@@ -225,8 +227,10 @@ def for_alphas(day: DataFrame, alphas: list[float]) -> DataFrame:
     )
 
 
-def ledger_of_days(day: DataFrame, rate_series: DataFrame, k: int = DEFAULT_TRAILING, repeat_per_trade: bool = True) -> DataFrame:
-    """The ledger (see ``ledger``) from the rows of ``daily_totals``."""
+def ledger_of_days(day: DataFrame, rate_series: DataFrame, k: int = DEFAULT_TRAILING,
+                   repeat_per_trade: bool | Column = True) -> DataFrame:
+    """The ledger (see ``ledger``) from the rows of ``daily_totals``;
+    ``repeat_per_trade`` may be a column, to differ between runs."""
     day = _with_financing(day.withColumn("slippage", _charged_slippage(repeat_per_trade)), rate_series, k)
     net = F.col("gross_pnl") - F.col("commission") - F.col("slippage") - F.col("financing")
     run_order = Window.partitionBy("run_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
@@ -293,3 +297,78 @@ def drawdown_episodes(ledgers: DataFrame) -> DataFrame:
         (F.max("peak") - F.min("cum_net_pnl")).alias("depth"),
         F.count("*").alias("n_days"),
     ).drop("run")
+
+
+# --- how a result comes about ------------------------------------------------
+
+CONVENTIONS = ["default", "slippage_once", "slippage_entry", "day1_entry", "average_capital"]
+
+
+def convention_results(trades: DataFrame, day1_closes: DataFrame, rate_series: DataFrame) -> DataFrame:
+    """Results of each portfolio under each accounting convention.
+
+    Every convention changes one thing: ``slippage_once`` charges a day's
+    slippage once, not per trade; ``slippage_entry`` starts slippage from the
+    entry price; ``day1_entry`` lets reversion trades enter at the event's close
+    in ``day1_closes`` (``day1_close`` per event key); ``average_capital`` divides
+    the annualised return by the mean position, not the total.  Two of them
+    only read the default's ledger days in another way, so trades are priced
+    three times in one plan, not five times.
+    """
+    priced = F.explode(F.array(*map(F.lit, ("default", "slippage_entry", "day1_entry"))))
+    at_day1 = (F.col("convention") == "day1_entry") & (F.col("study") == "reversion")
+    each = (
+        trades.join(day1_closes, EVENT_KEY, "left").withColumn("convention", priced)
+        .withColumn("run_id", F.concat_ws("|", "config_id", "convention"))
+        .withColumn("impact_price", F.when(F.col("convention") == "slippage_entry", F.col("entry")).otherwise(F.col("impact_price")))
+        .withColumn("entry", F.when(at_day1, F.col("day1_close")).otherwise(F.col("entry")))
+    )
+    read_anew = F.when(F.col("convention") == "default", F.array(*map(F.lit, ("default", "slippage_once", "average_capital"))))
+    days = (
+        daily_totals(with_slippage(size_trades(each)))
+        .withColumn("convention", F.substring_index("run_id", "|", -1))
+        .withColumn("convention", F.explode(F.coalesce(read_anew, F.array("convention"))))
+        .withColumn("run_id", F.concat_ws("|", "config_id", "convention"))
+    )
+    once = F.col("convention") == "slippage_once"
+    found = metrics(ledger_of_days(days, rate_series, repeat_per_trade=~once)).withColumn("convention", F.substring_index("run_id", "|", -1))
+    # The mean position is the total over the number of days.
+    base = F.when(F.col("convention") == "average_capital", F.col("n_days")).otherwise(1)
+    return found.select("config_id", "convention", "final_cum_net_pnl", "sharpe_ratio", (F.col("annualized_return") * base).alias("annualized_return"))
+
+
+def pnl_attribution(sized: DataFrame) -> DataFrame:
+    """Each portfolio's trades, wins and results by year, index, sector and
+    event type, and in total.  Grouping sets give all of them in one pass;
+    trades with a null value form a row of their own."""
+    dimensions = ["year", "index_name", "sector", "event_type"]
+    won = F.when(F.col("side") == "short", F.col("close") < F.col("entry")).otherwise(F.col("close") > F.col("entry"))
+    rows = sized.withColumn("year", F.date_format("date", "yyyy")).withColumn("won", won)
+    sets = [["config_id"], *(["config_id", d] for d in dimensions)]
+    name, value = F.lit("total"), F.lit("all")
+    for d in dimensions:
+        name = F.when(F.grouping(d) == 0, F.lit(d)).otherwise(name)
+        value = F.when(F.grouping(d) == 0, F.col(d)).otherwise(value)
+    grouped = rows.groupingSets(sets, "config_id", *dimensions).agg(
+        name.alias("dimension"), value.alias("value"), F.count("*").alias("n_trades"), F.count(F.when(F.col("won"), 1)).alias("n_wins"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("position", "gross_pnl", "commission")],
+    )
+    return grouped.select("config_id", "dimension", "value", "n_trades", "n_wins", "position", "gross_pnl", "commission")
+
+
+#: Bars before its exit bar on which a trade is held already.
+HELD_BEFORE = {"momentum": 0, "long": 1, "short": 6}
+
+
+def capital_in_use(sized: DataFrame, features: DataFrame, cap: float = DEFAULT_CAP) -> DataFrame:
+    """Per portfolio and day: the trades held, their positions at entry value,
+    and these over the cap.  A trade is held on its event's own bars from
+    entry to exit; trades without a position are left out."""
+    longest = max(HELD_BEFORE.values())
+    bars = Window.partitionBy(*EVENT_KEY).orderBy("date").rowsBetween(-longest, 0)
+    dates = features.select(*EVENT_KEY, "date", F.collect_list("date").over(bars).alias("dates"))
+    held = F.when(F.col("study") == "momentum", HELD_BEFORE["momentum"]).when(F.col("side") == "short", HELD_BEFORE["short"]).otherwise(HELD_BEFORE["long"]) + 1
+    days = sized.where("position is not null").join(dates, [*EVENT_KEY, "date"]).select(
+        "config_id", "position", F.explode(F.slice("dates", -F.least(held, F.size("dates")), held)).alias("date")
+    )
+    return days.groupBy("config_id", "date").agg(F.count("*").alias("n_open"), F.sum("position").alias("capital")).withColumn("cap_use", F.col("capital") / cap)

@@ -1,8 +1,8 @@
 """Overnight financing rates: cleaning and as-of lookups.
 
-The rate series has at most one row per calendar day, and the trade dates
-looked up against it are distinct calendar days too, so the date-ordered
-windows here run over calendar-sized tables, never over trade rows.
+The rate series has at most one row per calendar day.  It is spread out to
+one row for every day on which a rate is in force, so looking up a date is a
+plain join with a calendar-sized table, and the dates are never gathered.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_TRAILING = 6
 
+#: A century: rates have no limit of staleness.
+LAST_RATE_DAYS = 36_525
+
 
 def rate_series(raw: DataFrame) -> DataFrame:
     """Typed, date-ordered rate observations; unparsable rows (such as '.')
@@ -25,25 +28,6 @@ def rate_series(raw: DataFrame) -> DataFrame:
     return per_day.withColumn("obs_n", F.row_number().over(Window.orderBy("date")).cast("int"))
 
 
-def _asof(dates: DataFrame, series: DataFrame, carry: list[str]) -> DataFrame:
-    """For each date, the carried columns of the latest series row dated on
-    or before it (nulls when there is none)."""
-    series_rows = series.select(
-        F.col("date"), F.lit(0).alias("_is_query"), F.struct(F.col("date").alias("rate_date"), *carry).alias("_obs")
-    )
-    query_rows = dates.select("date").distinct().select(
-        "date", F.lit(1).alias("_is_query"), F.lit(None).cast(series_rows.schema["_obs"].dataType).alias("_obs")
-    )
-    ordered = Window.orderBy("date", "_is_query").rowsBetween(Window.unboundedPreceding, 0)
-    both = series_rows.unionByName(query_rows).withColumn("_last", F.last("_obs", ignorenulls=True).over(ordered))
-    return both.where(F.col("_is_query") == 1).select("date", "_last.*")
-
-
-def asof_rate(dates: DataFrame, series: DataFrame) -> DataFrame:
-    """The rate in force on each date: the latest observation on or before it."""
-    return _asof(dates, series, [F.col("rate")]).select("date", "rate_date", "rate")
-
-
 def trailing_rate_sums(series: DataFrame, k: int = DEFAULT_TRAILING) -> DataFrame:
     """Per observation, the sum of the last k observations up to it; with
     only m < k of them the earliest counts k - m extra times."""
@@ -56,10 +40,25 @@ def trailing_rate_sums(series: DataFrame, k: int = DEFAULT_TRAILING) -> DataFram
     )
 
 
+def rate_days(series: DataFrame, k: int = DEFAULT_TRAILING) -> DataFrame:
+    """One row for each day from the first observation on: the date and rate
+    in force (``rate_date``, ``rate``) and the trailing sum of the last ``k``
+    observations (``n_obs``, ``rate_sum``).  The last observation holds for
+    ``LAST_RATE_DAYS``."""
+    last_day = F.coalesce(F.date_sub(F.lead("date").over(Window.orderBy("date")), 1), F.date_add("date", LAST_RATE_DAYS))
+    held = series.join(trailing_rate_sums(series, k), "date").withColumn("last_day", last_day)
+    days = F.explode(F.sequence("date", "last_day")).alias("date")
+    return held.select(days, F.col("date").alias("rate_date"), "rate", "n_obs", "rate_sum")
+
+
+def asof_rate(dates: DataFrame, series: DataFrame) -> DataFrame:
+    """The rate in force on each date: the latest observation on or before it."""
+    return dates.select("date").distinct().join(F.broadcast(rate_days(series)), "date", "left").select("date", "rate_date", "rate")
+
+
 def trailing_rate_sum(dates: DataFrame, series: DataFrame, k: int = DEFAULT_TRAILING) -> DataFrame:
     """Per date, the trailing sum of the last k rate observations on or before it."""
-    sums = trailing_rate_sums(series, k)
-    found = _asof(dates, sums, [F.col("n_obs"), F.col("rate_sum")])
+    found = dates.select("date").distinct().join(F.broadcast(rate_days(series, k)), "date", "left")
     return found.select("date", F.coalesce("n_obs", F.lit(0)).alias("n_obs"), "rate_sum")
 
 

@@ -474,3 +474,49 @@ def drawdown_episodes(spark: SparkSession, base: str) -> DataFrame:
     """Each portfolio's losing stretches from peak to recovery."""
     s = Study(spark, base)
     return portfolio.drawdown_episodes(s.ledgers(s.runs))
+
+
+# --- what lies behind the results -----------------------------------------
+
+def abnormal_return_study(spark: SparkSession, base: str) -> DataFrame:
+    """How added stocks move after the announcement beyond what their
+    benchmark fund explains."""
+    return panels.abnormal_return_study(Study(spark, base).aligned)
+
+
+def convention_sensitivity(spark: SparkSession, base: str) -> DataFrame:
+    """Each portfolio's result under each accounting convention."""
+    s = Study(spark, base)
+    return portfolio.convention_results(s.trades(s.runs), panels.day1_closes(s.features), s.rate_series)
+
+
+def pnl_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Each portfolio's trading result by year, index, sector and event type."""
+    s = Study(spark, base)
+    return portfolio.pnl_attribution(portfolio.size_trades(s.trades(s.runs)))
+
+
+def capital_in_use(spark: SparkSession, base: str) -> DataFrame:
+    """Capital that each portfolio ties up per day when holdings overlap."""
+    s = Study(spark, base)
+    return portfolio.capital_in_use(portfolio.size_trades(s.trades(s.runs)), s.features)
+
+
+def walk_forward_selection(spark: SparkSession, base: str, min_count: int = 50) -> DataFrame:
+    """Results of reversion cohorts traded in the year after they were picked
+    from all earlier years' data, each as a portfolio of its own."""
+    s = Study(spark, base)
+    stats = cohorts.means_before_each_year(s.reversion_panel)
+    picked = cohorts.reversion_candidates(stats, min_count, within=["year"])
+    # Few rows, read by the trades and by the result.
+    picked = picked.withColumn("config_id", F.concat_ws("|", "year", *cohorts.COHORT, "side")).checkpoint()
+    runs = portfolio.runs_from_configs(picked).select("run_id", "config_id", "year", *cohorts.COHORT, "side", *portfolio.RUN_PARAMS)
+    rows = s.reversion_panel.withColumn("year", F.year("date")).join(runs, ["year", *cohorts.COHORT])
+    trades = portfolio.with_entry(rows.withColumn("study", F.lit("reversion")), "reversion")
+    days = portfolio.daily_totals(portfolio.with_slippage(portfolio.size_trades(trades))).checkpoint()
+    n_trades = days.groupBy("config_id").agg(F.sum("n_trades").alias("n_trades"))
+    results = portfolio.metrics(portfolio.ledger_of_days(days, s.rate_series))
+    return picked.join(results, "config_id").join(n_trades, "config_id").select(
+        "year", *cohorts.COHORT, "side", F.col("count").alias("train_count"), F.col("mean").alias("train_mean"),
+        "n_trades", "final_cum_net_pnl", "sharpe_ratio",
+    )

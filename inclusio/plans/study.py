@@ -95,7 +95,7 @@ class Study:
     @cached_property
     def parts(self) -> DataFrame:
         return self.stage(
-            "parsed_pages", lambda: page_src.parsed_pages(self.release_pages)
+            "parsed_pages", lambda: page_src.parsed_pages(tables.spread(self.release_pages, "page_id"))
         )
 
     @cached_property

@@ -39,36 +39,32 @@ def price_file_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def keyed_lines(lines: DataFrame) -> DataFrame:
-    """Lines of valid price files with their event key and UTC trade date;
-    lines whose bar time does not parse are left out.  Both come from
-    per-row expressions, so this step needs no shuffle; the file name is
-    split once per line into an array that the key fields are read from."""
-    split = lines.select(
-        "file_name", price_file_parts(F.col("file_name")).alias("_parts"),
-        utc_bar_date(F.col("bar_time")).alias("date"), *BAR_VALUES,
-    ).where(F.col("_parts").isNotNull() & F.col("date").isNotNull())
-    return split.select("file_name", *event_key_from_parts(F.col("_parts")), "date", *BAR_VALUES).where(
-        F.col("announced").isNotNull() & F.col("effective").isNotNull()
-    )
-
-
-def merge_bars(keyed: DataFrame) -> DataFrame:
-    """One row per event key and date: the non-null (smallest) value of each
-    column over repeated lines.
-
-    The rows are first hash-partitioned by event key.  That one exchange
-    also serves the merge (its keys include the event key), the join to
-    event windows and every per-event window function downstream, so the
-    bar table is shuffled once.
-    """
+def event_lines(lines: DataFrame) -> DataFrame:
+    """Lines of valid price files with the event key from their file's name,
+    which is split once per line."""
+    split = lines.select(price_file_parts(F.col("file_name")).alias("_parts"), "bar_time", *BAR_VALUES).where(F.col("_parts").isNotNull())
+    keyed = split.select(*event_key_from_parts(F.col("_parts")), "bar_time", *BAR_VALUES)
+    return keyed.where(F.col("announced").isNotNull() & F.col("effective").isNotNull())
+
+
+def merged_bars(lines: DataFrame) -> DataFrame:
+    """One row per event key and UTC trade date of ``event_lines``: the non-null
+    (smallest) value of each column over repeated lines.  Lines whose bar time
+    does not parse are left out."""
     aggs = [F.min(c).alias(c) for c in BAR_VALUES]
-    return keyed.repartition(*EVENT_KEY).groupBy(*EVENT_KEY, "date").agg(*aggs)
+    dated = lines.withColumn("date", utc_bar_date(F.col("bar_time"))).groupBy(*EVENT_KEY, "date").agg(F.count("date").alias("_n"), *aggs)
+    return dated.where(F.col("_n") > 0).select(*EVENT_KEY, "date", *BAR_VALUES)
 
 
 def event_price_ingest(lines: DataFrame) -> DataFrame:
-    """Typed, deduplicated bars keyed by (ticker, announced, effective, date)."""
-    return merge_bars(keyed_lines(lines)).select(*EVENT_KEY, "date", *BAR_VALUES)
+    """Typed, deduplicated bars keyed by (ticker, announced, effective, date).
+
+    The lines are hash-partitioned by event key before their times are parsed,
+    so parsing is spread evenly however the lines are stored.  That one exchange
+    also serves the merge (its keys include the event key), the join to event
+    windows and every per-event window function downstream.
+    """
+    return merged_bars(event_lines(lines).repartition(*EVENT_KEY))
 
 
 def required_columns_check(lines: DataFrame, required: list[str] | None = None) -> DataFrame:

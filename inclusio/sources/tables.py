@@ -43,3 +43,10 @@ def index_benchmarks(spark: SparkSession, base: str) -> DataFrame:
 
 def portfolio_configs(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, PORTFOLIO_CONFIGS)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """A stored table whose rows are costly to work on, dealt out to all cores
+    if it lies in fewer files than there are cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if len(df.inputFiles()) < cores else df

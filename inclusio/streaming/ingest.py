@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from inclusio.operators import announcements as ann_ops
 from inclusio.operators.events import META_COLUMNS
 from inclusio.sources.pages import parsed_pages
-from inclusio.sources.prices import BAR_VALUES, EVENT_KEY, keyed_lines
+from inclusio.sources.prices import BAR_VALUES, EVENT_KEY, event_lines, merged_bars
 from inclusio.sources.saved_tables import KeyedTable
 
 PAGE_SCHEMA = T.StructType([
@@ -170,7 +170,7 @@ def start_price_stream(
     table = bar_table(spark, table_dir, buckets)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        new = _merged_bars(keyed_lines(batch)).persist()
+        new = merged_bars(event_lines(batch)).persist()
         table.update(new, lambda old: _merged_bars(old.unionByName(new)))
         new.unpersist()
 

@@ -52,7 +52,7 @@ def test_asof_and_trailing(spark):
 
 PANEL = ("ticker string, announced date, effective date, date date, open double, close double, volume bigint, "
          "adv double, volatility double, index_name string, event_type string, day_n int, "
-         "prev_close double, prev_close_6 double")
+         "prev_close double, prev_close_6 double, sector string")
 
 CONFIGS = [
     ("M1", "momentum", ["DJIA"], 1, "Corporate Action", "long"),
@@ -78,7 +78,7 @@ def _panel_rows(seed):
         adv = rnd.choice([None, 0.0, rnd.uniform(50_000, 9_000_000), rnd.uniform(5e7, 9e7)])
         vty = rnd.choice([None, rnd.uniform(0.005, 0.05)])
         rows.append((f"T{e}", d - dt.timedelta(days=20), d - dt.timedelta(days=n), d, o, c, vol, adv, vty, idx, typ,
-                     n, c * rnd.uniform(0.9, 1.1), c * rnd.uniform(0.9, 1.1)))
+                     n, c * rnd.uniform(0.9, 1.1), c * rnd.uniform(0.9, 1.1), [None, "Energy", "Utilities"][e % 3]))
     return rows
 
 
@@ -193,7 +193,7 @@ def test_cap_and_costs_parameters(spark):
 
 
 def test_long_and_short_gross_are_opposite(spark):
-    rows = [r[:12] + (r[4], r[4]) for r in _panel_rows(4)]  # equal entry prices on both sides
+    rows = [r[:12] + (r[4], r[4], r[14]) for r in _panel_rows(4)]  # equal entry prices on both sides
     panel = spark.createDataFrame(rows, PANEL)
     confs = [("L", "reversion", [], 1, None, "long"), ("S", "reversion", [], 1, None, "short")]
     runs = portfolio.runs_from_configs(spark.createDataFrame(confs, CONFIG_SCHEMA))
@@ -267,3 +267,69 @@ def test_slippage_for_several_alphas(spark):
     costed = spark.createDataFrame(trades, columns).withColumn("date", F.lit("2024-01-02").cast("date"))
     days = portfolio.for_alphas(portfolio.daily_totals(costed), [0.1, 0.4])
     assert_same_rows(days.select("run_id", "alpha", "n_trades", "position", "_slip_sum").collect(), [("r|0.1", 0.1, 3, 30.0, 0.5), ("r|0.4", 0.4, 3, 30.0, 2.0)])
+
+
+def _trades(spark, rows, **kw):
+    panel = spark.createDataFrame(rows, PANEL)
+    runs = portfolio.runs_from_configs(spark.createDataFrame(CONFIGS, CONFIG_SCHEMA), **kw)
+    return portfolio.select_trades(panel, runs, "momentum").unionByName(portfolio.select_trades(panel, runs, "reversion"))
+
+
+def test_each_convention_changes_one_thing(spark):
+    trades, series = _trades(spark, _panel_rows(6)).persist(), _series(spark)
+    closes = trades.groupBy("ticker", "announced", "effective").agg((F.first("close") * 1.5).alias("day1_close"))
+
+    def alone(priced, **options):
+        return {r.config_id: (r.final_cum_net_pnl, r.sharpe_ratio, r.annualized_return, r.n_days) for r in portfolio.metrics(
+            portfolio.ledger(portfolio.with_slippage(portfolio.size_trades(priced)), series, **options)).collect()}
+
+    at_close = trades.join(closes, ["ticker", "announced", "effective"]).withColumn(
+        "entry", F.when(F.col("study") == "reversion", F.col("day1_close")).otherwise(F.col("entry")))
+    plain = alone(trades)
+    want = {
+        "default": plain,
+        "slippage_once": alone(trades, repeat_per_trade=False),
+        "slippage_entry": alone(trades.withColumn("impact_price", F.col("entry"))),
+        "day1_entry": alone(at_close),
+        "average_capital": {c: (p, s, None if a is None else a * n, n) for c, (p, s, a, n) in plain.items()},
+    }
+    got = portfolio.convention_results(trades, closes, series).collect()
+    assert_same_rows(got, [(c, name, *values[:3]) for name, found in want.items() for c, values in found.items()])
+    changed = {name: {c for c in plain if found[c][:3] != pytest.approx(plain[c][:3], nan_ok=True)} for name, found in want.items()}
+    assert changed["slippage_entry"] <= {"R1"} and changed["day1_entry"] <= {"R1", "R2"}  # shorts; reversion trades
+    assert changed["slippage_once"] and changed["day1_entry"] and changed["average_capital"] and not changed["default"]
+
+
+def test_attribution_adds_up(spark):
+    sized = portfolio.size_trades(_trades(spark, _panel_rows(7))).persist()
+    want = {}
+    for r in sized.collect():
+        won = r.entry is not None and (r.close < r.entry if r.side == "short" else r.close > r.entry)
+        for key in (("total", "all"), ("year", str(r.date.year)), ("index_name", r.index_name), ("sector", r.sector), ("event_type", r.event_type)):
+            sums = want.setdefault((r.config_id, *key), [0, 0, 0.0, 0.0, 0.0])
+            for i, v in enumerate((1, int(won), r.position, r.gross_pnl, r.commission)):
+                sums[i] += v or 0
+    got = portfolio.pnl_attribution(sized).collect()
+    assert_same_rows(got, [(*k, *v) for k, v in want.items()])
+    assert any(r.value is None for r in got)
+
+
+def test_capital_counts_open_trades_day_by_day(spark):
+    days = [D(2022, 1, 3) + dt.timedelta(days=i) for i in range(0, 24, 2)]
+    bars = [(t, D(2022, 1, 1), D(2022, 1, 5), d) for t in "AB" for d in (days if t == "A" else days[::2])]
+    # Made-up trades: one without a position, and one whose event has few bars before it.
+    trades = [("M", "momentum", "long", "A", 5, 10.0), ("L", "reversion", "long", "A", 5, 20.0), ("L", "reversion", "long", "B", 4, 5.0),
+              ("S", "reversion", "short", "A", 8, 40.0), ("S", "reversion", "short", "A", 9, 2.0), ("S", "reversion", "short", "B", 2, 1.0),
+              ("S", "reversion", "short", "B", 5, None)]
+    own = {t: [b[3] for b in bars if b[0] == t] for t in "AB"}
+    want = {}
+    for c, study, side, t, at, position in trades:
+        back = 0 if study == "momentum" else 6 if side == "short" else 1
+        for d in own[t][max(0, at - back) : at + 1] if position is not None else []:
+            n, capital = want.get((c, d), (0, 0.0))
+            want[c, d] = (n + 1, capital + position)
+    key = "ticker string, announced date, effective date, date date"
+    sized = spark.createDataFrame([(t, D(2022, 1, 1), D(2022, 1, 5), own[t][at], c, study, side, p) for c, study, side, t, at, p in trades],
+                                  f"{key}, config_id string, study string, side string, position double")
+    got = portfolio.capital_in_use(sized, spark.createDataFrame(bars, key), cap=10.0).collect()
+    assert_same_rows(got, [(c, d, n, x, x / 10) for (c, d), (n, x) in want.items()])
