@@ -35,6 +35,7 @@ RANKED_PARTS = 64
 
 ENTRY = [("fingerprint", np.uint64), ("check", np.uint16), ("n", np.uint32), ("place", np.uint32)]
 KEY = ["fingerprint", "check"]
+BLOCKS = "size int, part int, entries binary"
 
 
 class Runs:
@@ -119,18 +120,23 @@ def unpacked(data) -> list[np.ndarray]:
     return out
 
 
-def _count(longest: int, groups: int):
+def blocks(size: int, entries: tuple[np.ndarray, ...], groups: int):
+    """Sorted entries of runs of one size, as one row for each of ``groups``
+    equal ranges of fingerprints."""
     width = -(-(1 << 64) // groups)
     edges = np.array([g * width for g in range(1, groups)], np.uint64)
+    cuts = [0, *np.searchsorted(entries[0], edges), len(entries[0])]
+    for g, (i, j) in enumerate(zip(cuts, cuts[1:])):
+        if i < j:
+            data = packed(tuple(e[i:j] for e in entries))
+            yield pa.RecordBatch.from_arrays([pa.array([size], pa.int32()), pa.array([g], pa.int32()), pa.array([data], pa.binary())], ["size", "part", "entries"])
+
 
-    def blocks(held):
+def _count(longest: int, groups: int):
+    def added(held):
         for size, parts in enumerate(held):
             f, c, place = map(np.concatenate, zip(*parts))
-            entries = added_up(f, c, None, place)
-            cuts = [0, *np.searchsorted(entries[0], edges), len(entries[0])]
-            found = [(g, packed(tuple(e[i:j] for e in entries))) for g, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
-            for g, data in found:
-                yield pa.RecordBatch.from_arrays([pa.array([size], pa.int32()), pa.array([g], pa.int32()), pa.array([data], pa.binary())], ["size", "part", "entries"])
+            yield from blocks(size, added_up(f, c, None, place), groups)
 
     def run(batches):
         hashes = _hashes()
@@ -144,22 +150,25 @@ def _count(longest: int, groups: int):
                     held[size].append((*runs.keys(first, size), places[i:j][runs.doc[first]].astype(np.uint32)))
                     n += len(first)
                 if n > HELD:
-                    yield from blocks(held)
+                    yield from added(held)
                     held, n = [[] for _ in range(longest + 1)], 0
         if n:
-            yield from blocks(held)
+            yield from added(held)
 
     return run
 
 
-def _frequent(min_count: int):
-    def run(blocks: pa.Table) -> pa.Table:
-        f, c, n, place = added_up(*map(np.concatenate, zip(*(unpacked(b.as_buffer()) for b in blocks.column("entries").combine_chunks()))))
+def frequent_entries(counted: DataFrame, min_count: int) -> DataFrame:
+    """Add up the rows of :func:`blocks` from all tasks.  Entries that occur
+    ``min_count`` times or more stay."""
+
+    def run(group: pa.Table) -> pa.Table:
+        f, c, n, place = added_up(*map(np.concatenate, zip(*(unpacked(b.as_buffer()) for b in group.column("entries").combine_chunks()))))
         kept = n >= min_count
-        size = np.full(kept.sum(), blocks.column("size")[0].as_py(), np.int32)
+        size = np.full(kept.sum(), group.column("size")[0].as_py(), np.int32)
         return pa.table({"size": size, "fingerprint": f[kept].view(np.int64), "check": c[kept].astype(np.int32), "n": n[kept], "place": place[kept].astype(np.int64)})
 
-    return run
+    return counted.groupBy("size", "part").applyInArrow(run, "size int, fingerprint long, check int, n long, place long")
 
 
 CUTS = "lang string, phrase string, size int, seed long, fingerprint long, check int, a long, k int, left_fingerprint long, left_check int, right_fingerprint long, right_check int"
@@ -243,8 +252,8 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, covered
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     frequent_path, cuts_path = run_dir(spark, "frequent-phrases"), run_dir(spark, "phrase-cuts")
-    blocks = texts.select("text", "seed", "place").mapInArrow(_count(longest, size // GROUP_BYTES + 1), "size int, part int, entries binary")
-    blocks.groupBy("size", "part").applyInArrow(_frequent(min_count), "size int, fingerprint long, check int, n long, place long").write.parquet(frequent_path)
+    counted = texts.select("text", "seed", "place").mapInArrow(_count(longest, size // GROUP_BYTES + 1), BLOCKS)
+    frequent_entries(counted, min_count).write.parquet(frequent_path)
     frequent = spark.read.parquet(frequent_path)
 
     wanted = frequent.where("size > 1").groupBy("place").agg(F.collect_list(F.struct(*KEY, "n")).alias("wanted"))
