@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inclusio.functions.dates import encode_price_file_name
+from inclusio.operators.quantiles import exact_percentiles
 from inclusio.sources.prices import EVENT_KEY, price_file_names
 
 DEFAULT_AS_OF = "2025-01-15"
@@ -168,3 +169,74 @@ def index_change_calendar(announcements: DataFrame, pages: DataFrame) -> DataFra
         F.sum(F.when(F.col("action") == "Deletion", 1).otherwise(0)).cast("bigint").alias("deletions"),
         F.count_distinct("ticker").alias("distinct_tickers"),
     )
+
+
+def attrition(additions: DataFrame, events: DataFrame, features: DataFrame, index_map: DataFrame,
+              momentum: DataFrame, reversion: DataFrame) -> DataFrame:
+    """Each addition row with the first reason why it is not in a study's
+    panel, one column per study; null where the event is in it.
+
+    ``events`` are the first rows of each event key.  What can stop an event
+    later is read from its bars in one pass."""
+    mapped = index_map.where("etf <> 'Skip'").select("index_name", F.lit(True).alias("mapped"))
+    bars = features.groupBy(*EVENT_KEY).agg(
+        F.first("index_name").alias("index_name"),
+        F.max((F.col("date") > F.col("announced")) & (F.col("date") <= F.col("effective"))).alias("between"),
+        F.max(F.col("date") >= F.col("effective")).alias("after"),
+    ).join(F.broadcast(mapped), "index_name", "left").drop("index_name")
+    kept = [panel.select(*EVENT_KEY).distinct().withColumn(name, F.lit(True)) for name, panel in (("in_momentum", momentum), ("in_reversion", reversion))]
+    first = events.select(*EVENT_KEY, F.struct("page_id", "row_pos").alias("first_row"))
+    rows = additions.select("page_id", "row_pos", *EVENT_KEY)
+    for table in (first, bars, *kept):
+        rows = rows.join(table, EVENT_KEY, "left")
+    early = (
+        F.when(F.col("ticker").isNull() | F.col("announced").isNull() | F.col("effective").isNull(), "no_key")
+        .when(F.col("first_row") != F.struct("page_id", "row_pos"), "repeated")
+        .when(F.col("after").isNull(), "no_prices")
+    )
+    return rows.select(
+        "page_id", "row_pos", *EVENT_KEY,
+        early.when(~F.col("between"), "no_window").when(F.col("in_momentum").isNull(), "incomplete").alias("momentum_stop"),
+        early.when(F.col("mapped").isNull(), "no_benchmark").when(~F.col("after"), "no_window")
+        .when(F.col("in_reversion").isNull(), "incomplete").alias("reversion_stop"),
+    )
+
+
+def membership_history(announcements: DataFrame) -> DataFrame:
+    """Spells of index membership, from the changes of each ticker in each
+    index by effective date (deletions first on one day).
+
+    A change that repeats the one before it changes nothing.  A pair's first
+    change may be a deletion: the stock was a member before the data begins."""
+    named = (F.trim("ticker") != "") & (F.trim("index_name") != "") & F.col("effective").isNotNull()
+    changes = announcements.where(named & F.col("action").isin("Addition", "Deletion")).select(
+        "ticker", "index_name", "effective", (F.col("action") == "Addition").alias("joins")
+    ).distinct()
+    order = Window.partitionBy("ticker", "index_name").orderBy("effective", "joins")
+    real = changes.withColumn("was", F.lag("joins").over(order)).where("was is null or was <> joins")
+    spells = real.select(
+        "ticker", "index_name", "joins", "was",
+        F.when(F.col("joins"), F.col("effective")).alias("joined"),
+        F.when(F.col("joins"), F.lead("effective").over(order)).otherwise(F.col("effective")).alias("left_on"),
+    )
+    return spells.where("joins or was is null").select("ticker", "index_name", "joined", "left_on")
+
+
+def volume_surge_study(features: DataFrame) -> DataFrame:
+    """Volume around the effective date over the event's normal volume, which
+    is its mean up to the announcement, per day, index and event type.  Day 0
+    is the event's first bar on or after the effective date."""
+    w, whole = event_window(), Window.partitionBy(*EVENT_KEY)
+    normal = (F.col("date") <= F.col("announced")) & (F.col("date") < F.col("effective"))
+    early = F.col("date") < F.col("effective")
+    bars = features.select(
+        *EVENT_KEY, "index_name", "event_type", "volume", normal.alias("is_normal"),
+        (F.row_number().over(w) - 1 - F.count(F.when(early, 1)).over(whole)).cast("int").alias("rel_day"),
+        F.count(F.when(~early, 1)).over(whole).alias("n_after"),
+        F.avg(F.when(normal, F.col("volume"))).over(whole).alias("usual"),
+    )
+    measured = bars.where("not is_normal and n_after > 0 and usual > 0 and volume is not null").dropna(subset=["index_name", "event_type"])
+    ratios = measured.withColumn("ratio", F.col("volume") / F.col("usual"))
+    keys = ["rel_day", "index_name", "event_type"]
+    found = exact_percentiles(ratios, keys, "ratio", [0.5], ["median_ratio"], [F.count("_v").alias("n_events"), F.avg("_v").alias("mean_ratio")])
+    return found.select(*keys, "n_events", "mean_ratio", "median_ratio")

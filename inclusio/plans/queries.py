@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inclusio.operators import announcements as ann_ops
-from inclusio.operators import cohorts, events, panels, portfolio, rates
+from inclusio.operators import cohorts, events, panels, portfolio, rates, significance
 from inclusio.plans import jobs, refresh
 from inclusio.plans.study import Study
 from inclusio.session import job_dir, run_dir
@@ -520,3 +520,32 @@ def walk_forward_selection(spark: SparkSession, base: str, min_count: int = 50)
         "year", *cohorts.COHORT, "side", F.col("count").alias("train_count"), F.col("mean").alias("train_mean"),
         "n_trades", "final_cum_net_pnl", "sharpe_ratio",
     )
+
+
+def event_attrition(spark: SparkSession, base: str) -> DataFrame:
+    """Every announced addition, and what kept it out of each study."""
+    s = Study(spark, base)
+    return events.attrition(s.additions, s.events, s.features, s.index_map, s.momentum_panel, s.reversion_panel)
+
+
+def membership_history(spark: SparkSession, base: str) -> DataFrame:
+    """Which stock belonged to which index, and when."""
+    return events.membership_history(Study(spark, base).announcements)
+
+
+def volume_surge_study(spark: SparkSession, base: str) -> DataFrame:
+    """How far volume rises around the day a stock enters its index."""
+    return events.volume_surge_study(Study(spark, base).features)
+
+
+def cohort_significance(spark: SparkSession, base: str) -> DataFrame:
+    """Which cohorts' mean returns stand out from chance, per study."""
+    s = Study(spark, base)
+    momentum = significance.cohort_significance(s.momentum_panel, "momentum", "mean_ret")
+    return momentum.unionByName(significance.cohort_significance(s.reversion_panel, "reversion", "excess_ret"))
+
+
+def portfolio_confidence(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """How far each portfolio's profit and Sharpe ratio could be luck."""
+    s = Study(spark, base)
+    return significance.portfolio_confidence(s.ledgers(s.runs), seed)
