@@ -48,7 +48,13 @@ def _file_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    return F.transform(F.split(line, ","), lambda x: F.trim(x))
+    """Cells of a line, cut at the commas outside quotes; quotes around a cell
+    are taken off and doubled ones inside it read as one."""
+    def cell(text: Column) -> Column:
+        plain = F.trim(text)
+        return F.when(plain.rlike('(?s)^".*"$'), F.replace(F.substring(plain, F.lit(2), F.length(plain) - 2), F.lit('""'), F.lit('"'))).otherwise(plain)
+
+    return F.transform(F.split(line, ',(?=(?:[^"]*"[^"]*")*[^"]*$)'), cell)
 
 
 def price_csv_headers(

@@ -84,3 +84,12 @@ def test_rate_csv(spark, tmp_path):
     path.write_text("DATE,SOFR\n2022-01-04,.\n2022-01-03,0.05\n2022-01-05,0.06\n")
     series = rates.rate_series(csv_files.read_rate_csv(spark, str(path))).orderBy("date").collect()
     assert [(str(r.date), r.rate, r.obs_n) for r in series] == [("2022-01-03", 0.05, 1), ("2022-01-05", 0.06, 2)]
+
+
+def test_quoted_cells_and_headers(spark, tmp_path):
+    # Made up: quotes around headers, a date with a comma and an empty cell.
+    text = '"Date",Open,"High",Low,Close,"Volume, shares",Volume\n"2022-03-04, 00:00",1.5,"2.5",1,"2","9, or 8",7\n2022-03-05,"",2,1,2,"",8\n'
+    (tmp_path / "A_20220301_20220308_Price_Data.csv").write_text(text)
+    got = csv_files.read_price_csv_folder(spark, str(tmp_path)).orderBy("line_no").select("bar_time", "open", "high", "volume").collect()
+    assert [tuple(r) for r in got] == [("2022-03-04, 00:00", 1.5, 2.5, 7), ("2022-03-05", None, 2.0, 8)]
+    assert csv_files.price_csv_headers(spark, str(tmp_path)).first().headers[5] == "Volume, shares"
