@@ -63,8 +63,7 @@ def run_price_ingest(spark: SparkSession, base: str, out_dir: str, files: int |
     _table(s, out_dir, "files_missing_columns", lambda: prices.required_columns_check(lines))
     return _table(
         s, out_dir, "event_bars",
-        lambda: prices.event_price_ingest(lines).repartition(n, *EVENT_KEY)
-        .sortWithinPartitions(*EVENT_KEY, "date"),
+        lambda: prices.event_price_ingest(lines, n).sortWithinPartitions(*EVENT_KEY, "date"),
         f" in {n} files",
     )
 

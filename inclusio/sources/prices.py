@@ -56,15 +56,16 @@ def merged_bars(lines: DataFrame) -> DataFrame:
     return dated.where(F.col("_n") > 0).select(*EVENT_KEY, "date", *BAR_VALUES)
 
 
-def event_price_ingest(lines: DataFrame) -> DataFrame:
-    """Typed, deduplicated bars keyed by (ticker, announced, effective, date).
+def event_price_ingest(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Typed, deduplicated bars keyed by (ticker, announced, effective, date),
+    in ``partitions`` partitions by event key if given.
 
     The lines are hash-partitioned by event key before their times are parsed,
     so parsing is spread evenly however the lines are stored.  That one exchange
     also serves the merge (its keys include the event key), the join to event
     windows and every per-event window function downstream.
     """
-    return merged_bars(event_lines(lines).repartition(*EVENT_KEY))
+    return merged_bars(event_lines(lines).repartition(*([partitions] if partitions else []), *EVENT_KEY))
 
 
 def required_columns_check(lines: DataFrame, required: list[str] | None = None) -> DataFrame:
