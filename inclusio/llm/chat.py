@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inclusio.llm.arrays import bound, excerpt, text_blocks
 from inclusio.session import shared_dir
 
 
@@ -79,23 +80,25 @@ def conversations(messages: DataFrame, best: int | None = None, learn_from: str
     if best is not None:
         ranked = ranked.where(F.col("branch") <= best)
     head = F.concat(F.lit("<|"), F.regexp_replace(escaped(F.col("m.role")), r"\|", r"|\\"), F.lit("|>\n"))
-    turn = F.struct((-F.col("back")).alias("at"), head.alias("head"), escaped(F.col("m.text")).alias("text"), (F.col("m.role") == learn_from).alias("learn"))
-    joined = turns.join(ranked, ["tree_id", "leaf_id"]).groupBy("tree_id", "leaf_id", "branch").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    tail = "<|end|>\n"
-
-    def step(acc: Column, t: Column) -> Column:
-        start = acc.at + F.length(t.head)
-        span = F.struct(start.alias("start"), F.length(t.text).alias("length"))
-        return F.struct((start + F.length(t.text) + len(tail)).alias("at"), F.when(t.learn, F.concat(acc.out, F.array(span))).otherwise(acc.out).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("out"))
+    pieces = turns.join(ranked, ["tree_id", "leaf_id"]).select(
+        "tree_id", "leaf_id", "branch", (-F.col("back")).alias("at"), head.alias("head"), escaped(F.col("m.text")).alias("text"), (F.col("m.role") == learn_from).alias("learn")
+    )
+    # Where a turn ends in the whole text: the lengths of all turns up to it.
+    so_far = Window.partitionBy("tree_id", "leaf_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    tail, length = "<|end|>\n", F.length("text")
+    end = F.sum(F.length("head") + length + len(tail)).over(so_far).cast("int")
+    placed = pieces.withColumn("start", end - len(tail) - length)
+    span = F.when(F.col("learn"), F.struct("start", length.alias("length")))
+    joined = placed.groupBy("tree_id", "leaf_id", "branch").agg(
+        F.array_sort(F.collect_list(F.struct("at", F.concat("head", "text", F.lit(tail)).alias("turn")))).alias("turns"), F.array_sort(F.collect_list(span)).alias("loss_spans")
+    )
     return joined.select(
         F.col("tree_id.id").alias("tree_id"),
         "leaf_id",
         "branch",
         F.size("turns").cast("long").alias("n_turns"),
-        F.array_join(F.transform("turns", lambda t: F.concat(t.head, t.text, F.lit(tail))), "").alias("formatted"),
-        F.aggregate("turns", start, step, lambda acc: acc.out).alias("loss_spans"),
+        F.array_join(F.col("turns.turn"), "").alias("formatted"),
+        "loss_spans",
     )
 
 
@@ -113,7 +116,7 @@ def turns_of(formatted: Column) -> Column:
 
 def learned_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped and joined with nothing between."""
-    return F.array_join(F.transform(loss_spans, lambda s: unescaped(formatted.substr(s.start + 1, s.length))), "")
+    return bound(text_blocks(formatted), lambda b: F.array_join(F.transform(loss_spans, lambda s: unescaped(excerpt(b, s.start, s.start + s.length))), ""))
 
 
 def reply_chains(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from inclusio.llm.arrays import bound, excerpt, running, text_blocks
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret", "number")
 
@@ -42,17 +44,14 @@ FEATURES = ("secret", "long", "hex", "mixed", "quoted", "assigned", "personal_wo
 def _located(text: Column, matches: Column, pattern: str) -> Column:
     """Start, end and value of each match, from the lengths of the texts
     between them; offsets count code points."""
-    # Split once, outside the steps: what stands inside them is worked out for every match.
-    gaps = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out"))
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    pairs = F.filter(F.zip_with(gaps, matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))), lambda m: m.value.isNotNull())
 
-    def step(acc: Column, m: Column) -> Column:
-        begin = acc.at + m.gap
-        found = F.struct(begin.alias("start"), (begin + F.length(m.value)).alias("end"), m.value.alias("value"))
-        return F.struct(found.end.alias("at"), F.concat(acc.out, F.array(found)).alias("out"))
+    def placed(pairs: Column) -> Column:
+        ends = running(F.transform(pairs, lambda m: m.gap + F.length(m.value)), lambda a, b: a + b)
+        return F.zip_with(ends, pairs, lambda end, m: F.struct((end - F.length(m.value)).alias("start"), end.alias("end"), m.value.alias("value")))
 
-    steps = F.slice(gaps, 1, F.size(matches))
-    return F.when(F.size(matches) > 0, F.aggregate(steps, start, step, lambda acc: acc.out)).otherwise(start.out)
+    return F.when(F.size(matches) > 0, bound(pairs, placed)).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
 def _digits(value: Column) -> Column:
@@ -97,10 +96,29 @@ def with_candidates(texts: DataFrame) -> DataFrame:
 
     drop = [f"_{kind}" for kind in patterns]
     based = raw.select("*", F.array_sort(F.concat(*map(spans, BASE_KINDS))).alias("base"))
-    free = F.filter(F.concat(spans("secret"), spans("number")), lambda c: ~F.exists("base", lambda b: (b.start < c.end) & (c.start < b.end)))
+    apart = based.select("*", _apart(F.col("base"), F.concat(spans("secret"), spans("number"))).alias("_apart"))
     start = lambda c: F.greatest(c.start - BEFORE, F.lit(0))
-    near = F.transform(free, lambda c: c.withField("before", F.lower(text.substr(start(c) + 1, c.start - start(c)))))
-    return based.select("*", near.alias("candidates")).drop(*drop)
+    blocks = F.when(F.size("_apart") > 0, text_blocks(text))
+    near = bound(blocks, lambda b: F.transform("_apart", lambda c: c.withField("before", F.lower(excerpt(b, start(c), c.start)))))
+    return apart.select("*", near.alias("candidates")).drop("_apart", *drop)
+
+
+def _apart(base: Column, others: Column) -> Column:
+    """The ``others`` that overlap no span of ``base``, ordered.
+
+    In order of their starts, a span overlaps one of the base if one before it
+    ends after its start, or one behind it starts before its end.
+    """
+    far = F.lit(2**31 - 1)
+    is_base = lambda s: s["rank"] < len(BASE_KINDS)
+
+    def free(spans: Column) -> Column:
+        ends = running(F.transform(spans, lambda s: F.when(is_base(s), s.end).otherwise(0)), F.greatest)
+        starts = F.reverse(running(F.reverse(F.transform(spans, lambda s: F.when(is_base(s), s.start).otherwise(far))), F.least))
+        looked = F.struct(spans.alias("spans"), ends.alias("ends"), starts.alias("starts"))
+        return bound(looked, lambda x: F.filter(x.spans, lambda s, i: ~is_base(s) & (F.get(x.ends, i) <= s.start) & (F.get(x.starts, i) >= s.end)))
+
+    return bound(others, lambda o: F.when((F.size(base) > 0) & (F.size(o) > 0), bound(F.array_sort(F.concat(base, o)), free)).otherwise(F.array_sort(o)))
 
 
 def _flags(c: Column) -> dict[str, Column]:
@@ -213,12 +231,14 @@ def masked(docs: DataFrame) -> DataFrame:
     ``<email>``; a null text stays null.  All columns are kept."""
     text, row = F.col("text"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     found = with_spans(docs.select(row, "text"), learn_spans(docs))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(acc: Column, s: Column) -> Column:
-        put = F.concat(acc.out, text.substr(acc.at + 1, s.start - acc.at), F.lit("<"), s.kind, F.lit(">"))
-        return F.struct(F.greatest(acc.at, s.end).alias("at"), F.when(s.start >= acc.at, put).otherwise(acc.out).alias("out"))
+    def cleaned(x: Column) -> Column:
+        # A span that begins inside an earlier one goes with it.
+        before = lambda i: F.coalesce(F.get(x.ends, i - 1), F.lit(0))
+        kept = F.transform(x.spans, lambda s, i: F.when(s.start >= before(i), F.concat(excerpt(x.blocks, before(i), s.start), F.lit("<"), s.kind, F.lit(">"))))
+        return F.concat(F.array_join(kept, ""), excerpt(x.blocks, before(F.size(x.spans)), F.length(text)))
 
-    cleaned = F.aggregate("spans", start, step, lambda acc: F.concat(acc.out, text.substr(acc.at + 1, F.length(text) - acc.at)))
+    ends = running(F.transform("spans", lambda s: s.end), F.greatest)
+    cleaned = bound(F.struct(F.col("spans"), ends.alias("ends"), text_blocks(text).alias("blocks")), cleaned)
     new = F.when(F.col("row.text").isNotNull(), F.when(F.size("spans") > 0, cleaned).otherwise(text))
     return found.select(*(new.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
