@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inclusio.operators import announcements as ann_ops
-from inclusio.operators import cohorts, events, panels, portfolio, rates, significance
+from inclusio.operators import cohorts, events, forecasts, panels, portfolio, rates, significance
 from inclusio.plans import jobs, refresh
 from inclusio.plans.study import Study
 from inclusio.session import job_dir, run_dir
@@ -549,3 +549,9 @@ def portfolio_confidence(spark: SparkSession, base: str, seed: int = 0) -> DataF
     """How far each portfolio's profit and Sharpe ratio could be luck."""
     s = Study(spark, base)
     return significance.portfolio_confidence(s.ledgers(s.runs), seed)
+
+
+def day1_return_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Each addition's first-day return as a model of earlier years foresees it."""
+    s = Study(spark, base)
+    return forecasts.forecasts_by_year(forecasts.day1_returns(s.momentum_panel, s.features).checkpoint())
