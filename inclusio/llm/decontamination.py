@@ -1,17 +1,16 @@
 """Find benchmark passages inside documents.
 
-Every document is read in windows of an item's own size.  A weighted count of
-the five-word shingles that a window shares with the item decides.  The count is
-kept up to date from one window to the next, and it only changes where a shingle
-of the item enters or leaves, so every window is judged at one step for each
-such shingle.  Items of which a document holds too little are passed over at
-once.  SimHash fingerprints with the same weights tell how far the best window
-is from the item.
+Every document is read in windows of an item's own size.  A window's SimHash is
+the sign, bit by bit, of the summed hashes of its five-word shingles, so running
+sums give all windows at once.  Items whose own fingerprint lies within RADIUS
+bits of a window's are found by blocks: two fingerprints that differ in so few
+bits agree in all but a few bits of at least one byte.  A weighted count of the
+shingles that a window shares with the item then decides.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from math import ceil
 
 import numpy as np
@@ -24,16 +23,46 @@ from inclusio.llm.texts import IS_LETTER, WordHash, keyed_texts, shingles, text_
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
+#: Bits in which the fingerprints of an item and of a window that holds 0.8 of it
+#: may differ.  About 9 to 13 are expected, with a deviation of about 3.
+RADIUS = 26
+BYTES = 8
+
+#: Windows that are worked on at once.
+WINDOWS = 1 << 12
+
 #: Items that one pass over the documents looks for, on average.
 ITEMS_A_PASS = 2_000
 
 MATCHES = "array<struct<item: int, start_word: int, distance: int, similarity: double>>"
 
 
-def _fingerprint(hashes: np.ndarray, weights: np.ndarray) -> int:
-    """A SimHash of 64 bits in which every hash has its own weight."""
-    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return int.from_bytes(np.packbits(weights @ (bits * 2.0 - 1) > 0, bitorder="little").tobytes(), "little")
+def _signed(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A row per hash: its weight for each bit that is set, minus it for others."""
+    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, BYTES), axis=1, bitorder="little")
+    return np.where(bits, weights[:, None], -weights[:, None])
+
+
+def _signs(sums: np.ndarray) -> np.ndarray:
+    """Fingerprints, as rows of bytes, of rows of sums."""
+    return np.packbits(sums > 0, axis=1, bitorder="little")
+
+
+class SizeClass:
+    """Fingerprints of the items of one size, found by blocks."""
+
+    def __init__(self, items: np.ndarray, prints: np.ndarray, least: float):
+        self.items, self.prints, self.least = items, prints, least
+        every = np.arange(256, dtype=np.uint8)
+        # For each byte and value, the items that differ from it in few enough bits.
+        self.close = [np.bitwise_count(every[:, None] ^ prints[None, :, k]) <= RADIUS // BYTES for k in range(BYTES)]
+
+    def near(self, prints: np.ndarray) -> np.ndarray:
+        """Items within RADIUS of any of the fingerprints."""
+        prints = np.unique(prints, axis=0)
+        window, item = np.nonzero(np.logical_or.reduce([close[prints[:, k]] for k, close in enumerate(self.close)]))
+        distance = np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1)
+        return self.items[np.unique(item[distance <= RADIUS])]
 
 
 class ItemIndex:
@@ -47,19 +76,44 @@ class ItemIndex:
         held = Counter(s for item in self.items for s in item)
         self.weight = {s: 1 / n for s, n in held.items()}
         self.total = [sum(n * self.weight[s] for s, n in item.items()) for item in self.items]
-        self.holders = defaultdict(list)
-        for item, shingles_of in enumerate(self.items):
-            for s in shingles_of:
-                self.holders[s].append(item)
-        self.known = np.array(sorted(self.holders), np.uint64)
+        self.known = np.array(sorted(held), np.uint64)
         self.seen = np.zeros(1 << 20, bool)
         self.seen[(self.known & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
         self.own = [found[a:b] for a, b in zip(first, first[1:])]
-        self.prints = [self.fingerprint(own) for own in self.own]
-
-    def fingerprint(self, found: np.ndarray) -> int:
+        self.shares = np.array([self.weight[s] for s in self.known.tolist()])
+        # With roots as weights, the angle between two sums follows from the weight they
+        # share.  Whole numbers keep sums exact, so that equal windows have equal bits.
+        self.roots = np.round(np.sqrt(self.shares) * (1 << 20)).astype(np.int64)
+        self.prints = np.array([self.fingerprint(own) for own in self.own], np.uint8).reshape(-1, BYTES)
+        total = np.array(self.total)
+        self.classes = {int(n): SizeClass(of, self.prints[of], total[of].min()) for n in np.unique(self.sizes) if n for of in [np.flatnonzero(self.sizes == n)]}
+
+    def fingerprint(self, found: np.ndarray) -> np.ndarray:
         """Shingles of no item have no weight."""
-        return _fingerprint(found, np.array([self.weight.get(s, 0.0) for s in found.tolist()]))
+        found = found[self.hits(found)]
+        return _signs(_signed(found, self.roots[np.searchsorted(self.known, found)]).sum(axis=0, keepdims=True))[0]
+
+    def candidates(self, found: np.ndarray, hits: np.ndarray) -> list[int]:
+        """Items whose fingerprint is near that of a window of their size."""
+        known = np.searchsorted(self.known, found[hits])
+        held = np.concatenate([[0], np.cumsum(self.shares[known])])
+        out = []
+        for size, items in self.classes.items():
+            enough = MIN_SIMILARITY * items.least - 1e-6
+            if held[-1] < enough:
+                continue
+            # What a window holds only changes where a known shingle enters or leaves.
+            starts = np.unique(np.clip(np.concatenate([hits - size + 1, hits]), 0, max(0, len(found) - size)))
+            first, last = np.searchsorted(hits, starts), np.searchsorted(hits, starts + size)
+            use = held[last] - held[first] >= enough
+            first, last = first[use], last[use]
+            for i in range(0, len(first), WINDOWS):
+                a, b = first[i : i + WINDOWS], last[i : i + WINDOWS]
+                part = slice(a[0], b[-1])
+                sums = np.zeros((b[-1] - a[0] + 1, 8 * BYTES), np.int64)
+                np.cumsum(_signed(found[hits[part]], self.roots[known[part]]), axis=0, out=sums[1:])
+                out.append(items.near(_signs(sums[b - a[0]] - sums[a - a[0]])))
+        return np.unique(np.concatenate(out)).tolist() if out else []
 
     def shingled(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Shingle hashes of all texts of a column, and where each text's begin."""
@@ -102,22 +156,23 @@ class ItemIndex:
 
     def matches(self, found: np.ndarray, hits: np.ndarray) -> list[dict]:
         """Best window per item in one document's shingles."""
+        near = self.candidates(found, hits)
+        if not near:
+            return []
         places = list(zip(hits.tolist(), found[hits].tolist()))
-        reach: dict[int, float] = defaultdict(float)
-        for s, n in Counter(s for _, s in places).items():
-            for item in self.holders[s]:
-                reach[item] += min(n, self.items[item][s]) * self.weight[s]
+        times = Counter(s for _, s in places)
         out = []
         limit = MIN_SIMILARITY - 1e-9
-        for item in sorted(reach):
-            if reach[item] < limit * self.total[item]:
+        for item in near:
+            # The whole document may hold too little of the item.
+            if sum(min(n, times[s]) * self.weight[s] for s, n in self.items[item].items() if s in times) < limit * self.total[item]:
                 continue
             start = self.best_window(item, [p for p in places if p[1] in self.items[item]], len(found))
             own = found[start : start + self.sizes[item]]
             held = Counter(own.tolist())
             similarity = sum(min(n, held[s]) * self.weight[s] for s, n in self.items[item].items() if s in held) / self.total[item]
             if similarity >= limit:
-                out.append({"item": item, "start_word": start, "distance": (self.prints[item] ^ self.fingerprint(own)).bit_count(), "similarity": similarity})
+                out.append({"item": item, "start_word": start, "distance": int(np.bitwise_count(self.prints[item] ^ self.fingerprint(own)).sum()), "similarity": similarity})
         return out
 
 

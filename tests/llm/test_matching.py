@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from inclusio.llm import chat, decontamination
@@ -94,3 +96,36 @@ def test_conversation_without_an_id(spark):
     messages = chat.reply_chains(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
     got = chat.conversations(messages).select("tree_id", "n_turns", chat.learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned")).collect()
     assert {tuple(r) for r in got} == {(None, 2, "b"), (7, 2, "d")}
+
+
+def test_fingerprints_find_what_a_full_count_finds():
+    """Made-up items in all sizes, some sharing an opening; copies lose up to a
+    fifth of their weight.  The yardstick compares every item with every text."""
+    rng = random.Random(12)
+    opening = words(rng, 15)
+    items = [(opening if i % 4 == 0 else []) + words(rng, rng.randint(5, 90)) for i in range(300)]
+    texts = []
+    for i, item in enumerate(items * 3):
+        copy = list(item)
+        for _ in range(rng.randint(0, max(0, len(item) // 25))):
+            copy[rng.randrange(len(copy))] = "changed"
+        if i % 7 == 0:
+            copy = copy[len(copy) // 2 :] + copy[: len(copy) // 2]
+        texts.append(" ".join(words(rng, 60) + copy + words(rng, 60) + rng.choice(items)[:12]))
+    index = decontamination.ItemIndex([" ".join(i) for i in items])
+    found, first = index.shingled(pa.array(texts))
+    got, want = set(), set()
+    for doc, (a, b) in enumerate(zip(first, first[1:])):
+        own = found[a:b]
+        hits = index.hits(own)
+        got |= {(doc, m["item"]) for m in index.matches(own, hits)}
+        known = set(own[hits].tolist())
+        for item, wanted in enumerate(index.items):
+            places = [(int(at), int(own[at])) for at in hits if int(own[at]) in wanted]
+            if known & wanted.keys() and places:
+                start = index.best_window(item, places, len(own))
+                held = Counter(own[start : start + index.sizes[item]].tolist())
+                if sum(min(n, held[s]) * index.weight[s] for s, n in wanted.items()) >= 0.8 * index.total[item] - 1e-9:
+                    want.add((doc, item))
+    assert got <= want and len(want) > 600
+    assert len(got) >= 0.99 * len(want)
