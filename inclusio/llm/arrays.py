@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Code points in a block of text: two to this power.
-BLOCK_BITS = 8
+BLOCK_BITS = 10
 BLOCK = 1 << BLOCK_BITS
 
 
@@ -40,5 +40,7 @@ def text_blocks(text: Column) -> Column:
 def excerpt(blocks: Column, start: Column, end: Column) -> Column:
     """Code points ``start`` to ``end`` (exclusive) of a text, from its blocks.
     A plain substring would count from the start of the text each time."""
-    parts = F.transform(F.sequence(F.shiftright(start, BLOCK_BITS), F.shiftright(end - 1, BLOCK_BITS)), lambda i: F.get(blocks, i))
-    return F.when(end > start, F.array_join(parts, "").substr(start.bitwiseAND(BLOCK - 1) + 1, end - start)).otherwise("")
+    first, last = F.shiftright(start, BLOCK_BITS), F.shiftright(end - 1, BLOCK_BITS)
+    joined = F.array_join(F.transform(F.sequence(first, last), lambda i: F.get(blocks, i)), "")
+    near = F.when(first == last, F.get(blocks, first)).otherwise(joined)
+    return F.when(end > start, near.substr(start.bitwiseAND(BLOCK - 1) + 1, end - start)).otherwise("")

@@ -90,7 +90,7 @@ def conversations(messages: DataFrame, best: int | None = None, learn_from: str
     placed = pieces.withColumn("start", end - len(tail) - length)
     span = F.when(F.col("learn"), F.struct("start", length.alias("length")))
     joined = placed.groupBy("tree_id", "leaf_id", "branch").agg(
-        F.array_sort(F.collect_list(F.struct("at", F.concat("head", "text", F.lit(tail)).alias("turn")))).alias("turns"), F.array_sort(F.collect_list(span)).alias("loss_spans")
+        F.sort_array(F.collect_list(F.struct("at", F.concat("head", "text", F.lit(tail)).alias("turn")))).alias("turns"), F.sort_array(F.collect_list(span)).alias("loss_spans")
     )
     return joined.select(
         F.col("tree_id.id").alias("tree_id"),

@@ -19,8 +19,8 @@ def test_running_sums_and_maxima(spark):
 
 
 def test_excerpts_count_code_points(spark):
-    text = "aé🙂\n" * 300
-    spans = [(0, 0), (0, 1), (255, 256), (255, 257), (256, 512), (3, 1199), (0, 1200), (1200, 1200), (1190, 1200)]
+    text = "aé🙂\n" * 1200
+    spans = [(0, 0), (0, 1), (1023, 1024), (1023, 1025), (1024, 2048), (3, 4799), (0, 4800), (4800, 4800), (4790, 4800)]
     rows = spark.createDataFrame([(text, a, b) for a, b in spans], "t string, a int, b int")
     got = rows.select("a", "b", excerpt(text_blocks(F.col("t")), F.col("a"), F.col("b")).alias("e")).collect()
     assert {(r.a, r.b): r.e for r in got} == {(a, b): text[a:b] for a, b in spans}
