@@ -19,7 +19,7 @@ from inclusio.operators import announcements as ann_ops
 from inclusio.operators import cohorts, events, forecasts, panels, portfolio, rates, significance
 from inclusio.plans import jobs, refresh
 from inclusio.plans.study import Study
-from inclusio.session import job_dir, run_dir
+from inclusio.session import computed_once, job_dir, run_dir
 from inclusio.sources import pages as page_src
 from inclusio.sources import prices
 from inclusio.sources.prices import EVENT_KEY
@@ -220,13 +220,15 @@ def study_refresh(spark: SparkSession, base: str, cutoff: date | str = "2024-01-
     """Cohorts before and after a momentum study of the pages fetched before
     ``cutoff`` is brought up to date with all pages and prices."""
     s, out = Study(spark, base), job_dir(spark, "refreshed-study", base, cutoff, buckets)
+    # Both states of the study have the same prices.
+    digests = computed_once(refresh.price_digests(s.price_lines))
     early = s.release_pages.where(F.col("fetched_at") < F.lit(f"{cutoff} 00:00:00+00:00").cast("timestamp"))
 
     def first_study() -> DataFrame:
-        return refresh.refresh_momentum_study(spark, early, s.price_lines, f"{out}/study", cutoff, buckets)
+        return refresh.refresh_momentum_study(spark, early, s.price_lines, f"{out}/study", cutoff, buckets, digests)
 
     before = save_stage(spark, first_study, f"{out}/before", s.made_from)
-    after = refresh.refresh_momentum_study(spark, s.release_pages, s.price_lines, f"{out}/study", s.as_of, buckets)
+    after = refresh.refresh_momentum_study(spark, s.release_pages, s.price_lines, f"{out}/study", s.as_of, buckets, digests)
     return refresh.changed_cohorts(before, after)
 
 

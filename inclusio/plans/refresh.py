@@ -18,9 +18,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inclusio.functions.dates import decode_price_file_name
 from inclusio.operators import announcements as ann_ops
 from inclusio.operators import cohorts, events, panels
-from inclusio.session import shared_dir
+from inclusio.session import computed_once, shared_dir
 from inclusio.sources import prices
 from inclusio.sources.pages import parsed_pages
 from inclusio.sources.prices import BAR_VALUES, EVENT_KEY
@@ -43,16 +44,26 @@ def _differing(old: DataFrame, new: DataFrame, keys: list[str], values: list[str
 
 
 def price_digests(lines: DataFrame) -> DataFrame:
-    """One number per event key that changes with any of its price lines."""
+    """One number per event key that changes with any of its price lines.
+
+    The lines are read once: names are decoded after they are added up per
+    file.  The halves of the line hashes are summed as whole numbers, which is
+    much faster than a sum of decimals."""
     # A null changes the digest too.
     values = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in BAR_VALUES]
-    per_file = lines.groupBy("file_name").agg(F.sum(F.xxhash64("bar_time", *values).cast("decimal(38,0)")).alias("prices"))
-    names = prices.price_file_names(per_file).where("valid").select("file_name", *EVENT_KEY)
-    return per_file.join(names, "file_name").groupBy(*EVENT_KEY).agg(F.sum("prices").cast("decimal(38,0)").alias("prices"))
+    line = F.xxhash64("bar_time", *values)
+    halves = lines.where(F.col("file_name").isNotNull()).select(
+        "file_name", F.shiftright(line, 32).alias("high"), line.bitwiseAND(F.lit((1 << 32) - 1)).alias("low")
+    )
+    per_file = halves.groupBy("file_name").agg(F.sum("high").alias("high"), F.sum("low").alias("low"))
+    whole = F.col("high").cast("decimal(19,0)") * F.lit(1 << 32).cast("decimal(10,0)") + F.col("low").cast("decimal(19,0)")
+    keyed = per_file.select(decode_price_file_name(F.col("file_name")).alias("k"), whole.alias("prices")).where("k.reason is null")
+    return keyed.select(*[f"k.{c}" for c in EVENT_KEY], "prices").groupBy(*EVENT_KEY).agg(F.sum("prices").cast("decimal(38,0)").alias("prices"))
 
 
 def refresh_momentum_study(spark: SparkSession, pages: DataFrame, lines: DataFrame, out_dir: str,
-                           as_of: date | str = events.DEFAULT_AS_OF, buckets: int = 64) -> DataFrame:
+                           as_of: date | str = events.DEFAULT_AS_OF, buckets: int = 64,
+                           digests: DataFrame | None = None) -> DataFrame:
     """Bring the study in ``out_dir`` to the state of ``pages`` and ``lines``
     and return its cohort statistics, which equal those of a study from
     scratch.  A new folder gets a whole study.
@@ -60,6 +71,7 @@ def refresh_momentum_study(spark: SparkSession, pages: DataFrame, lines: DataFra
     Pages are told apart by ``page_id`` and content, so a changed or missing
     page counts as well as a new one.  An event whose index or type changes
     leaves its old cohorts.  Without changes nothing is written.
+    ``digests`` are the ``price_digests`` of ``lines``, if they are known.
     """
     shared_dir(spark)  # for the checkpoints below
 
@@ -69,21 +81,22 @@ def refresh_momentum_study(spark: SparkSession, pages: DataFrame, lines: DataFra
     page_table = stored("pages", ADDITIONS, ["page_id"])
     event_table, panel, stats = stored("events", EVENTS, EVENT_KEY), stored("panel", PANEL, EVENT_KEY), stored("statistics", STATS, cohorts.COHORT)
 
-    digests = pages.select("page_id", F.xxhash64("html").alias("digest"))
-    changed_pages = _differing(page_table.rows(), digests, ["page_id"], ["digest"]).checkpoint()
-    page_table.replace(changed_pages, _additions_by_page(pages.join(changed_pages, "page_id", "left_semi"), digests))
+    page_digests = pages.select("page_id", F.xxhash64("html").alias("digest"))
+    changed_pages = computed_once(_differing(page_table.rows(), page_digests, ["page_id"], ["digest"]))
+    page_table.replace(changed_pages, _additions_by_page(pages.join(changed_pages, "page_id", "left_semi"), page_digests))
 
     additions = page_table.rows().select("page_id", F.explode("additions").alias("a")).select("page_id", "a.*")
-    found = events.windows_of(events.first_addition_rows(additions), as_of).join(price_digests(lines), EVENT_KEY, "left")
+    digests = digests if digests is not None else price_digests(lines)
+    found = computed_once(events.windows_of(events.first_addition_rows(additions), as_of).join(digests, EVENT_KEY, "left"))
     compared = ["start", "end", *events.META_COLUMNS, "prices"]
-    changed = _differing(event_table.rows(), found, EVENT_KEY, compared, "index_name", "event_type", "n_days").checkpoint()
+    changed = computed_once(_differing(event_table.rows(), found, EVENT_KEY, compared, "index_name", "event_type", "n_days"))
 
-    windows = found.join(changed.select(*EVENT_KEY), EVENT_KEY, "left_semi").checkpoint()
-    new_panel = _panel_of(windows, lines).checkpoint()
+    windows = computed_once(found.join(changed.select(*EVENT_KEY), EVENT_KEY, "left_semi"))
+    new_panel = computed_once(_panel_of(windows, lines))
     panel.replace(changed, new_panel)
 
     left = changed.where("n_days > 0").select(F.explode(F.sequence(F.lit(1), "n_days")).alias("day_n"), "index_name", "event_type")
-    touched = left.unionByName(new_panel.select(*cohorts.COHORT)).dropna().distinct().checkpoint()
+    touched = computed_once(left.unionByName(new_panel.select(*cohorts.COHORT)).dropna().distinct())
     stats.replace(touched, cohorts.momentum_cohort_stats(panel.rows().join(touched, cohorts.COHORT, "left_semi")))
 
     days = new_panel.groupBy(*EVENT_KEY).agg(F.max("day_n").alias("n_days"))
@@ -99,9 +112,10 @@ def _additions_by_page(pages: DataFrame, digests: DataFrame) -> DataFrame:
 
 def _panel_of(windows: DataFrame, lines: DataFrame) -> DataFrame:
     """Momentum panel rows of the given events alone: lines of other events'
-    files are left out before they are parsed."""
-    names = prices.price_file_names(lines).join(windows, EVENT_KEY, "left_semi").select("file_name")
-    bars = prices.event_price_ingest(lines.join(names, "file_name", "left_semi"))
+    files are left out before their times are parsed.  The lines are shuffled
+    once, by event key, for this choice and for all later steps."""
+    keys = windows.select(*EVENT_KEY).hint("shuffle_hash")
+    bars = prices.merged_bars(prices.event_lines(lines).join(keys, EVENT_KEY, "left_semi"))
     return panels.momentum_panel(events.event_features(events.stamped_bars(windows, bars)))
 
 

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from inclusio.plans.refresh import changed_cohorts, refresh_momentum_study
+from inclusio.plans.refresh import changed_cohorts, price_digests, refresh_momentum_study
 from inclusio.plans.study import Study
 
 from same_rows import assert_same_rows
@@ -49,3 +49,17 @@ def test_cohorts_on_one_side_only(spark):
     schema = "day_n int, index_name string, event_type string, count long, mean double"
     before, after = (spark.createDataFrame([(1, i, "x", 2, 0.5)], schema) for i in ("A", "B"))
     assert sorted(map(tuple, changed_cohorts(before, after).collect())) == [(1, "A", "x", 2, 0.5, 0, None), (1, "B", "x", 0, None, 2, 0.5)]
+
+
+def test_digests_read_the_lines_once(spark, tmp_path):
+    # Made-up lines: two of one event, one of a file whose name says no event.
+    name = "AAA_20220301_20220310_Price_Data.csv"
+    schema = "file_name string, bar_time string, open double, high double, low double, close double, volume long, dividends double"
+    rows = [(name, "a", 1.0, 2.0, 1.0, 2.0, 5, 0.0), (name, "b", None, 2.0, 1.0, 2.0, 5, 0.0), ("notes.txt", "a", 1.0, 2.0, 1.0, 2.0, 5, 0.0)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    found = price_digests(lines)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in ("open", "high", "low", "close", "volume", "dividends")]
+    hashes = [r[0] for r in lines.where(F.col("file_name") == name).select(F.xxhash64("bar_time", *values)).collect()]
+    assert [(r.ticker, int(r.prices)) for r in found.collect()] == [("AAA", sum(hashes))]
