@@ -8,10 +8,12 @@ decoy phrases, a second table, nested lists)."""
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from inclusio.functions.html_pages import read_page
+from inclusio.functions.html_pages import read_page, read_pages
 from inclusio.operators import announcements as ann
 from inclusio.sources import pages as page_src
 
@@ -185,3 +187,20 @@ def test_each_page_is_parsed_once(spark):
     for df in (ann.announcements_from_pages(pages), page_src.listing_links(pages), page_src.page_manifest(pages)):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("ArrowEvalPython") == 1
+
+
+def test_memory_does_not_grow_with_the_pages_of_a_batch():
+    # Made-up page.
+    page = "<table><tr><td>Ticker</td></tr>" + "<tr><td>AAA</td><td>B</td></tr>" * 20 + "</table>"
+
+    def peak(n):
+        pages = pa.array([page] * n)
+        tracemalloc.start()
+        try:
+            assert len(read_pages(pages)) == n
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(10)
+    assert peak(2000) < 2 * peak(400)
