@@ -13,6 +13,7 @@ from inclusio.functions.dates import (
     parse_event_date,
     utc_bar_date,
 )
+from inclusio.sources.prices import event_lines, price_file_names
 
 
 def _one_col(spark, values, fn, typ="string"):
@@ -69,3 +70,17 @@ def test_utc_bar_date_independent_of_session_zone(spark):
             assert _one_col(spark, texts, utc_bar_date) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_event_lines_keep_the_usable_names(spark):
+    stems = ["ABC_20220304_20220318", "_20220304_20220318", "Ä.B_20220304_20220318", "A_B_20220304_20220318", "ABC_2022030_20220318",
+             "ABC_20220304_202203180", "ABC-20220304_20220318", "ABC_20220230_20220318", "ABC_20220304_2022_318", "20220304_20220318", "A", ""]
+    names = [f"{s}_Price_Data.csv" for s in stems] + ["ABC_20220304_20220318_Price_Data.txt", None]
+    values = "open double, high double, low double, close double, volume long, dividends double"
+    lines = spark.createDataFrame([(n, "t", *[None] * 6) for n in names], f"file_name string, bar_time string, {values}")
+    key = ["ticker", "announced", "effective"]
+    found = event_lines(lines)
+    want = price_file_names(lines).where("valid and file_name is not null").select(*key).collect()
+    assert len(want) == 3 and sorted(found.select(*key).collect()) == sorted(want)
+    # A name that is split is split again for each part that is read.
+    assert "split(" not in found._jdf.queryExecution().optimizedPlan().toString()
