@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pytest
@@ -84,6 +84,60 @@ def test_context_helps_where_passages_repeat(spark):
     assert gain[1] > 20 and gain[0] > -1
 
 
+def test_rare_passages_are_learned_in_a_large_corpus(spark):
+    """Seven million tokens, and a made-up passage that occurs six times in them."""
+    passage = " ".join(f"passage{i}" for i in range(20))
+    texts = spark.range(70).select("id", F.repeat(F.lit("filler "), 100_000)).unionAll(spark.range(100, 107).select("id", F.lit(passage)))
+    row = language_model.score(texts.toDF("doc_id", "text"), F.col("doc_id") == 100).where("held_out").first()
+    assert row.train_tokens > 7_000_000 and row.score > row.base_score + 60
+
+
+def plain_tree_scores(training, texts):
+    """Each text's base score and what the tree adds, in plain Python; texts are
+    lists of words."""
+    closed = lambda words: [None, *words, None]
+    count = [Counter(), Counter(), Counter(), Counter()]
+    for words in map(closed, training):
+        count[1].update((w,) for w in words[1:])
+        for n in (2, 3):
+            count[n].update(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
+    total, distinct = sum(count[1].values()), len(count[1])
+    base = lambda w: (count[1][w,] + 0.1) / (total + 0.1 * (distinct + 1))
+    chance, left = {}, {}
+    after = lambda s: base(s[0]) if len(s) == 1 else chance.get(s) or after(s[1:]) * left.get(s[:-1], 1)
+    for n in (2, 3):
+        listed = {}
+        for s, times in count[n].items():
+            if times >= language_model.MIN_COUNT:
+                listed.setdefault(s[:-1], []).append((s, times, after(s[1:])))
+        for context, found in listed.items():
+            seen = count[n - 1][context]
+            new = {s: (times + p) / (seen + 1) for s, times, p in found}
+            rest = max(1 - sum(new.values()), 1e-6) / max(1 - sum(p for _, _, p in found), 1e-6)
+            gain = sum(times * log(new[s] / p) for s, times, p in found) + (seen - sum(t for _, t, _ in found)) * log(rest)
+            if gain >= language_model.MIN_GAIN + len(found):
+                chance |= new
+                left[context] = rest
+    out = []
+    for words in map(closed, texts):
+        strings = [tuple(words[max(0, i - 2) : i + 1]) for i in range(1, len(words))]
+        out.append((sum(log10(base(w)) for w in words[1:]), sum(log10(after(s) / base(s[-1])) for s in strings)))
+    return out
+
+
+@pytest.mark.parametrize("head", [0, 50, 1 << 20])
+def test_tree_against_plain_python(spark, monkeypatch, head):
+    """The same scores whether tasks hold the tree or join it."""
+    monkeypatch.setattr(language_model, "HEAD", head)
+    rng = random.Random(5)
+    passages = [[f"w{rng.randrange(40)}" for _ in range(12)] for _ in range(8)]
+    texts = [sum(rng.choices(passages, k=2), [f"w{rng.randrange(60)}" for _ in range(rng.randrange(9))]) for _ in range(120)] + [[]] * 40
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: (r.base_score, r.score - r.base_score) for r in language_model.score(docs, F.col("doc_id") % 5 == 0).collect()}
+    want = plain_tree_scores([t for i, t in enumerate(texts) if i % 5], texts)
+    assert max(added for _, added in want) > 5 and all(got[i] == pytest.approx(w, abs=1e-6) for i, w in enumerate(want))
+
+
 def test_scores_do_not_depend_on_partitions(small_docs):
     def scores(partitions):
         rows = language_model.score(small_docs.repartition(partitions), F.col("doc_id") % 10 == 0).collect()
