@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from inclusio.plans import queries as q
+from inclusio.plans.study import Study
+from inclusio.sources import prices
 
 PLANNED = [
     "event_price_ingest", "event_features", "reversion_panel", "momentum_cohort_stats", "cohort_density",
@@ -33,3 +35,12 @@ def test_bar_scan_prunes_columns(spark, tiny_dir):
     plan = _plan(q.event_price_ingest(spark, tiny_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "line_no" not in scan and "stock_splits" not in scan
+
+
+def test_tasks_merge_a_bounded_number_of_price_lines(spark, tiny_dir, monkeypatch):
+    lines = Study(spark, tiny_dir).price_lines
+    before = Study(spark, tiny_dir).bars.collect()
+    monkeypatch.setattr(prices, "TASK_LINES", lines.count() // 20)
+    bars = Study(spark, tiny_dir).bars
+    assert bars.rdd.getNumPartitions() >= 20
+    assert sorted(bars.collect(), key=str) == sorted(before, key=str)
