@@ -8,11 +8,13 @@ decoy phrases, a second table, nested lists)."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tracemalloc
 
 import pyarrow as pa
 import pytest
 
+from inclusio.functions import html_pages
 from inclusio.functions.html_pages import read_page, read_pages
 from inclusio.operators import announcements as ann
 from inclusio.sources import pages as page_src
@@ -204,3 +206,28 @@ def test_memory_does_not_grow_with_the_pages_of_a_batch():
 
     peak(10)
     assert peak(2000) < 2 * peak(400)
+
+
+# Made-up markup, plain and odd, to be put together in any order.
+PIECES = [
+    "<table>", "</table>", "<tr>", "</tr>", "<td>", "<td/>", "</td>", "<TD nowrap>", "a &amp; b ", " x < y", "&copy", "<br />",
+    '<span class="a xn-chron" id="q">', "</span>", '<ul class="wd_layout-simple wd_item_list">', "</ul>", '<a href="/u?a=1">',
+    '<a href="/u?a=1&amp;b=2">', "<!-- c -->", "<!-- a -- b -->", "<!DOCTYPE html>", '<script src="q">if(a<b){}</script>',
+    "<script><!-- x --></script>", "<title>T &amp; <td></title>", "<title>T</title>", "<textarea><td></textarea>", "</", "quarterly rebal", "ance",
+]
+
+
+def test_plain_markup_is_read_as_by_the_parser(monkeypatch):
+    draw = random.Random(3)
+    pages = ["".join(draw.choices(PIECES, k=draw.randint(1, 14))) for _ in range(3000)]
+    found = [read_page(page) for page in pages]
+    monkeypatch.setattr(html_pages._PageReader, "read_plain", lambda self, html: 0)
+    assert found == [read_page(page) for page in pages]
+
+
+def test_release_page_needs_no_slow_parsing(monkeypatch):
+    def feed(self, html):
+        raise AssertionError(html)
+
+    monkeypatch.setattr(html_pages.HTMLParser, "feed", feed)
+    assert read_page('<!DOCTYPE html><script>if (a < b) {}</script><table class="c"><tr><td>A&amp;B<br/></td></tr></table>')["table_rows"] == [["A&B"]]
