@@ -44,3 +44,7 @@ def test_tasks_merge_a_bounded_number_of_price_lines(spark, tiny_dir, monkeypatc
     bars = Study(spark, tiny_dir).bars
     assert bars.rdd.getNumPartitions() >= 20
     assert sorted(bars.collect(), key=str) == sorted(before, key=str)
+
+
+def test_dates_of_a_price_file_are_read_once_per_line(spark, tiny_dir):
+    assert _plan(prices.event_lines(Study(spark, tiny_dir).price_lines)).count("gettimestamp") == 2
